@@ -9,10 +9,12 @@ product_feed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlens.functions.decode import decode_messages as decode_rows
 from cartlens.functions.decode import decode_records
-from cartlens.operators import trending
+from cartlens.functions.emails import canonical_email
+from cartlens.operators import activity, catalog, personal, quality, registration, topic_reports, trending
 from cartlens.sources import tables
 
 
@@ -46,3 +48,156 @@ def counts_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_trending(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three catalog products with the most logged events on each UTC day."""
     return trending.daily_trending(tables.tracking_log(spark, tables_dir), tables.products(spark, tables_dir))
+
+
+# --- per-shopper views -------------------------------------------------------
+
+def most_active_shopper(spark: SparkSession, tables_dir: str) -> str | None:
+    """The canonical email with the most log rows (ties to the smaller email)."""
+    row = (
+        tables.tracking_log(spark, tables_dir)
+        .where(F.col("email").isNotNull())
+        .groupBy(canonical_email("email").alias("email"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.col("n").desc(), F.col("email"))
+        .select("email")
+        .first()
+    )
+    return None if row is None else row["email"]
+
+
+def recent_products(spark: SparkSession, tables_dir: str, email: str | None = None) -> DataFrame:
+    """One shopper's three most recently touched products, in rank order.
+
+    Without ``email`` the most active shopper of the log is shown.
+    """
+    email = most_active_shopper(spark, tables_dir) if email is None else email
+    log = tables.tracking_log(spark, tables_dir)
+    if email is None:
+        log = log.limit(0)
+        email = ""
+    return personal.recent_products(log, tables.products(spark, tables_dir), email, k=3)
+
+
+def open_cart_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products each shopper added and has not bought since, with catalog details."""
+    return personal.open_cart_products(decoded_records(spark, tables_dir), tables.products(spark, tables_dir))
+
+
+def open_cart_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shopper: number of open cart products and their total catalog price."""
+    return personal.open_cart_value(decoded_records(spark, tables_dir), tables.products(spark, tables_dir))
+
+
+def login_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every email text seen in records: whether it belongs to a registered user."""
+    return registration.login_lookup(decoded_records(spark, tables_dir), tables.users(spark, tables_dir))
+
+
+def rejected_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose email matches no registered user (the log's quarantine)."""
+    records = decoded_records(spark, tables_dir)
+    _, rejected = registration.split_by_registration(records, tables.users(spark, tables_dir))
+    return rejected.select("topic_partition", "msg_offset", "event_ts", "product_id", "email")
+
+
+def unregistered_email_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical emails of records that match no user, with counts and publish span."""
+    return registration.unregistered_emails(decoded_records(spark, tables_dir), tables.users(spark, tables_dir))
+
+
+def inactive_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered users with no event in the log."""
+    return registration.inactive_users(tables.users(spark, tables_dir), tables.tracking_log(spark, tables_dir))
+
+
+# --- log activity --------------------------------------------------------------
+
+def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shopper: events, distinct products, first and last activity."""
+    return activity.user_activity_summary(tables.tracking_log(spark, tables_dir))
+
+
+def product_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: events, anonymous events, distinct shoppers, first and last activity."""
+    return activity.product_activity_summary(tables.tracking_log(spark, tables_dir))
+
+
+def daily_product_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per product per UTC day."""
+    return activity.daily_product_counts(tables.tracking_log(spark, tables_dir))
+
+
+def untracked_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog products that no logged event names."""
+    return activity.untracked_products(tables.products(spark, tables_dir), tables.tracking_log(spark, tables_dir))
+
+
+def unknown_product_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products named by logged events but missing from the catalog."""
+    return activity.unknown_product_report(tables.tracking_log(spark, tables_dir), tables.products(spark, tables_dir))
+
+
+def repeated_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events logged more than once with identical values."""
+    return activity.repeated_event_report(tables.tracking_log(spark, tables_dir))
+
+
+def email_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shoppers whose email appears in the log in more than one spelling."""
+    return activity.email_spelling_variants(tables.tracking_log(spark, tables_dir))
+
+
+# --- topic records -------------------------------------------------------------
+
+def topic_offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: offset range, missing offsets and doubly exported rows."""
+    return topic_reports.topic_offset_audit(tables.tracking_messages(spark, tables_dir))
+
+
+def json_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level keys carried by message bodies, with record counts."""
+    return topic_reports.json_key_report(tables.tracking_messages(spark, tables_dir))
+
+
+def malformed_message_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily counts of unusable records by the first reason they fail."""
+    return topic_reports.malformed_message_summary(tables.tracking_messages(spark, tables_dir))
+
+
+def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily count of records published more than a minute after their event time."""
+    return topic_reports.late_event_report(decoded_records(spark, tables_dir))
+
+
+def event_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate daily quantiles of publish lag."""
+    return topic_reports.event_lag_quantiles(decoded_records(spark, tables_dir))
+
+
+def product_cart_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: records that were adds, purchases and other actions."""
+    return topic_reports.product_cart_outcomes(decoded_records(spark, tables_dir))
+
+
+# --- constraint reports and catalog ---------------------------------------------
+
+def catalog_constraint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw catalog feed lines breaking each catalog rule."""
+    return quality.catalog_constraint_report(tables.product_feed(spark, tables_dir))
+
+
+def user_constraint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users rows breaking each rule of the user table."""
+    return quality.user_constraint_report(tables.users(spark, tables_dir))
+
+
+def log_constraint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event log rows breaking each rule the log should keep."""
+    return quality.log_constraint_report(
+        tables.tracking_log(spark, tables_dir), tables.users(spark, tables_dir), tables.products(spark, tables_dir))
+
+
+def catalog_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole catalog with a display price label."""
+    return catalog.catalog_page(tables.products(spark, tables_dir))
