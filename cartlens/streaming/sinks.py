@@ -19,6 +19,15 @@ LOG_COLUMNS = ["event_ts", "product_id", "email"]
 QUARANTINE_COLUMNS = ["topic_partition", "msg_offset", "event_ts", "product_id", "email"]
 
 
+def drain(batch: DataFrame) -> None:
+    """Consume a replayed micro-batch without writing it.
+
+    A stateful upstream must commit every partition of every micro-batch,
+    even one whose output is already stored.
+    """
+    batch.write.format("noop").mode("overwrite").save()
+
+
 class LogAppendSink:
     """Appends accepted records to the event log and rejected ones to quarantine.
 
@@ -37,6 +46,7 @@ class LogAppendSink:
         done_log = storage.committed(spark, f"{self.log_dir}/batch={batch_id}")
         done_q = storage.committed(spark, f"{self.quarantine_dir}/batch={batch_id}")
         if done_log and done_q:
+            drain(batch)
             return
         tagged = tag_registration(batch, self.users()).persist()
         try:
@@ -63,6 +73,9 @@ class SnapshotSink:
         self.written: list[int] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if storage.committed(batch.sparkSession, f"{self.table_dir}/version={batch_id}"):
+            drain(batch)
+            return
         if storage.write_snapshot(self.transform(batch), self.table_dir, batch_id):
             self.written.append(batch_id)
             storage.prune_snapshots(batch.sparkSession, self.table_dir, self.written, self.keep)
@@ -84,19 +97,25 @@ class UpsertSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if storage.committed(spark, f"{self.table_dir}/version={batch_id}"):
+            drain(batch)
             return
         previous = storage.read_snapshot(spark, self.table_dir, batch.schema)
-        if previous is None:
-            merged = batch
-        else:
-            cond = None
-            for k in self.keys:
-                c = previous[k].eqNullSafe(batch[k])
-                cond = c if cond is None else cond & c
-            merged = previous.join(batch, cond, "left_anti").unionByName(batch)
-        if storage.write_snapshot(merged, self.table_dir, batch_id):
-            self.written.append(batch_id)
-            storage.prune_snapshots(spark, self.table_dir, self.written, self.keep)
+        # The changed rows are used twice below; compute the micro-batch once.
+        changed = batch.persist()
+        try:
+            if previous is None:
+                merged = changed
+            else:
+                cond = None
+                for k in self.keys:
+                    c = previous[k].eqNullSafe(changed[k])
+                    cond = c if cond is None else cond & c
+                merged = previous.join(changed, cond, "left_anti").unionByName(changed)
+            if storage.write_snapshot(merged, self.table_dir, batch_id):
+                self.written.append(batch_id)
+                storage.prune_snapshots(spark, self.table_dir, self.written, self.keep)
+        finally:
+            changed.unpersist()
 
 
 class TapSink:
