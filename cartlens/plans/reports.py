@@ -14,7 +14,19 @@ from pyspark.sql import functions as F
 from cartlens.functions.decode import decode_messages as decode_rows
 from cartlens.functions.decode import decode_records
 from cartlens.functions.emails import canonical_email
-from cartlens.operators import activity, catalog, personal, quality, registration, topic_reports, trending
+from cartlens.operators import (
+    activity,
+    affinity,
+    catalog,
+    personal,
+    quality,
+    recommend,
+    registration,
+    sessions,
+    sketches,
+    topic_reports,
+    trending,
+)
 from cartlens.sources import tables
 
 
@@ -201,3 +213,36 @@ def log_constraint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def catalog_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole catalog with a display price label."""
     return catalog.catalog_page(tables.products(spark, tables_dir))
+
+
+# --- estimates, sessions and affinities --------------------------------------------
+
+def approx_heavy_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products holding at least 1% of logged events, with estimated counts."""
+    return sketches.approx_heavy_products(tables.tracking_log(spark, tables_dir))
+
+
+def approx_distinct_users_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct shoppers per product."""
+    return sketches.approx_distinct_users_per_product(tables.tracking_log(spark, tables_dir))
+
+
+def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct shoppers per UTC day."""
+    return sketches.approx_daily_active_users(tables.tracking_log(spark, tables_dir))
+
+
+def cart_activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each shopper's events split into sessions separated by 30 idle minutes."""
+    return sessions.activity_sessions(tables.tracking_log(spark, tables_dir))
+
+
+def co_touched_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product, the three products most often touched by the same shoppers."""
+    return affinity.co_touched_products(tables.tracking_log(spark, tables_dir))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five untouched catalogued products per shopper, from learned affinities."""
+    return recommend.product_recommendations(tables.tracking_log(spark, tables_dir),
+                                             tables.products(spark, tables_dir), k=5)
