@@ -111,7 +111,10 @@ def co_touched_products(log: DataFrame, k: int = 3, heavy_users: int = 256, ligh
                                         F.col("n").alias("shared_users"))
     else:
         blocks = max(1, -(-covered // block_size))
-        block_of = lambda c: F.pmod(F.xxhash64(c), F.lit(blocks)).cast("int")
+
+        def block_of(c):
+            return F.pmod(F.xxhash64(c), F.lit(blocks)).cast("int")
+
         all_blocks = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
         rows = vectors.select(block_of("product_id").alias("bi"), all_blocks.alias("bj"), F.lit("row").alias("kind"),
                               F.col("product_id").alias("a"), F.lit(None).cast("long").alias("b"), "bits",

@@ -154,3 +154,8 @@ SELECT CAST(r.rank AS INTEGER) AS rank, p.product_id, p.name, p.description, p.p
        r.last_ts
 FROM ranked r JOIN products p ON p.product_id = r.product_id
 WHERE r.rank <= 3"""
+
+# Latest event time per shopper and product over decoded records.
+RECORD_LAST_INTERACTION_SQL = "WITH " + DECODED_RECORDS_SQL + """
+SELECT lower(rtrim(email)) AS email, product_id, max(event_ts) AS last_ts
+FROM decoded WHERE email IS NOT NULL GROUP BY 1, 2"""

@@ -85,3 +85,7 @@ FROM (
     JOIN products p ON p.product_id = d.product_id
 )
 WHERE rank <= 3"""
+
+# Counts per product over every decoded record (the count table).
+RECORD_COUNTS_SQL = with_decoded("""
+SELECT product_id, count(*) AS event_count FROM decoded GROUP BY product_id""")

@@ -10,14 +10,15 @@ stream with a processing-time trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from cartlens.functions.decode import with_decoded
 from cartlens.schemas import EVENT_LOG_SCHEMA, TOPIC_RECORD_SCHEMA
 from cartlens.session import run_dir
 from cartlens.sources import storage, tables
 from cartlens.streaming import app
 from cartlens.streaming.sinks import QUARANTINE_COLUMNS
 from cartlens.streaming.source import file_topic_stream
-from pyspark.sql import types as T
 
 ONCE = {"availableNow": True}
 TOPIC_EXPORT = "tracking_messages.parquet"
@@ -133,3 +134,11 @@ def windowed_product_counts_stream(spark: SparkSession, tables_dir: str) -> Data
                            T.StructField("product_id", T.LongType()),
                            T.StructField("event_count", T.LongType())])
     return spark.read.schema(schema).parquet(table)
+
+
+# Reference SQL (DuckDB) for what the streams above return.
+DISTINCT_TOPIC_RECORDS_SQL = """
+SELECT DISTINCT topic_partition, msg_offset, publish_ts, topic, msg_key, value FROM tracking_messages"""
+
+TAP_ROWS_SQL = with_decoded("""
+SELECT event_ts AS parsed_timestamp, product_id, email FROM decoded""")

@@ -41,6 +41,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
+
+
 def delete(spark: SparkSession, path: str) -> None:
     """Remove a folder this package wrote earlier in the same run."""
     fs, p = _fs(spark, path)

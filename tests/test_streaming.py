@@ -48,7 +48,10 @@ def test_app_over_split_input_equals_batch(spark, small_dir, scratch):
 
 def test_restart_and_replay_lose_and_repeat_nothing(spark, small_dir, scratch):
     folders = app.AppFolders(f"{scratch}/out")
-    users = lambda: tables.users(spark, small_dir)
+
+    def users():
+        return tables.users(spark, small_dir)
+
     split_topic_export(small_dir, f"{scratch}/in", parts=5, last=3)
     app.run_together(spark, app.start_tracking_app(lambda: _stream(spark, f"{scratch}/in"), users, folders, ONCE))
     split_topic_export(small_dir, f"{scratch}/in", parts=5, first=3)
