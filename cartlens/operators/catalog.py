@@ -34,7 +34,7 @@ def checked_feed(feed: DataFrame) -> DataFrame:
         "*",
         feed_rejection_reason(cols).alias("reason"),
         parsed_id(F.col("product_id")).alias("id"),
-        rounded_price(F.col("price")).cast("decimal(10,2)").alias("price_value"),
+        rounded_price(F.col("price")).try_cast("decimal(10,2)").alias("price_value"),
     )
 
 
