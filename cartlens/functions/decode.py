@@ -89,10 +89,11 @@ def decode_messages(df: DataFrame, value: str = "value", keep: list[str] | None
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (topic_partition, msg_offset).
 
-    Overlapping exports deliver the same record twice, whole; any copy serves.
+    Overlapping exports deliver the same record twice, whole, so copies agree
+    on every column and a hash ``distinct`` over the (narrow) columns keeps one.
     Identical bodies at different offsets are separate records and stay.
     """
-    return records.dropDuplicates(["topic_partition", "msg_offset"])
+    return records.distinct()
 
 
 def decode_records(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

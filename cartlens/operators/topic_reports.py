@@ -6,7 +6,7 @@ exports count once except where a report counts raw rows on purpose.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.dates import seconds_between, utc_date
@@ -40,7 +40,7 @@ def json_key_report(messages: DataFrame) -> DataFrame:
     keys = messages.select(
         "topic_partition", "msg_offset",
         F.array_distinct(F.json_object_keys(F.col("value").cast("string"))).alias("keys"),
-    ).dropDuplicates(["topic_partition", "msg_offset"])
+    ).distinct()
     return (
         keys.where(F.col("keys").isNotNull())
         .select(F.explode("keys").alias("json_key"))
@@ -49,33 +49,40 @@ def json_key_report(messages: DataFrame) -> DataFrame:
     )
 
 
-def malformed_reason(value: Column | str = "value") -> Column:
-    """The first reason a message body is unusable, or null.
+def with_malformed_reason(messages: DataFrame, value: str = "value") -> DataFrame:
+    """Adds ``reason``: the first reason a message body is unusable, or null.
 
     empty, not_object, bad_type, time_out_of_range, missing_time,
-    missing_product; key names are case-sensitive.
+    missing_product; key names are case-sensitive. The body is parsed once in
+    its own projection and the reason derived from the parsed fields.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    body = parse_body(v)
+    v = F.col(value)
+    parsed = messages.select(
+        *[c for c in messages.columns if c != value],
+        (v.isNull() | (F.octet_length(v) == 0)).alias("__empty"),
+        F.json_object_keys(v.cast("string")).isNotNull().alias("__object"),
+        parse_body(v).alias("__body"),
+    )
+    body = F.col("__body")
     pid = body.getField("productId")
     ts = body.getField("timestamp")
-    is_object = F.json_object_keys(v.cast("string")).isNotNull()
-    return (
-        F.when(v.isNull() | (F.octet_length(v) == 0), F.lit("empty"))
-        .when(~is_object | body.isNull(), F.lit("not_object"))
+    reason = (
+        F.when(F.col("__empty"), F.lit("empty"))
+        .when(~F.col("__object") | body.isNull(), F.lit("not_object"))
         .when(body.getField(CORRUPT_FIELD).isNotNull() | ~F.coalesce(pid.between(INT32_MIN, INT32_MAX), F.lit(True)),
               F.lit("bad_type"))
         .when(~F.coalesce(ts.between(0, MAX_EPOCH_SECONDS), F.lit(True)), F.lit("time_out_of_range"))
         .when(ts.isNull(), F.lit("missing_time"))
         .when(pid.isNull(), F.lit("missing_product"))
     )
+    return parsed.withColumn("reason", reason).drop("__empty", "__object", "__body")
 
 
 def malformed_message_summary(messages: DataFrame) -> DataFrame:
     """Per UTC publish day and first failing reason: number of records."""
-    reasons = messages.select(
-        "topic_partition", "msg_offset", "publish_ts", malformed_reason("value").alias("reason")
-    ).dropDuplicates(["topic_partition", "msg_offset"])
+    reasons = with_malformed_reason(
+        messages.select("topic_partition", "msg_offset", "publish_ts", "value")
+    ).distinct()
     return (
         reasons.where(F.col("reason").isNotNull())
         .groupBy(utc_date("publish_ts").alias("publish_day"), "reason")
