@@ -52,8 +52,10 @@ def train(touches: DataFrame, rank: int = 16, max_iter: int = 10, reg: float = 0
 def recommend(model, users: DataFrame, items: DataFrame, indexed: DataFrame, k: int) -> DataFrame:
     """Top ``k`` untouched products per shopper: email, rank, product_id, score."""
     seen = indexed.groupBy("uid").agg(F.count(F.lit(1)).alias("seen"))
-    # Group shoppers by the power of two covering their touched count.
-    seen = seen.withColumn("need", F.pow(F.lit(2), F.ceil(F.log2(F.greatest(F.col("seen"), F.lit(1))))).cast("int"))
+    # Group shoppers by the power of four covering their touched count, so a
+    # few model calls serve everyone with at most four times the candidates.
+    seen = seen.withColumn(
+        "need", F.pow(F.lit(4), F.ceil(F.log(4.0, F.greatest(F.col("seen"), F.lit(1)).cast("double")))).cast("int"))
     needs = [r["need"] for r in seen.select("need").distinct().collect()]
     parts = []
     for need in sorted(needs):

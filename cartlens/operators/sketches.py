@@ -1,7 +1,9 @@
 """Approximate reports: distinct shoppers and heavy-hitter products.
 
-Distinct counts use Spark's HyperLogLog++ aggregate, a fixed-size sketch per
-group that merges across tasks. Heavy hitters use Misra-Gries summaries: each
+Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``):
+a sketch stays a short list while a group has few distinct values and grows
+to at most 2^lgK registers, so the per-task sketches that are shuffled stay
+small; merged sketches can also be stored and rolled up later. Heavy hitters use Misra-Gries summaries: each
 task keeps at most ``counters`` product counters over its rows, the per-task
 summaries are summed, and every estimate is below the true count by at most
 N / (counters + 1) for N events.
@@ -18,27 +20,33 @@ from pyspark.sql import functions as F
 from cartlens.functions.dates import utc_date
 from cartlens.functions.emails import canonical_email
 
-# Relative standard errors: 1.5% per product (5% bound holds for far more
-# than 99% of products) and 0.5% per day (2% bound).
-PRODUCT_USERS_RSD = 0.015
-DAILY_USERS_RSD = 0.005
+# Sketch sizes (log2 of registers). Relative standard error is about
+# 1.04 / sqrt(2^lgK): 0.8% per product (the 5% bound is six errors away) and
+# 0.4% per day (the 2% bound is five errors away).
+PRODUCT_USERS_LGK = 14
+DAILY_USERS_LGK = 16
 
 
-def approx_distinct_users_per_product(log: DataFrame, rsd: float = PRODUCT_USERS_RSD) -> DataFrame:
+def distinct_estimate(col, lgk: int):
+    """Estimated number of distinct non-null values of ``col`` (0 when none)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lgk)).cast("double")
+
+
+def approx_distinct_users_per_product(log: DataFrame, lgk: int = PRODUCT_USERS_LGK) -> DataFrame:
     """Estimated distinct canonical emails per non-null product_id (0 when none)."""
     return (
         log.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
-        .agg(F.approx_count_distinct(canonical_email("email"), rsd).cast("double").alias("est_users"))
+        .agg(distinct_estimate(canonical_email("email"), lgk).alias("est_users"))
     )
 
 
-def approx_daily_active_users(log: DataFrame, rsd: float = DAILY_USERS_RSD) -> DataFrame:
+def approx_daily_active_users(log: DataFrame, lgk: int = DAILY_USERS_LGK) -> DataFrame:
     """Estimated distinct canonical emails per UTC day of non-null event_ts."""
     return (
         log.where(F.col("event_ts").isNotNull())
         .groupBy(utc_date("event_ts").alias("event_date"))
-        .agg(F.approx_count_distinct(canonical_email("email"), rsd).cast("double").alias("est_users"))
+        .agg(distinct_estimate(canonical_email("email"), lgk).alias("est_users"))
     )
 
 

@@ -15,21 +15,23 @@ def _exact(con, sql):
     return {r[0]: r[1] for r in con.execute(sql).fetchall()}
 
 
-def test_distinct_users_per_product(spark, mid_dir):
-    got = {r[0]: r[1] for r in reports.approx_distinct_users_per_product(spark, mid_dir).collect()}
-    want = _exact(duck_connection(mid_dir), sketches.EXACT_DISTINCT_USERS_PER_PRODUCT_SQL)
-    assert set(got) == set(want)
-    ok = sum(1 for p, n in want.items() if (n == 0 and got[p] == 0) or (n > 0 and abs(got[p] - n) <= 0.05 * n))
-    assert ok >= 0.99 * len(want)
-    assert all(got[p] == 0 for p, n in want.items() if n == 0)
-
-
-def test_daily_active_users(spark, mid_dir):
-    got = {r[0]: r[1] for r in reports.approx_daily_active_users(spark, mid_dir).collect()}
-    want = _exact(duck_connection(mid_dir), sketches.EXACT_DAILY_ACTIVE_USERS_SQL)
-    assert set(got) == set(want)
-    ok = sum(1 for d, n in want.items() if abs(got[d] - n) <= 0.02 * n)
-    assert ok >= 0.99 * len(want)
+def test_distinct_users_per_product(spark, mid_dir, odd_dir):
+    for folder in (mid_dir, odd_dir):
+        got = {r[0]: r[1] for r in reports.approx_distinct_users_per_product(spark, folder).collect()}
+        want = _exact(duck_connection(folder), sketches.EXACT_DISTINCT_USERS_PER_PRODUCT_SQL)
+        assert set(got) == set(want)
+        ok = sum(1 for p, n in want.items() if (n == 0 and got[p] == 0) or (n > 0 and abs(got[p] - n) <= 0.05 * n))
+        assert ok >= 0.99 * len(want)
+        assert all(got[p] == 0 for p, n in want.items() if n == 0)
+
+
+def test_daily_active_users(spark, mid_dir, odd_dir):
+    for folder in (mid_dir, odd_dir):
+        got = {r[0]: r[1] for r in reports.approx_daily_active_users(spark, folder).collect()}
+        want = _exact(duck_connection(folder), sketches.EXACT_DAILY_ACTIVE_USERS_SQL)
+        assert set(got) == set(want)
+        ok = sum(1 for d, n in want.items() if abs(got[d] - n) <= 0.02 * n)
+        assert ok >= 0.99 * len(want)
 
 
 def test_heavy_products(spark, mid_dir, odd_dir):
