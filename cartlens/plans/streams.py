@@ -41,6 +41,11 @@ COUNTS_SCHEMA = T.StructType([
 ])
 
 
+def _parallelism(spark: SparkSession) -> int:
+    """State partitions for a first start: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return file_topic_stream(spark, tables_dir, TOPIC_EXPORT)
 
@@ -54,7 +59,8 @@ def tracking_stream_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the event application over the topic export; return the final count table."""
     folders = app.AppFolders(run_dir(spark, "tracking_app"))
     queries = app.start_tracking_app(lambda: _topic(spark, tables_dir), lambda: tables.users(spark, tables_dir),
-                                     folders, trigger=ONCE)
+                                     folders, trigger=ONCE,
+                                     partitions=_parallelism(spark))
     app.run_together(spark, queries)
     return _snapshot_or_empty(spark, folders.counts, COUNTS_SCHEMA)
 
@@ -62,7 +68,8 @@ def tracking_stream_app(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream records into the event log; return the rows appended to it."""
     folders = app.AppFolders(run_dir(spark, "log_append"))
-    q = app.start_log_append(_topic(spark, tables_dir), lambda: tables.users(spark, tables_dir), folders, ONCE)
+    q = app.start_log_append(_topic(spark, tables_dir), lambda: tables.users(spark, tables_dir), folders, ONCE,
+                                 partitions=_parallelism(spark))
     app.run_together(spark, [q])
     return storage.read_batches(spark, folders.log, EVENT_LOG_SCHEMA)
 
@@ -70,7 +77,8 @@ def stream_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_rejected_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream records into the event log; return the quarantined rows."""
     folders = app.AppFolders(run_dir(spark, "log_append"))
-    q = app.start_log_append(_topic(spark, tables_dir), lambda: tables.users(spark, tables_dir), folders, ONCE)
+    q = app.start_log_append(_topic(spark, tables_dir), lambda: tables.users(spark, tables_dir), folders, ONCE,
+                                 partitions=_parallelism(spark))
     app.run_together(spark, [q])
     return storage.read_batches(spark, folders.quarantine, QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
 
@@ -78,7 +86,7 @@ def stream_rejected_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_count_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming per-product counts; return the final snapshot of the count table."""
     folders = app.AppFolders(run_dir(spark, "count_snapshot"))
-    q = app.start_count_snapshot(_topic(spark, tables_dir), folders, ONCE)
+    q = app.start_count_snapshot(_topic(spark, tables_dir), folders, ONCE, partitions=_parallelism(spark))
     app.run_together(spark, [q])
     return _snapshot_or_empty(spark, folders.counts, COUNTS_SCHEMA)
 
@@ -86,7 +94,8 @@ def stream_count_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_tap_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Console tap of parsed events; return every row the tap showed."""
     folders = app.AppFolders(run_dir(spark, "tap"))
-    q = app.start_tap(_topic(spark, tables_dir), folders, ONCE, rows=20, capture=True)
+    q = app.start_tap(_topic(spark, tables_dir), folders, ONCE, rows=20, capture=True,
+                      partitions=_parallelism(spark))
     app.run_together(spark, [q])
     return storage.read_batches(spark, folders.tap, TAP_SCHEMA)
 
@@ -95,7 +104,8 @@ def running_trending_top3(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the trending list current while records stream in; return the final list."""
     root = run_dir(spark, "trending_top3")
     q = app.start_running_top3(_topic(spark, tables_dir), lambda: tables.products(spark, tables_dir),
-                               f"{root}/tables/trending", f"{root}/checkpoints/top3", ONCE)
+                               f"{root}/tables/trending", f"{root}/checkpoints/top3", ONCE,
+                               partitions=_parallelism(spark))
     app.run_together(spark, [q])
     df = storage.read_snapshot(spark, f"{root}/tables/trending")
     if df is None:
@@ -107,7 +117,8 @@ def running_last_interaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep each shopper's latest event time per product; return the final serving table."""
     root = run_dir(spark, "last_interaction")
     q = app.start_running_last_interaction(_topic(spark, tables_dir), f"{root}/tables/last_interaction",
-                                           f"{root}/checkpoints/last_interaction", ONCE)
+                                           f"{root}/checkpoints/last_interaction", ONCE,
+                                           partitions=_parallelism(spark))
     app.run_together(spark, [q])
     schema = T.StructType([T.StructField("email", T.StringType()), T.StructField("product_id", T.LongType()),
                            T.StructField("last_ts", T.TimestampType())])
@@ -118,7 +129,8 @@ def stream_message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drop doubly delivered records from the stream; return the de-duplicated records."""
     root = run_dir(spark, "message_dedup")
     table = f"{root}/tables/records"
-    q = app.start_message_dedup(_topic(spark, tables_dir), table, f"{root}/checkpoints/dedup", ONCE)
+    q = app.start_message_dedup(_topic(spark, tables_dir), table, f"{root}/checkpoints/dedup", ONCE,
+                                partitions=_parallelism(spark))
     app.run_together(spark, [q])
     return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(table)
 
@@ -127,7 +139,8 @@ def windowed_product_counts_stream(spark: SparkSession, tables_dir: str) -> Data
     """Hourly per-product counts by event time, with a two-hour lateness watermark."""
     root = run_dir(spark, "windowed_counts")
     table = f"{root}/tables/windowed_counts"
-    q = app.start_windowed_counts(_topic(spark, tables_dir), table, f"{root}/checkpoints/windowed", ONCE)
+    q = app.start_windowed_counts(_topic(spark, tables_dir), table, f"{root}/checkpoints/windowed", ONCE,
+                                  partitions=_parallelism(spark))
     app.run_together(spark, [q])
     schema = T.StructType([T.StructField("window_start", T.TimestampType()),
                            T.StructField("window_end", T.TimestampType()),

@@ -15,6 +15,7 @@ If any query fails, the others are stopped and the failure is raised.
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -54,58 +55,92 @@ class AppFolders:
         return f"{self.root}/checkpoints/{query}"
 
 
-def _start(df: DataFrame, name: str, mode: str, sink, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    writer = df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(sink)
+@contextlib.contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start queries with ``partitions`` state-store partitions.
+
+    A stateful query fixes its partition count when it first starts and keeps
+    it in its checkpoint; restarts ignore the session setting. The session
+    value is restored after the start.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _begin(writer, trigger: dict | None, partitions: int | None, spark: SparkSession) -> StreamingQuery:
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    with state_partitions(spark, partitions):
+        return writer.start()
+
+
+def _start(df: DataFrame, name: str, mode: str, sink, checkpoint: str, trigger: dict | None,
+           partitions: int | None = None) -> StreamingQuery:
+    writer = df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
+    return _begin(writer.foreachBatch(sink), trigger, partitions, df.sparkSession)
 
 
 def start_log_append(records: DataFrame, users: Callable[[], DataFrame], folders: AppFolders,
-                     trigger: dict | None = None, dedup_horizon: str | None = None) -> StreamingQuery:
+                     trigger: dict | None = None, dedup_horizon: str | None = None,
+                     partitions: int | None = None) -> StreamingQuery:
     """Append accepted records to the log and quarantine the rest, exactly once."""
     stream = record_stream(records, dedup_horizon)
     return _start(stream, "log", "append", LogAppendSink(users, folders.log, folders.quarantine),
-                  folders.checkpoint("log"), trigger)
+                  folders.checkpoint("log"), trigger, partitions)
 
 
 def start_count_snapshot(records: DataFrame, folders: AppFolders, trigger: dict | None = None,
-                         dedup_horizon: str | None = None) -> StreamingQuery:
+                         dedup_horizon: str | None = None, partitions: int | None = None) -> StreamingQuery:
     """Keep the per-product count table current, replacing it after each micro-batch."""
     counts = trending.product_counts(record_stream(records, dedup_horizon))
     return _start(counts, "counts", "complete", SnapshotSink(folders.counts),
-                  folders.checkpoint("counts"), trigger)
+                  folders.checkpoint("counts"), trigger, partitions)
 
 
 def start_tap(records: DataFrame, folders: AppFolders, trigger: dict | None = None, rows: int = 20,
-              capture: bool = False, dedup_horizon: str | None = None) -> StreamingQuery:
+              capture: bool = False, dedup_horizon: str | None = None,
+              partitions: int | None = None) -> StreamingQuery:
     """Show parsed events per micro-batch; optionally keep what was shown."""
     sink = TapSink(rows, folders.tap if capture else None)
-    return _start(record_stream(records, dedup_horizon), "tap", "append", sink, folders.checkpoint("tap"), trigger)
+    return _start(record_stream(records, dedup_horizon), "tap", "append", sink, folders.checkpoint("tap"),
+                  trigger, partitions)
 
 
 def start_tracking_app(records_source: Callable[[], DataFrame], users: Callable[[], DataFrame],
                        folders: AppFolders, trigger: dict | None = None, tap_rows: int = 20,
-                       capture_tap: bool = False, dedup_horizon: str | None = None) -> list[StreamingQuery]:
-    """Start log, counts and tap; ``records_source`` builds a fresh topic stream per query."""
+                       capture_tap: bool = False, dedup_horizon: str | None = None,
+                       partitions: int | None = None) -> list[StreamingQuery]:
+    """Start log, counts and tap; ``records_source`` builds a fresh topic stream per query.
+
+    ``partitions`` sets the state-store partitions of a first start (size it
+    to the topic's volume); restarts keep what their checkpoints recorded.
+    """
     return [
-        start_log_append(records_source(), users, folders, trigger, dedup_horizon),
-        start_count_snapshot(records_source(), folders, trigger, dedup_horizon),
-        start_tap(records_source(), folders, trigger, tap_rows, capture_tap, dedup_horizon),
+        start_log_append(records_source(), users, folders, trigger, dedup_horizon, partitions),
+        start_count_snapshot(records_source(), folders, trigger, dedup_horizon, partitions),
+        start_tap(records_source(), folders, trigger, tap_rows, capture_tap, dedup_horizon, partitions),
     ]
 
 
 def start_running_top3(records: DataFrame, products: Callable[[], DataFrame], table_dir: str,
-                       checkpoint: str, trigger: dict | None = None, k: int = 3) -> StreamingQuery:
+                       checkpoint: str, trigger: dict | None = None, k: int = 3,
+                       partitions: int | None = None) -> StreamingQuery:
     """Keep the trending list current: counts in state, top ``k`` written per micro-batch."""
     counts = trending.product_counts(record_stream(records))
     sink = SnapshotSink(table_dir, lambda batch: trending.trending_products(batch, products(), k))
-    return _start(counts, "trending_top3", "complete", sink, checkpoint, trigger)
+    return _start(counts, "trending_top3", "complete", sink, checkpoint, trigger, partitions)
 
 
 def start_running_last_interaction(records: DataFrame, table_dir: str, checkpoint: str,
-                                   trigger: dict | None = None) -> StreamingQuery:
+                                   trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
     """Keep each shopper's latest event time per product; upsert changed pairs."""
     latest = (
         record_stream(records)
@@ -114,11 +149,12 @@ def start_running_last_interaction(records: DataFrame, table_dir: str, checkpoin
         .agg(F.max("event_ts").alias("last_ts"))
     )
     return _start(latest, "last_interaction", "update", UpsertSink(table_dir, ["email", "product_id"]),
-                  checkpoint, trigger)
+                  checkpoint, trigger, partitions)
 
 
 def start_message_dedup(records: DataFrame, table_dir: str, checkpoint: str,
-                        trigger: dict | None = None, horizon: str | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, horizon: str | None = None,
+                        partitions: int | None = None) -> StreamingQuery:
     """Write each (topic_partition, msg_offset) once to a Parquet table (file sink)."""
     if horizon is None:
         unique = records.dropDuplicates(["topic_partition", "msg_offset"])
@@ -127,13 +163,12 @@ def start_message_dedup(records: DataFrame, table_dir: str, checkpoint: str,
             ["topic_partition", "msg_offset", "publish_ts"])
     writer = (unique.writeStream.queryName("dedup").outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", table_dir))
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    return _begin(writer, trigger, partitions, records.sparkSession)
 
 
 def start_windowed_counts(records: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None,
-                          window: str = "1 hour", lateness: str = "2 hours") -> StreamingQuery:
+                          window: str = "1 hour", lateness: str = "2 hours",
+                          partitions: int | None = None) -> StreamingQuery:
     """Per-product counts in event-time windows; events later than ``lateness`` are dropped.
 
     A window is written once, when the event-time watermark passes its end,
@@ -149,9 +184,7 @@ def start_windowed_counts(records: DataFrame, table_dir: str, checkpoint: str, t
     )
     writer = (counts.writeStream.queryName("windowed_counts").outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", table_dir))
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    return _begin(writer, trigger, partitions, records.sparkSession)
 
 
 def run_together(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 0.5) -> None:
