@@ -48,6 +48,12 @@ JSON_OPTIONS = {
 DECODED_COLUMNS = ["action", "product_id", "email", "epoch_s", "event_ts", "is_malformed"]
 
 
+def event_time(epoch_s: Column | str) -> Column:
+    """Epoch seconds as a timestamp instant (independent of the session zone)."""
+    c = F.col(epoch_s) if isinstance(epoch_s, str) else epoch_s
+    return F.timestamp_seconds(c)
+
+
 def parse_body(value: Column | str = "value") -> Column:
     """The parsed body struct of a binary or text ``value`` column."""
     c = F.col(value) if isinstance(value, str) else value
@@ -81,7 +87,7 @@ def decode_messages(df: DataFrame, value: str = "value", keep: list[str] | None
         F.when(pid_ok, pid).alias("product_id"),
         F.col(f"{body}.email").alias("email"),
         epoch_s.alias("epoch_s"),
-        F.timestamp_seconds(epoch_s).alias("event_ts"),
+        event_time(epoch_s).alias("event_ts"),
         malformed.alias("is_malformed"),
     )
 
