@@ -37,10 +37,12 @@ def activity_sessions(log: DataFrame, gap_seconds: int = IDLE_GAP_SECONDS,
     )
     in_slice = Window.partitionBy("email", "slice").orderBy("ts_us")
     rows = rows.withColumn("starts", _new_run(F.col("ts_us"), F.lag("ts_us").over(in_slice), gap_us))
+    # A range frame: rows with equal times see each other, so all of them
+    # join the session one of them opens.
     rows = rows.withColumn(
         "part_start",
         F.max(F.when(F.col("starts"), F.col("ts_us"))).over(
-            in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            in_slice.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
     )
     parts = rows.groupBy("email", "slice", "part_start").agg(
         F.max("ts_us").alias("part_end"), F.count(F.lit(1)).alias("part_events"))
@@ -81,7 +83,7 @@ g AS (
     FROM r
 ),
 s AS (
-    SELECT *, sum(new_s) OVER (PARTITION BY email ORDER BY us ROWS UNBOUNDED PRECEDING) AS sid FROM g
+    SELECT *, sum(new_s) OVER (PARTITION BY email ORDER BY us RANGE UNBOUNDED PRECEDING) AS sid FROM g
 )
 SELECT email, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS events,
        count(DISTINCT product_id) AS distinct_products

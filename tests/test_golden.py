@@ -139,3 +139,20 @@ def test_encode_then_decode(shop, spark):
     first = encode_events(log.limit(1)).first()["value"]
     assert first.startswith('{"action":"add_to_cart","productId":') and " " not in first.replace("add_to_cart", "")
     assert isinstance(log.first()["event_ts"], dt.datetime)
+
+
+def test_sessions_with_equal_times_and_exact_gaps(spark):
+    from cartlens.operators.sessions import activity_sessions
+
+    # Made-up rows for one shopper: a lone event, three at the same second,
+    # one exactly 1800 s later (same session), one 1801 s after that (new).
+    t = [0, 5000, 5000, 5000, 6800, 8601]
+    rows = [(T0 + s, p, "Shopper@Example.com " if i % 2 else "shopper@example.com")
+            for i, (s, p) in enumerate(zip(t, [1, 2, 3, 2, None, 4]))]
+    log = spark.createDataFrame(rows, "s long, product_id long, email string").select(
+        F.timestamp_seconds("s").alias("event_ts"), "product_id", "email")
+    for slice_seconds in (86400, 3600, 60):
+        got = sorted((r["session_start"], r["session_end"], r["events"], r["distinct_products"])
+                     for r in activity_sessions(log, slice_seconds=slice_seconds).collect())
+        stamps = [dt.datetime.fromtimestamp(T0 + s, dt.timezone.utc).replace(tzinfo=None) for s in (0, 5000, 6800, 8601)]
+        assert got == [(stamps[0], stamps[0], 1, 1), (stamps[1], stamps[2], 4, 2), (stamps[3], stamps[3], 1, 1)]
