@@ -102,15 +102,21 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.distinct()
 
 
-def decode_records(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def decode_records(messages: DataFrame, fields: list[str] | None = None,
+                   keep: list[str] | None = None) -> DataFrame:
     """Decode topic records, one row per distinct (topic_partition, msg_offset).
 
-    Decoding runs before the de-duplication so the shuffle carries the small
-    decoded fields rather than raw bodies.
+    ``fields`` picks the decoded columns to return (all by default) and
+    ``keep`` the record columns besides the key (default: publish_ts).
+    Decoding runs before the de-duplication and only the chosen columns take
+    part in it, so the shuffle carries a few small values per record, never
+    the message bodies.
     """
-    keep = ["topic_partition", "msg_offset", "publish_ts"] if keep is None else keep
-    decoded = decode_messages(messages, keep=keep)
-    return distinct_records(decoded)
+    keys = ["topic_partition", "msg_offset"]
+    keep = ["publish_ts"] if keep is None else keep
+    decoded = decode_messages(messages, keep=keys + keep)
+    chosen = DECODED_COLUMNS if fields is None else fields
+    return distinct_records(decoded.select(*keys, *keep, *chosen))
 
 
 # Reference SQL (DuckDB) for the decoded records: one row per distinct

@@ -56,7 +56,7 @@ def backfill_event_log(spark: SparkSession, records: DataFrame, users: DataFrame
     rerunning the backfill adds nothing. Records of unregistered shoppers go
     to the quarantine table instead, also once.
     """
-    decoded = decode_records(records, keep=["topic_partition", "msg_offset"])
+    decoded = decode_records(records, ["event_ts", "product_id", "email"], keep=[])
     fresh = decoded
     for folder in (log_dir, quarantine_dir):
         if storage.exists(spark, folder):

@@ -30,9 +30,14 @@ from cartlens.operators import (
 from cartlens.sources import tables
 
 
-def decoded_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Topic records, one per (topic_partition, msg_offset), decoded."""
-    return decode_records(tables.tracking_messages(spark, tables_dir))
+def decoded_records(spark: SparkSession, tables_dir: str, fields: list[str] | None = None,
+                    keep: list[str] | None = None) -> DataFrame:
+    """Topic records, one per (topic_partition, msg_offset), decoded.
+
+    ``fields`` and ``keep`` narrow the decoded and record columns to what a
+    report needs (all decoded fields and publish_ts by default).
+    """
+    return decode_records(tables.tracking_messages(spark, tables_dir), fields, keep)
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,13 +47,13 @@ def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trending_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shop's trending list: the three catalog products with the most records."""
-    counts = trending.product_counts(decoded_records(spark, tables_dir))
+    counts = trending.product_counts(decoded_records(spark, tables_dir, ["product_id"], keep=[]))
     return trending.trending_products(counts, tables.products(spark, tables_dir), k=3)
 
 
 def product_count_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every counted product, catalogued or not, ranked by its number of records."""
-    counts = trending.product_counts(decoded_records(spark, tables_dir))
+    counts = trending.product_counts(decoded_records(spark, tables_dir, ["product_id"], keep=[]))
     return trending.popularity_ranking(counts)
 
 
@@ -93,29 +98,33 @@ def recent_products(spark: SparkSession, tables_dir: str, email: str | None = No
 
 def open_cart_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products each shopper added and has not bought since, with catalog details."""
-    return personal.open_cart_products(decoded_records(spark, tables_dir), tables.products(spark, tables_dir))
+    records = decoded_records(spark, tables_dir, ["action", "product_id", "email", "event_ts"], keep=[])
+    return personal.open_cart_products(records, tables.products(spark, tables_dir))
 
 
 def open_cart_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per shopper: number of open cart products and their total catalog price."""
-    return personal.open_cart_value(decoded_records(spark, tables_dir), tables.products(spark, tables_dir))
+    records = decoded_records(spark, tables_dir, ["action", "product_id", "email", "event_ts"], keep=[])
+    return personal.open_cart_value(records, tables.products(spark, tables_dir))
 
 
 def login_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every email text seen in records: whether it belongs to a registered user."""
-    return registration.login_lookup(decoded_records(spark, tables_dir), tables.users(spark, tables_dir))
+    records = decoded_records(spark, tables_dir, ["email"], keep=[])
+    return registration.login_lookup(records, tables.users(spark, tables_dir))
 
 
 def rejected_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose email matches no registered user (the log's quarantine)."""
-    records = decoded_records(spark, tables_dir)
+    records = decoded_records(spark, tables_dir, ["event_ts", "product_id", "email"], keep=[])
     _, rejected = registration.split_by_registration(records, tables.users(spark, tables_dir))
     return rejected.select("topic_partition", "msg_offset", "event_ts", "product_id", "email")
 
 
 def unregistered_email_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical emails of records that match no user, with counts and publish span."""
-    return registration.unregistered_emails(decoded_records(spark, tables_dir), tables.users(spark, tables_dir))
+    records = decoded_records(spark, tables_dir, ["email"])
+    return registration.unregistered_emails(records, tables.users(spark, tables_dir))
 
 
 def inactive_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,17 +188,17 @@ def malformed_message_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily count of records published more than a minute after their event time."""
-    return topic_reports.late_event_report(decoded_records(spark, tables_dir))
+    return topic_reports.late_event_report(decoded_records(spark, tables_dir, ["event_ts"]))
 
 
 def event_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate daily quantiles of publish lag."""
-    return topic_reports.event_lag_quantiles(decoded_records(spark, tables_dir))
+    return topic_reports.event_lag_quantiles(decoded_records(spark, tables_dir, ["event_ts"]))
 
 
 def product_cart_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product: records that were adds, purchases and other actions."""
-    return topic_reports.product_cart_outcomes(decoded_records(spark, tables_dir))
+    return topic_reports.product_cart_outcomes(decoded_records(spark, tables_dir, ["action", "product_id"], keep=[]))
 
 
 # --- constraint reports and catalog ---------------------------------------------
