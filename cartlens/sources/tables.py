@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlens.schemas import TOPIC_RECORD_SCHEMA
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -19,8 +21,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def tracking_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw topic records: topic_partition, msg_offset, publish_ts, topic, msg_key, value."""
-    return read_table(spark, tables_dir, "tracking_messages")
+    """Raw topic records: topic_partition, msg_offset, publish_ts, topic, msg_key, value.
+
+    Archived records are read with the fixed record schema, never the one a
+    file happens to carry.
+    """
+    return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(table_path(tables_dir, "tracking_messages"))
 
 
 def tracking_log(spark: SparkSession, tables_dir: str) -> DataFrame:

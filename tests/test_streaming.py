@@ -101,3 +101,13 @@ def test_windowed_counts_sum_to_on_time_events(spark, small_dir):
     total = sum(r.event_count for r in rows)
     timed = reports.decoded_records(spark, small_dir).where(F.col("event_ts").isNotNull()).count()
     assert 0 < total <= timed
+
+
+def test_bounded_dedup_state_gives_the_same_counts(spark, small_dir, scratch):
+    # Records arrive in publish order, so a publish-time horizon loses nothing.
+    split_topic_export(small_dir, f"{scratch}/in", parts=4)
+    folders = app.AppFolders(f"{scratch}/out")
+    q = app.start_count_snapshot(_stream(spark, f"{scratch}/in"), folders, ONCE, dedup_horizon="1 day",
+                                 partitions=4)
+    app.run_together(spark, [q])
+    assert_same(storage.read_snapshot(spark, folders.counts), duck_connection(small_dir), COUNTS_SQL)
