@@ -159,3 +159,7 @@ WHERE r.rank <= 3"""
 RECORD_LAST_INTERACTION_SQL = "WITH " + DECODED_RECORDS_SQL + """
 SELECT lower(rtrim(email)) AS email, product_id, max(event_ts) AS last_ts
 FROM decoded WHERE email IS NOT NULL GROUP BY 1, 2"""
+
+LAST_INTERACTION_SQL = """
+SELECT lower(rtrim(email)) AS email, product_id, max(event_ts) AS last_ts
+FROM tracking_log WHERE email IS NOT NULL GROUP BY 1, 2"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.decode import decode_messages as decode_rows
 from cartlens.functions.decode import decode_records
 from cartlens.functions.emails import canonical_email
+from cartlens.functions.encode import encode_events as encode_log
 from cartlens.operators import (
     activity,
     affinity,
@@ -255,3 +256,22 @@ def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five untouched catalogued products per shopper, from learned affinities."""
     return recommend.product_recommendations(tables.tracking_log(spark, tables_dir),
                                              tables.products(spark, tables_dir), k=5)
+
+
+# --- building blocks as jobs ----------------------------------------------------------
+
+def last_interaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest event time per shopper (canonical email) and product in the stored log."""
+    return personal.last_interaction(tables.tracking_log(spark, tables_dir))
+
+
+def referential_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded records the event log accepts: email null or registered."""
+    records = decoded_records(spark, tables_dir, ["event_ts", "product_id", "email"], keep=[])
+    accepted, _ = registration.split_by_registration(records, tables.users(spark, tables_dir))
+    return accepted.select("event_ts", "product_id", "email")
+
+
+def encode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored log encoded as wire messages, one JSON value per row."""
+    return encode_log(tables.tracking_log(spark, tables_dir))
