@@ -178,3 +178,9 @@ JSON_KEY_REPORT_SQL = with_decoded(JSON_KEY_REPORT_BODY_SQL)
 MALFORMED_MESSAGE_SUMMARY_SQL = with_decoded(MALFORMED_SUMMARY_BODY_SQL)
 LATE_EVENT_REPORT_SQL = with_decoded(LATE_EVENT_REPORT_BODY_SQL)
 PRODUCT_CART_OUTCOMES_SQL = with_decoded(PRODUCT_CART_OUTCOMES_BODY_SQL)
+
+# Exact lags per record (DuckDB), against which the quantile estimates are tested.
+RECORD_LAGS_SQL = with_decoded("""
+SELECT CAST(timezone('UTC', publish_ts) AS DATE) AS publish_day,
+       (epoch_us(publish_ts) - epoch_us(event_ts)) / 1e6 AS lag_s
+FROM decoded WHERE event_ts IS NOT NULL""")

@@ -93,3 +93,27 @@ def test_recommendations_beat_chance_on_held_out_products(spark, mid_dir):
     touched = recs.join(train_set, ["email", "product_id"]).count()
     assert touched == 0
     assert recs.groupBy("email").agg(F.max("rank").alias("m")).where("m > 10").count() == 0
+
+
+def test_lag_quantiles_within_rank_bounds(spark, mid_dir, odd_dir):
+    import math
+    from collections import defaultdict
+
+    from cartlens.operators import topic_reports
+
+    def exact(sorted_lags, q):
+        n = len(sorted_lags)
+        need = max(1, math.ceil(q * n - 1e-9))
+        return sorted_lags[min(need, n) - 1]
+
+    for folder in (mid_dir, odd_dir):
+        lags = defaultdict(list)
+        for day, lag in duck_connection(folder).execute(topic_reports.RECORD_LAGS_SQL).fetchall():
+            lags[day].append(float(lag))
+        got = {r["publish_day"]: r for r in reports.event_lag_quantiles(spark, folder).collect()}
+        assert set(got) == set(lags)
+        for day, values in lags.items():
+            values.sort()
+            for q, col in ((0.5, "p50_s"), (0.9, "p90_s"), (0.99, "p99_s")):
+                lo, hi = exact(values, max(q - 0.01, 0.0)), exact(values, min(q + 0.01, 1.0))
+                assert lo - 1e-6 <= got[day][col] <= hi + 1e-6, (day, q)
