@@ -111,3 +111,49 @@ def test_bounded_dedup_state_gives_the_same_counts(spark, small_dir, scratch):
                                  partitions=4)
     app.run_together(spark, [q])
     assert_same(storage.read_snapshot(spark, folders.counts), duck_connection(small_dir), COUNTS_SQL)
+
+
+def test_windowed_counts_drop_events_behind_the_watermark(spark, scratch):
+    import datetime as dt
+    import json
+    import os
+    import time
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    # Made-up cart events, one file per micro-batch, with a two-hour lateness bound.
+    # Late rows are judged against the watermark of the previous micro-batch,
+    # so the 10:15 event in the last file is behind it (12:00) and dropped.
+    day = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
+
+    def at(h, m):
+        return int((day + dt.timedelta(hours=h, minutes=m)).timestamp())
+
+    files = [
+        [(1, at(10, 5)), (1, at(10, 20)), (2, at(10, 40))],
+        [(1, at(14, 0))],
+        [(2, at(13, 30))],
+        [(1, at(10, 15)), (3, at(17, 0))],
+    ]
+    os.makedirs(f"{scratch}/in")
+    offset = 0
+    for i, events in enumerate(files):
+        rows = []
+        for product, ts in events:
+            body = json.dumps({"action": "add_to_cart", "productId": product, "email": None, "timestamp": ts})
+            rows.append({"topic_partition": 0, "msg_offset": offset, "publish_ts": day + dt.timedelta(hours=20),
+                         "topic": "cart", "msg_key": None, "value": body.encode()})
+            offset += 1
+        table = pa.Table.from_pylist(rows, schema=pa.schema([
+            ("topic_partition", pa.int32()), ("msg_offset", pa.int64()), ("publish_ts", pa.timestamp("us", "UTC")),
+            ("topic", pa.string()), ("msg_key", pa.binary()), ("value", pa.binary())]))
+        path = f"{scratch}/in/part-{i}.parquet"
+        pq.write_table(table, path)
+        os.utime(path, (time.time() - 100 + i, time.time() - 100 + i))
+    q = app.start_windowed_counts(_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/cp", ONCE,
+                                  lateness="2 hours", partitions=2)
+    app.run_together(spark, [q])
+    got = sorted((r["window_start"].hour, r["product_id"], r["event_count"])
+                 for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == [(10, 1, 2), (10, 2, 1), (13, 2, 1), (14, 1, 1)]
