@@ -17,7 +17,7 @@ from cartlens.schemas import EVENT_LOG_SCHEMA, TOPIC_RECORD_SCHEMA
 from cartlens.session import run_dir
 from cartlens.sources import storage, tables
 from cartlens.streaming import app
-from cartlens.streaming.sinks import QUARANTINE_COLUMNS
+from cartlens.streaming.sinks import QUARANTINE_COLUMNS, read_max_table
 from cartlens.streaming.source import file_topic_stream
 
 ONCE = {"availableNow": True}
@@ -116,13 +116,17 @@ def running_trending_top3(spark: SparkSession, tables_dir: str) -> DataFrame:
 def running_last_interaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep each shopper's latest event time per product; return the final serving table."""
     root = run_dir(spark, "last_interaction")
-    q = app.start_running_last_interaction(_topic(spark, tables_dir), f"{root}/tables/last_interaction",
+    table = f"{root}/tables/last_interaction"
+    q = app.start_running_last_interaction(_topic(spark, tables_dir), table,
                                            f"{root}/checkpoints/last_interaction", ONCE,
                                            partitions=_parallelism(spark))
     app.run_together(spark, [q])
-    schema = T.StructType([T.StructField("email", T.StringType()), T.StructField("product_id", T.LongType()),
-                           T.StructField("last_ts", T.TimestampType())])
-    return _snapshot_or_empty(spark, f"{root}/tables/last_interaction", schema)
+    result = read_max_table(spark, table, ["email", "product_id"], "last_ts")
+    if result is None:
+        schema = T.StructType([T.StructField("email", T.StringType()), T.StructField("product_id", T.LongType()),
+                               T.StructField("last_ts", T.TimestampType())])
+        return spark.createDataFrame([], schema)
+    return result
 
 
 def stream_message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

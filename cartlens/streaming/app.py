@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlens.functions.emails import canonical_email
 from cartlens.operators import trending
-from cartlens.streaming.sinks import LogAppendSink, SnapshotSink, TapSink, UpsertSink
+from cartlens.streaming.sinks import LogAppendSink, MaxMergeSink, SnapshotSink, TapSink
 from cartlens.streaming.source import record_stream
 
 
@@ -140,16 +140,21 @@ def start_running_top3(records: DataFrame, products: Callable[[], DataFrame], ta
 
 
 def start_running_last_interaction(records: DataFrame, table_dir: str, checkpoint: str,
-                                   trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
-    """Keep each shopper's latest event time per product; upsert changed pairs."""
+                                   trigger: dict | None = None, partitions: int | None = None,
+                                   compact_every: int = 20) -> StreamingQuery:
+    """Keep each shopper's latest event time per product; upsert changed pairs.
+
+    Each micro-batch writes only the pairs it changed; read the table with
+    ``sinks.read_max_table(spark, table_dir, ["email", "product_id"], "last_ts")``.
+    """
     latest = (
         record_stream(records)
         .where(F.col("email").isNotNull())
         .groupBy(canonical_email("email").alias("email"), "product_id")
         .agg(F.max("event_ts").alias("last_ts"))
     )
-    return _start(latest, "last_interaction", "update", UpsertSink(table_dir, ["email", "product_id"]),
-                  checkpoint, trigger, partitions)
+    sink = MaxMergeSink(table_dir, ["email", "product_id"], "last_ts", compact_every)
+    return _start(latest, "last_interaction", "update", sink, checkpoint, trigger, partitions)
 
 
 def start_message_dedup(records: DataFrame, table_dir: str, checkpoint: str,

@@ -81,43 +81,6 @@ class SnapshotSink:
             storage.prune_snapshots(batch.sparkSession, self.table_dir, self.written, self.keep)
 
 
-class UpsertSink:
-    """Upserts changed rows (update-mode output) into a snapshot table.
-
-    The new version is the previous one without the changed keys plus the
-    changed rows. Keys compare null-safe, so a null product is one key.
-    """
-
-    def __init__(self, table_dir: str, keys: list[str], keep: int = 3):
-        self.table_dir = table_dir
-        self.keys = keys
-        self.keep = keep
-        self.written: list[int] = []
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if storage.committed(spark, f"{self.table_dir}/version={batch_id}"):
-            drain(batch)
-            return
-        previous = storage.read_snapshot(spark, self.table_dir, batch.schema)
-        # The changed rows are used twice below; compute the micro-batch once.
-        changed = batch.persist()
-        try:
-            if previous is None:
-                merged = changed
-            else:
-                cond = None
-                for k in self.keys:
-                    c = previous[k].eqNullSafe(changed[k])
-                    cond = c if cond is None else cond & c
-                merged = previous.join(changed, cond, "left_anti").unionByName(changed)
-            if storage.write_snapshot(merged, self.table_dir, batch_id):
-                self.written.append(batch_id)
-                storage.prune_snapshots(spark, self.table_dir, self.written, self.keep)
-        finally:
-            changed.unpersist()
-
-
 class TapSink:
     """Shows each micro-batch of parsed events on the console.
 
@@ -143,3 +106,53 @@ class TapSink:
                 storage.append_batch(shown, self.capture_dir, batch_id)
         finally:
             shown.unpersist()
+
+
+class MaxMergeSink:
+    """Keeps a serving table of per-key maxima with work per batch, not per table.
+
+    Each micro-batch appends only its changed rows (update-mode output) as
+    batch ``<id>``; readers take the maximum per key over the newest compacted
+    snapshot and the batches after it (:func:`read_max_table`). Because the
+    value only grows, appending a newer row is an upsert. Every ``compact_every``
+    batches the merged table is written as snapshot ``version=<id>``, covering
+    batches up to that id. Both writes are keyed by batch id, so replays add
+    nothing.
+    """
+
+    def __init__(self, table_dir: str, keys: list[str], value: str, compact_every: int = 20):
+        self.table_dir = table_dir
+        self.keys = keys
+        self.value = value
+        self.compact_every = compact_every
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if storage.committed(spark, f"{self.table_dir}/batches/batch={batch_id}"):
+            drain(batch)
+        else:
+            storage.append_batch(batch.select(*self.keys, self.value), f"{self.table_dir}/batches", batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            merged = read_max_table(spark, self.table_dir, self.keys, self.value, up_to=batch_id)
+            storage.write_snapshot(merged, f"{self.table_dir}/compacted", batch_id)
+
+
+def read_max_table(spark, table_dir: str, keys: list[str], value: str, up_to: int | None = None) -> DataFrame | None:
+    """The serving table written by :class:`MaxMergeSink`: one row per key, its maximum."""
+    base = storage.latest_version(spark, f"{table_dir}/compacted")
+    parts = []
+    if base is not None:
+        parts.append(spark.read.parquet(f"{table_dir}/compacted/version={base}").select(*keys, value))
+    if storage.exists(spark, f"{table_dir}/batches"):
+        batches = spark.read.parquet(f"{table_dir}/batches")
+        if base is not None:
+            batches = batches.where(F.col("batch") > base)
+        if up_to is not None:
+            batches = batches.where(F.col("batch") <= up_to)
+        parts.append(batches.select(*keys, value))
+    if not parts:
+        return None
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return rows.groupBy(*keys).agg(F.max(value).alias(value))

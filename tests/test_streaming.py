@@ -13,6 +13,7 @@ from cartlens.plans import reports, streams
 from cartlens.schemas import EVENT_LOG_SCHEMA
 from cartlens.sources import storage, tables
 from cartlens.streaming import app
+from cartlens.streaming.sinks import read_max_table
 from cartlens.streaming.source import file_topic_stream
 from tests.compare import assert_same, duck_connection, normalise, spark_rows
 from tests.streaming_input import drop_last_commit, split_topic_export
@@ -68,7 +69,7 @@ def test_running_views_equal_batch(spark, small_dir, scratch):
     q1 = app.start_running_top3(_stream(spark, f"{scratch}/in"), lambda: tables.products(spark, small_dir),
                                 f"{scratch}/top3", f"{scratch}/cp/top3", ONCE)
     q2 = app.start_running_last_interaction(_stream(spark, f"{scratch}/in"), f"{scratch}/last",
-                                            f"{scratch}/cp/last", ONCE)
+                                            f"{scratch}/cp/last", ONCE, compact_every=2)
     q3 = app.start_message_dedup(_stream(spark, f"{scratch}/in"), f"{scratch}/dedup", f"{scratch}/cp/dedup", ONCE)
     app.run_together(spark, [q1, q2, q3])
     con = duck_connection(small_dir)
@@ -76,7 +77,8 @@ def test_running_views_equal_batch(spark, small_dir, scratch):
     last_sql = with_decoded("""
         SELECT lower(rtrim(email)) AS email, product_id, max(event_ts) AS last_ts
         FROM decoded WHERE email IS NOT NULL GROUP BY 1, 2""")
-    assert_same(storage.read_snapshot(spark, f"{scratch}/last"), con, last_sql)
+    assert_same(read_max_table(spark, f"{scratch}/last", ["email", "product_id"], "last_ts"), con, last_sql)
+    assert storage.latest_version(spark, f"{scratch}/last/compacted") == 1
     dedup = spark.read.parquet(f"{scratch}/dedup").select("topic_partition", "msg_offset", "publish_ts", "value")
     assert_same(dedup, con, "SELECT DISTINCT topic_partition, msg_offset, publish_ts, value FROM tracking_messages")
 
@@ -157,3 +159,18 @@ def test_windowed_counts_drop_events_behind_the_watermark(spark, scratch):
     got = sorted((r["window_start"].hour, r["product_id"], r["event_count"])
                  for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == [(10, 1, 2), (10, 2, 1), (13, 2, 1), (14, 1, 1)]
+
+
+def test_last_interaction_survives_restart_and_replay(spark, small_dir, scratch):
+    split_topic_export(small_dir, f"{scratch}/in", parts=6, last=4)
+    table, checkpoint = f"{scratch}/last", f"{scratch}/cp"
+    app.run_together(spark, [app.start_running_last_interaction(_stream(spark, f"{scratch}/in"), table, checkpoint,
+                                                                ONCE, compact_every=3)])
+    split_topic_export(small_dir, f"{scratch}/in", parts=6, first=4)
+    drop_last_commit(checkpoint)
+    app.run_together(spark, [app.start_running_last_interaction(_stream(spark, f"{scratch}/in"), table, checkpoint,
+                                                                ONCE, compact_every=3)])
+    last_sql = with_decoded("""
+        SELECT lower(rtrim(email)) AS email, product_id, max(event_ts) AS last_ts
+        FROM decoded WHERE email IS NOT NULL GROUP BY 1, 2""")
+    assert_same(read_max_table(spark, table, ["email", "product_id"], "last_ts"), duck_connection(small_dir), last_sql)
