@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlens.session import shared_dir
+
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with ranks 1..k.
@@ -37,6 +39,7 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     before it. Only one row per partition reaches the offsets table, so that
     table is bounded by the partition count and safe to broadcast.
     """
+    shared_dir(df.sparkSession)
     sorted_df = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id())
     sorted_df = sorted_df.checkpoint(eager=True)
     part = F.shiftright(F.col("__mid"), 33)

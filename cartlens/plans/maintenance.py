@@ -57,20 +57,33 @@ def backfill_event_log(spark: SparkSession, records: DataFrame, users: DataFrame
     to the quarantine table instead, also once.
     """
     decoded = decode_records(records, ["event_ts", "product_id", "email"], keep=[])
+    # One row per topic partition (a topic setting, not data volume): the
+    # offset range this backfill covers, turned into a filter that reaches the
+    # Parquet scan of the stored keys.
+    ranges = decoded.groupBy("topic_partition").agg(
+        F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi")).collect()
+    in_range = F.lit(False)
+    for r in ranges:
+        part = F.col("topic_partition").isNull() if r["topic_partition"] is None else (
+            F.col("topic_partition") == r["topic_partition"])
+        in_range = in_range | (part & F.col("msg_offset").between(r["lo"], r["hi"]))
     fresh = decoded
-    for folder in (log_dir, quarantine_dir):
+    for folder, schema in ((log_dir, KEYED_LOG_SCHEMA), (quarantine_dir, QUARANTINE_SCHEMA)):
         if storage.exists(spark, folder):
-            held = (spark.read.schema(KEYED_LOG_SCHEMA if folder == log_dir else QUARANTINE_SCHEMA)
-                    .parquet(folder)
-                    .where(F.col("topic_partition").isNotNull())
+            held = (spark.read.schema(schema).parquet(folder)
+                    .where(F.col("msg_offset").isNotNull() & in_range)
                     .select("topic_partition", "msg_offset"))
             fresh = fresh.join(held, ["topic_partition", "msg_offset"], "left_anti")
     tagged = registration.tag_registration(fresh, users).persist()
     try:
         accepted = tagged.where(F.col("email").isNull() | F.col("is_registered"))
         rejected = tagged.where(F.col("email").isNotNull() & ~F.col("is_registered"))
-        accepted.select(*KEYED_LOG_SCHEMA.fieldNames()).write.mode("append").parquet(log_dir)
-        rejected.select(*QUARANTINE_SCHEMA.fieldNames()).write.mode("append").parquet(quarantine_dir)
+        # Sorted by key inside each file so Parquet statistics let later
+        # backfills skip row groups outside their offset range.
+        (accepted.select(*KEYED_LOG_SCHEMA.fieldNames()).sortWithinPartitions("topic_partition", "msg_offset")
+         .write.mode("append").parquet(log_dir))
+        (rejected.select(*QUARANTINE_SCHEMA.fieldNames()).sortWithinPartitions("topic_partition", "msg_offset")
+         .write.mode("append").parquet(quarantine_dir))
     finally:
         tagged.unpersist()
 
