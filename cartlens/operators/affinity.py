@@ -20,7 +20,6 @@ final top three per product are exact.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
