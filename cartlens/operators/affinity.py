@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.emails import canonical_email
 from cartlens.operators.ranking import top_k_per_group
+from cartlens.session import shared_dir
 
 PAIR_SCHEMA = "product_id long, other_product_id long, shared_users long"
 BLOCK_SCHEMA = "bi int, bj int, kind string, a long, b long, bits array<int>, n long"
@@ -84,7 +85,10 @@ def co_touched_products(log: DataFrame, k: int = 3, heavy_users: int = 256, ligh
     product_id, rank (1..k), other_product_id, shared_users (at least 1);
     ties go to the lower other_product_id.
     """
-    up = shopper_products(log)
+    # The distinct pairs feed several branches; written once to the shared
+    # checkpoint folder so the log is scanned once.
+    shared_dir(log.sparkSession)
+    up = shopper_products(log).checkpoint(eager=True)
     degree = up.groupBy("email").agg(F.count(F.lit(1)).alias("deg"))
     heavy = (
         degree.where(F.col("deg") > light_limit)
@@ -94,8 +98,9 @@ def co_touched_products(log: DataFrame, k: int = 3, heavy_users: int = 256, ligh
                     .cast("int"))
         .select("email", "bit")
     )
-    heavy_up = up.join(heavy, "email")
-    light_up = up.join(heavy, "email", "left_anti")
+    # At most ``heavy_users`` rows: safe to broadcast.
+    heavy_up = up.join(F.broadcast(heavy), "email")
+    light_up = up.join(F.broadcast(heavy), "email", "left_anti")
 
     light_pairs = (
         light_up.alias("x").join(light_up.alias("y"), "email")
