@@ -174,3 +174,18 @@ def test_last_interaction_survives_restart_and_replay(spark, small_dir, scratch)
         SELECT lower(rtrim(email)) AS email, product_id, max(event_ts) AS last_ts
         FROM decoded WHERE email IS NOT NULL GROUP BY 1, 2""")
     assert_same(read_max_table(spark, table, ["email", "product_id"], "last_ts"), duck_connection(small_dir), last_sql)
+
+
+def test_one_failing_query_stops_the_others(spark, small_dir, scratch):
+    split_topic_export(small_dir, f"{scratch}/in", parts=3)
+
+    def failing(batch, batch_id):
+        raise RuntimeError("sink unavailable")
+
+    bad = (_stream(spark, f"{scratch}/in").writeStream.foreachBatch(failing)
+           .option("checkpointLocation", f"{scratch}/cp/bad").start())
+    good = (_stream(spark, f"{scratch}/in").writeStream.format("noop")
+            .option("checkpointLocation", f"{scratch}/cp/good").trigger(processingTime="1 second").start())
+    with pytest.raises(Exception):
+        app.run_together(spark, [bad, good])
+    assert not good.isActive and not bad.isActive
