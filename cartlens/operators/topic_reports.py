@@ -58,24 +58,27 @@ def with_malformed_reason(messages: DataFrame, value: str = "value") -> DataFram
     """
     v = F.col(value)
     parsed = messages.select(
-        *[c for c in messages.columns if c != value],
+        *messages.columns,
         (v.isNull() | (F.octet_length(v) == 0)).alias("__empty"),
-        F.json_object_keys(v.cast("string")).isNotNull().alias("__object"),
         parse_body(v).alias("__body"),
     )
     body = F.col("__body")
     pid = body.getField("productId")
     ts = body.getField("timestamp")
+    failed = body.getField(CORRUPT_FIELD).isNotNull()
+    # Only bodies that failed to parse need a second look: an object with a
+    # mistyped field, or not an object at all.
+    not_object = F.json_object_keys(F.col(value).cast("string")).isNull()
     reason = (
         F.when(F.col("__empty"), F.lit("empty"))
-        .when(~F.col("__object") | body.isNull(), F.lit("not_object"))
-        .when(body.getField(CORRUPT_FIELD).isNotNull() | ~F.coalesce(pid.between(INT32_MIN, INT32_MAX), F.lit(True)),
-              F.lit("bad_type"))
+        .when(body.isNull(), F.lit("not_object"))
+        .when(failed & not_object, F.lit("not_object"))
+        .when(failed | ~F.coalesce(pid.between(INT32_MIN, INT32_MAX), F.lit(True)), F.lit("bad_type"))
         .when(~F.coalesce(ts.between(0, MAX_EPOCH_SECONDS), F.lit(True)), F.lit("time_out_of_range"))
         .when(ts.isNull(), F.lit("missing_time"))
         .when(pid.isNull(), F.lit("missing_product"))
     )
-    return parsed.withColumn("reason", reason).drop("__empty", "__object", "__body")
+    return parsed.withColumn("reason", reason).drop("__empty", "__body", value)
 
 
 def malformed_message_summary(messages: DataFrame) -> DataFrame:
