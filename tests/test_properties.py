@@ -43,3 +43,17 @@ def test_counts_sum_to_records_and_split_partitions(spark, odd_dir):
     keys = ["topic_partition", "msg_offset"]
     assert accepted.count() + rejected.count() == total
     assert accepted.select(*keys).intersect(rejected.select(*keys)).count() == 0
+
+
+def test_all_shoppers_view_restricted_to_one_equals_single_shopper(spark, odd_dir):
+    from cartlens.operators import personal
+
+    log = tables.tracking_log(spark, odd_dir)
+    products = tables.products(spark, odd_dir)
+    every = personal.recent_products_all_users(log, products)
+    shoppers = [r["email"] for r in every.select("email").distinct().orderBy("email").limit(5).collect()]
+    busiest = reports.most_active_shopper(spark, odd_dir)
+    for email in shoppers + [busiest]:
+        one = personal.recent_products(log, products, email)
+        want = sorted(tuple(r) for r in every.where(F.col("email") == email).drop("email").collect())
+        assert sorted(tuple(r) for r in one.collect()) == want
