@@ -47,6 +47,10 @@ def _parallelism(spark: SparkSession) -> int:
 
 
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic export as a stream, whether stored as one Parquet file or a folder of them."""
+    path = f"{tables_dir.rstrip('/')}/{TOPIC_EXPORT}"
+    if storage.is_folder(spark, path):
+        return file_topic_stream(spark, path, "*.parquet")
     return file_topic_stream(spark, tables_dir, TOPIC_EXPORT)
 
 

@@ -29,6 +29,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def committed(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write into ``folder`` finished (its marker exists)."""
     return exists(spark, f"{folder.rstrip('/')}/{SUCCESS_MARKER}")

@@ -189,3 +189,13 @@ def test_one_failing_query_stops_the_others(spark, small_dir, scratch):
     with pytest.raises(Exception):
         app.run_together(spark, [bad, good])
     assert not good.isActive and not bad.isActive
+
+
+def test_stream_jobs_read_a_folder_export(spark, small_dir, scratch):
+    import shutil
+
+    tables_dir = f"{scratch}/tables"
+    split_topic_export(small_dir, f"{tables_dir}/tracking_messages.parquet", parts=3)
+    for name in ("products", "users"):
+        shutil.copy(f"{small_dir}/{name}.parquet", f"{tables_dir}/{name}.parquet")
+    assert_same(streams.stream_count_snapshot(spark, tables_dir), duck_connection(small_dir), COUNTS_SQL)
