@@ -49,7 +49,9 @@ def login_lookup(records: DataFrame, users: DataFrame) -> DataFrame:
     Spellings that differ in case or blanks are separate rows.
     """
     seen = records.where(F.col("email").isNotNull()).select("email").distinct()
-    accounts = users.select(canonical_email("email").alias("__key"), F.col("email").alias("matched_email"))
+    # One account per canonical email, so no seen email can match twice.
+    accounts = users.groupBy(canonical_email("email").alias("__key")).agg(
+        F.min("email").alias("matched_email"))
     looked_up = seen.join(accounts, canonical_email(seen["email"]) == accounts["__key"], "left")
     return looked_up.select("email", F.col("matched_email").isNotNull().alias("is_registered"),
                             "matched_email")
@@ -90,7 +92,8 @@ WHERE d.email IS NULL OR lower(rtrim(d.email)) IN (SELECT user_key FROM user_key
 LOGIN_LOOKUP_BODY_SQL = """
 SELECT s.email, u.email IS NOT NULL AS is_registered, u.email AS matched_email
 FROM (SELECT DISTINCT email FROM decoded WHERE email IS NOT NULL) s
-LEFT JOIN users u ON lower(rtrim(u.email)) = lower(rtrim(s.email))"""
+LEFT JOIN (SELECT lower(rtrim(email)) AS user_key, min(email) AS email FROM users GROUP BY 1) u
+       ON u.user_key = lower(rtrim(s.email))"""
 
 UNREGISTERED_EMAIL_BODY_SQL = """
 SELECT lower(rtrim(email)) AS email, count(*) AS records,
