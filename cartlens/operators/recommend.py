@@ -3,14 +3,14 @@
 Implicit feedback: how often a shopper touched a catalogued product. Spark
 ML's alternating least squares learns shopper and product factors in
 parallel blocks. Each shopper then gets the ``k`` best-scoring catalogued
-products they have not touched. Shoppers who touched many products need
-longer candidate lists, so shoppers are grouped by how many products they
-touched and each group asks the model for exactly k plus that many
-candidates; no shopper is cut short.
+products they have not touched, scored against every product in parallel
+blocks of shoppers and products, so no shopper is cut short.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,25 +49,62 @@ def train(touches: DataFrame, rank: int = 16, max_iter: int = 10, reg: float = 0
     return model, users, items, indexed
 
 
-def recommend(model, users: DataFrame, items: DataFrame, indexed: DataFrame, k: int) -> DataFrame:
-    """Top ``k`` untouched products per shopper: email, rank, product_id, score."""
-    seen = indexed.groupBy("uid").agg(F.count(F.lit(1)).alias("seen"))
-    # Group shoppers by the power of four covering their touched count, so a
-    # few model calls serve everyone with at most four times the candidates.
-    seen = seen.withColumn(
-        "need", F.pow(F.lit(4), F.ceil(F.log(4.0, F.greatest(F.col("seen"), F.lit(1)).cast("double")))).cast("int"))
-    needs = [r["need"] for r in seen.select("need").distinct().collect()]
-    parts = []
-    for need in sorted(needs):
-        subset = seen.where(F.col("need") == need).select("uid")
-        recs = model.recommendForUserSubset(subset, k + need)
-        parts.append(recs.select("uid", F.explode("recommendations").alias("r"))
-                     .select("uid", F.col("r.iid").alias("iid"), F.col("r.rating").alias("score")))
-    candidates = parts[0]
-    for p in parts[1:]:
-        candidates = candidates.unionByName(p)
-    fresh = candidates.join(indexed.select("uid", "iid"), ["uid", "iid"], "left_anti")
-    ranked = top_k_per_group(fresh, ["uid"], [F.col("score").desc(), F.col("iid").asc()], k)
+def _block_scores(k: int):
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        users = pdf[pdf["kind"] == "user"]
+        items = pdf[pdf["kind"] == "item"]
+        seen = pdf[pdf["kind"] == "seen"]
+        if users.empty or items.empty:
+            return pd.DataFrame({"uid": [], "iid": [], "score": []})
+        uids = users["id"].to_numpy(np.int64)
+        iids = items["id"].to_numpy(np.int64)
+        uf = np.vstack(users["features"].to_numpy()).astype(np.float32)
+        itf = np.vstack(items["features"].to_numpy()).astype(np.float32)
+        scores = uf @ itf.T
+        if not seen.empty:
+            rows = pd.Index(uids).get_indexer(seen["id"].to_numpy(np.int64))
+            cols = pd.Index(iids).get_indexer(seen["other"].to_numpy(np.int64))
+            scores[rows, cols] = -np.inf
+        take = min(k, len(iids))
+        # Per shopper: highest score first, ties to the lower product index.
+        order = np.lexsort((np.broadcast_to(iids, scores.shape), -scores), axis=1)[:, :take]
+        picked = np.take_along_axis(scores, order, axis=1)
+        out = pd.DataFrame({"uid": np.repeat(uids, take), "iid": iids[order].ravel(),
+                            "score": picked.ravel().astype(np.float64)})
+        return out[np.isfinite(out["score"])]
+    return score
+
+
+def recommend(model, users: DataFrame, items: DataFrame, indexed: DataFrame, k: int,
+              block_size: int = 4096) -> DataFrame:
+    """Top ``k`` untouched products per shopper: email, rank, product_id, score.
+
+    Scores are computed in parallel over (shopper block, product block)
+    pairs: each task multiplies its two factor blocks with numpy, masks the
+    products its shoppers touched, and keeps its best ``k`` per shopper; the
+    best ``k`` of those per shopper are the answer. Every product is scored,
+    so no shopper is cut short however many products they touched.
+    """
+    n_users = model.userFactors.count()
+    n_items = model.itemFactors.count()
+    ub = max(1, -(-n_users // block_size))
+    ib = max(1, -(-n_items // block_size))
+    user_block = F.pmod(F.col("id"), F.lit(ub)).cast("int")
+    item_block = F.pmod(F.col("id"), F.lit(ib)).cast("int")
+    none_long = F.lit(None).cast("long")
+    user_side = model.userFactors.select(
+        user_block.alias("bu"), F.explode(F.sequence(F.lit(0), F.lit(ib - 1))).alias("bi"),
+        F.lit("user").alias("kind"), F.col("id").cast("long").alias("id"), none_long.alias("other"), "features")
+    item_side = model.itemFactors.select(
+        F.explode(F.sequence(F.lit(0), F.lit(ub - 1))).alias("bu"), item_block.alias("bi"),
+        F.lit("item").alias("kind"), F.col("id").cast("long").alias("id"), none_long.alias("other"), "features")
+    seen = indexed.select(
+        F.pmod(F.col("uid"), F.lit(ub)).cast("int").alias("bu"), F.pmod(F.col("iid"), F.lit(ib)).cast("int").alias("bi"),
+        F.lit("seen").alias("kind"), F.col("uid").cast("long").alias("id"), F.col("iid").cast("long").alias("other"),
+        F.lit(None).cast("array<float>").alias("features"))
+    candidates = (user_side.unionByName(item_side).unionByName(seen)
+                  .groupBy("bu", "bi").applyInPandas(_block_scores(k), "uid long, iid long, score double"))
+    ranked = top_k_per_group(candidates, ["uid"], [F.col("score").desc(), F.col("iid").asc()], k)
     return (ranked.join(users, "uid").join(items, "iid")
             .select("email", "rank", "product_id", F.col("score").cast("double").alias("score")))
 
