@@ -117,3 +117,23 @@ def test_lag_quantiles_within_rank_bounds(spark, mid_dir, odd_dir):
             for q, col in ((0.5, "p50_s"), (0.9, "p90_s"), (0.99, "p99_s")):
                 lo, hi = exact(values, max(q - 0.01, 0.0)), exact(values, min(q + 0.01, 1.0))
                 assert lo - 1e-6 <= got[day][col] <= hi + 1e-6, (day, q)
+
+
+def test_recommendations_equal_brute_force_scoring(spark, small_dir):
+    import numpy as np
+
+    touches = interactions(tables.tracking_log(spark, small_dir), tables.products(spark, small_dir))
+    model, users, items, indexed = train(touches, max_iter=5)
+    got = {(r["email"], r["rank"]): r["product_id"]
+           for r in recommend(model, users, items, indexed, k=4, block_size=16).collect()}
+    uf = {r["id"]: np.array(r["features"], np.float32) for r in model.userFactors.collect()}
+    itf = {r["id"]: np.array(r["features"], np.float32) for r in model.itemFactors.collect()}
+    seen = {(r["uid"], r["iid"]) for r in indexed.select("uid", "iid").collect()}
+    email = {r["uid"]: r["email"] for r in users.collect()}
+    product = {r["iid"]: r["product_id"] for r in items.collect()}
+    want = {}
+    for u, vec in uf.items():
+        scored = sorted(((-float(vec @ f), i) for i, f in itf.items() if (u, i) not in seen))
+        for rank, (_, i) in enumerate(scored[:4], start=1):
+            want[(email[u], rank)] = product[i]
+    assert got == want
