@@ -1,7 +1,7 @@
 """Activity sessions: runs of a shopper's events with no idle gap over 30 minutes.
 
 One account can hold a third of all events, so sessions are not built in one
-window over each shopper. Events are first split into (shopper, day) slices
+window over each shopper. Events are first split into (shopper, hour) slices
 and sessions are found inside each slice in parallel. The slice sessions,
 far fewer than events, are then stitched in time order per shopper: a slice
 session joins the previous one when the idle gap between them is within the
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.emails import canonical_email
 
 IDLE_GAP_SECONDS = 1800
-SLICE_SECONDS = 86400
+SLICE_SECONDS = 3600
 
 
 def _new_run(ts_us, prev_us, gap_us):
