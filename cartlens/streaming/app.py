@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlens.functions.emails import canonical_email
 from cartlens.operators import trending
-from cartlens.streaming.sinks import LogAppendSink, MaxMergeSink, SnapshotSink, TapSink
+from cartlens.streaming.sinks import LogAppendSink, MaxMergeSink, SharedAppSink, SnapshotSink, TapSink
 from cartlens.streaming.source import record_stream
 
 
@@ -130,6 +130,21 @@ def start_tracking_app(records_source: Callable[[], DataFrame], users: Callable[
     ]
 
 
+def start_shared_tracking_app(records: DataFrame, users: Callable[[], DataFrame], folders: AppFolders,
+                              trigger: dict | None = None, tap_rows: int = 20, dedup_horizon: str | None = None,
+                              partitions: int | None = None) -> StreamingQuery:
+    """The event application as one query: the topic is read and decoded once.
+
+    Writes the same log, quarantine and count tables as
+    :func:`start_tracking_app`; counts are kept as table versions (each
+    micro-batch adds its counts to the previous version) instead of in
+    streaming state.
+    """
+    sink = SharedAppSink(users, folders.log, folders.quarantine, folders.counts, tap_rows)
+    return _start(record_stream(records, dedup_horizon), "tracking_app", "append", sink,
+                  folders.checkpoint("app"), trigger, partitions)
+
+
 def start_running_top3(records: DataFrame, products: Callable[[], DataFrame], table_dir: str,
                        checkpoint: str, trigger: dict | None = None, k: int = 3,
                        partitions: int | None = None) -> StreamingQuery:

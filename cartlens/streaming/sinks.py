@@ -156,3 +156,47 @@ def read_max_table(spark, table_dir: str, keys: list[str], value: str, up_to: in
     for p in parts[1:]:
         rows = rows.unionByName(p)
     return rows.groupBy(*keys).agg(F.max(value).alias(value))
+
+
+class SharedAppSink:
+    """One ``foreachBatch`` serving the whole event application from one read.
+
+    For each micro-batch of decoded records: append accepted rows to the log
+    and rejected ones to quarantine (as :class:`LogAppendSink`), fold the
+    batch's per-product counts into the previous count-table version to write
+    version ``<batch id>``, and show the first parsed events. Every write is
+    keyed by batch id and skipped when already stored, so replays add nothing.
+    """
+
+    def __init__(self, users: Callable[[], DataFrame], log_dir: str, quarantine_dir: str, counts_dir: str,
+                 tap_rows: int = 20, keep: int = 3):
+        self.log = LogAppendSink(users, log_dir, quarantine_dir)
+        self.counts_dir = counts_dir
+        self.tap_rows = tap_rows
+        self.keep = keep
+        self.written: list[int] = []
+
+    def _counts(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if storage.committed(spark, f"{self.counts_dir}/version={batch_id}"):
+            return
+        fresh = batch.groupBy("product_id").agg(F.count(F.lit(1)).alias("event_count"))
+        previous = storage.read_snapshot(spark, self.counts_dir)
+        if previous is not None:
+            fresh = (previous.unionByName(fresh).groupBy("product_id")
+                     .agg(F.sum("event_count").cast("long").alias("event_count")))
+        if storage.write_snapshot(fresh, self.counts_dir, batch_id):
+            self.written.append(batch_id)
+            storage.prune_snapshots(spark, self.counts_dir, self.written, self.keep)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        records = batch.persist()
+        try:
+            drain(records)
+            self.log(records, batch_id)
+            self._counts(records, batch_id)
+            print(f"-- parsed events, micro-batch {batch_id}")
+            records.select(F.col("event_ts").alias("parsed_timestamp"), "product_id", "email").show(
+                self.tap_rows, truncate=False)
+        finally:
+            records.unpersist()

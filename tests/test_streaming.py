@@ -199,3 +199,23 @@ def test_stream_jobs_read_a_folder_export(spark, small_dir, scratch):
     for name in ("products", "users"):
         shutil.copy(f"{small_dir}/{name}.parquet", f"{tables_dir}/{name}.parquet")
     assert_same(streams.stream_count_snapshot(spark, tables_dir), duck_connection(small_dir), COUNTS_SQL)
+
+
+def test_shared_app_equals_batch_and_survives_replay(spark, small_dir, scratch):
+    folders = app.AppFolders(f"{scratch}/out")
+
+    def users():
+        return tables.users(spark, small_dir)
+
+    split_topic_export(small_dir, f"{scratch}/in", parts=5, last=3)
+    app.run_together(spark, [app.start_shared_tracking_app(_stream(spark, f"{scratch}/in"), users, folders, ONCE,
+                                                           partitions=4)])
+    split_topic_export(small_dir, f"{scratch}/in", parts=5, first=3)
+    drop_last_commit(folders.checkpoint("app"))
+    app.run_together(spark, [app.start_shared_tracking_app(_stream(spark, f"{scratch}/in"), users, folders, ONCE,
+                                                           partitions=4)])
+    con = duck_connection(small_dir)
+    assert_same(storage.read_snapshot(spark, folders.counts), con, COUNTS_SQL)
+    assert_same(storage.read_batches(spark, folders.log, EVENT_LOG_SCHEMA), con, registration.ACCEPTED_EVENTS_SQL)
+    rejected = spark.read.parquet(folders.quarantine).drop("batch")
+    assert_same(rejected, con, registration.REJECTED_EVENTS_SQL)
