@@ -50,20 +50,6 @@ def price_out_of_range(raw: Column) -> Column:
     return price_is_number(raw) & (rounded.isNull() | (F.abs(rounded) >= F.lit(PRICE_ABS_LIMIT)))
 
 
-def feed_line_valid(df_cols: dict[str, Column]) -> Column:
-    """All catalog rules hold for a feed line (see :func:`feed_rejection_reason`)."""
-    c = df_cols
-    return (
-        parsed_id(c["product_id"]).isNotNull()
-        & c["name"].isNotNull()
-        & (F.length(c["name"]) <= NAME_MAX_CHARS)
-        & (c["description"].isNull() | (F.length(c["description"]) <= DESCRIPTION_MAX_CHARS))
-        & (c["image_url"].isNull() | (F.length(c["image_url"]) <= IMAGE_URL_MAX_CHARS))
-        & F.coalesce(price_is_number(c["price"]), F.lit(False))
-        & ~F.coalesce(price_out_of_range(c["price"]), F.lit(True))
-    )
-
-
 def feed_rejection_reason(df_cols: dict[str, Column]) -> Column:
     """The first catalog rule a feed line breaks, or null when it is valid."""
     c = df_cols
