@@ -125,16 +125,35 @@ class MaxMergeSink:
         self.keys = keys
         self.value = value
         self.compact_every = compact_every
+        self.batches: list[int] = []
+        self.snapshots: list[int] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if storage.committed(spark, f"{self.table_dir}/batches/batch={batch_id}"):
             drain(batch)
-        else:
-            storage.append_batch(batch.select(*self.keys, self.value), f"{self.table_dir}/batches", batch_id)
+        elif storage.append_batch(batch.select(*self.keys, self.value), f"{self.table_dir}/batches", batch_id):
+            self.batches.append(batch_id)
         if (batch_id + 1) % self.compact_every == 0:
             merged = read_max_table(spark, self.table_dir, self.keys, self.value, up_to=batch_id)
-            storage.write_snapshot(merged, f"{self.table_dir}/compacted", batch_id)
+            if storage.write_snapshot(merged, f"{self.table_dir}/compacted", batch_id):
+                self.snapshots.append(batch_id)
+                self._retire(spark)
+
+    def _retire(self, spark) -> None:
+        """Drop what this writer made that no reader can still need.
+
+        Readers that started before the newest snapshot may still use the one
+        before it and the batches after that, so those stay one more cycle.
+        """
+        if len(self.snapshots) < 2:
+            return
+        previous = self.snapshots[-2]
+        for b in [b for b in self.batches if b <= previous]:
+            storage.delete(spark, f"{self.table_dir}/batches/batch={b}")
+            self.batches.remove(b)
+        storage.prune_snapshots(spark, f"{self.table_dir}/compacted", self.snapshots, keep=2)
+        self.snapshots = self.snapshots[-2:]
 
 
 def read_max_table(spark, table_dir: str, keys: list[str], value: str, up_to: int | None = None) -> DataFrame | None:

@@ -219,3 +219,17 @@ def test_shared_app_equals_batch_and_survives_replay(spark, small_dir, scratch):
     assert_same(storage.read_batches(spark, folders.log, EVENT_LOG_SCHEMA), con, registration.ACCEPTED_EVENTS_SQL)
     rejected = spark.read.parquet(folders.quarantine).drop("batch")
     assert_same(rejected, con, registration.REJECTED_EVENTS_SQL)
+
+
+def test_serving_table_retires_old_batches(spark, small_dir, scratch):
+    split_topic_export(small_dir, f"{scratch}/in", parts=7)
+    table = f"{scratch}/last"
+    app.run_together(spark, [app.start_running_last_interaction(_stream(spark, f"{scratch}/in"), table,
+                                                                f"{scratch}/cp", ONCE, compact_every=2)])
+    # Seven micro-batches, snapshots after batches 1, 3 and 5: batches up to 3 are retired.
+    assert sorted(storage.child_names(spark, f"{table}/batches")) == ["batch=4", "batch=5", "batch=6"]
+    assert sorted(storage.child_names(spark, f"{table}/compacted")) == ["version=3", "version=5"]
+    last_sql = with_decoded("""
+        SELECT lower(rtrim(email)) AS email, product_id, max(event_ts) AS last_ts
+        FROM decoded WHERE email IS NOT NULL GROUP BY 1, 2""")
+    assert_same(read_max_table(spark, table, ["email", "product_id"], "last_ts"), duck_connection(small_dir), last_sql)
