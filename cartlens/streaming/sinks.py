@@ -1,8 +1,9 @@
 """``foreachBatch`` writers that make micro-batch output exactly once.
 
 Spark replays a micro-batch after a failure with the same input and the same
-state, so each writer keys its output by the batch id and skips a batch it
-has already committed.
+state, so each writer keys its output by the batch id and writes nothing for
+a batch it has already stored; the replayed input is still consumed, because
+stateful operators upstream must commit every partition of every batch.
 """
 
 from __future__ import annotations
