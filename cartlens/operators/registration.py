@@ -27,7 +27,11 @@ def tag_registration(events: DataFrame, users: DataFrame) -> DataFrame:
 
     Null emails are not registered (and are acceptable in the log).
     """
-    keys = registered_keys(users)
+    return tag_with_keys(events, registered_keys(users))
+
+
+def tag_with_keys(events: DataFrame, keys: DataFrame) -> DataFrame:
+    """:func:`tag_registration` against precomputed :func:`registered_keys`."""
     tagged = events.join(keys, canonical_email(events["email"]) == keys["__user_key"], "left")
     return tagged.withColumn("is_registered", F.col("__user_key").isNotNull()).drop("__user_key")
 

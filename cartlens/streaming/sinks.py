@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.operators.registration import tag_registration
+from cartlens.operators.registration import registered_keys, tag_with_keys
 from cartlens.sources import storage
 
 LOG_COLUMNS = ["event_ts", "product_id", "email"]
@@ -33,14 +33,28 @@ class LogAppendSink:
     """Appends accepted records to the event log and rejected ones to quarantine.
 
     Accepted: email null or registered (canonical match). Rejected: email set
-    but unknown. ``users`` is a function returning the current users table,
-    read again for every batch so new registrations count.
+    but unknown. ``users`` is a function returning the current users table;
+    its distinct canonical emails are cached and read again every
+    ``refresh_every`` micro-batches, so new registrations count without a
+    scan of the users table per batch.
     """
 
-    def __init__(self, users: Callable[[], DataFrame], log_dir: str, quarantine_dir: str):
+    def __init__(self, users: Callable[[], DataFrame], log_dir: str, quarantine_dir: str,
+                 refresh_every: int = 10):
         self.users = users
         self.log_dir = log_dir
         self.quarantine_dir = quarantine_dir
+        self.refresh_every = refresh_every
+        self._keys: DataFrame | None = None
+        self._keys_from = -1
+
+    def _registered(self, batch_id: int) -> DataFrame:
+        if self._keys is None or batch_id - self._keys_from >= self.refresh_every or batch_id < self._keys_from:
+            if self._keys is not None:
+                self._keys.unpersist()
+            self._keys = registered_keys(self.users()).persist()
+            self._keys_from = batch_id
+        return self._keys
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -49,7 +63,7 @@ class LogAppendSink:
         if done_log and done_q:
             drain(batch)
             return
-        tagged = tag_registration(batch, self.users()).persist()
+        tagged = tag_with_keys(batch, self._registered(batch_id)).persist()
         try:
             accepted = tagged.where(F.col("email").isNull() | F.col("is_registered"))
             rejected = tagged.where(F.col("email").isNotNull() & ~F.col("is_registered"))
