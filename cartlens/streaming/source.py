@@ -29,10 +29,14 @@ def kafka_topic_stream(spark: SparkSession, servers: str, topic: str,
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for k, v in (extra_options or {}).items():
         reader = reader.option(k, v)
-    raw = reader.load()
+    return from_kafka_records(reader.load())
+
+
+def from_kafka_records(raw: DataFrame) -> DataFrame:
+    """Kafka source rows (key, value, topic, partition, offset, timestamp, ...) as topic records."""
     return raw.select(
-        F.col("partition").alias("topic_partition"),
-        F.col("offset").alias("msg_offset"),
+        F.col("partition").cast("int").alias("topic_partition"),
+        F.col("offset").cast("long").alias("msg_offset"),
         F.col("timestamp").alias("publish_ts"),
         "topic",
         F.col("key").alias("msg_key"),

@@ -233,3 +233,20 @@ def test_serving_table_retires_old_batches(spark, small_dir, scratch):
         SELECT lower(rtrim(email)) AS email, product_id, max(event_ts) AS last_ts
         FROM decoded WHERE email IS NOT NULL GROUP BY 1, 2""")
     assert_same(read_max_table(spark, table, ["email", "product_id"], "last_ts"), duck_connection(small_dir), last_sql)
+
+
+def test_kafka_rows_map_to_topic_records(spark):
+    import datetime as dt
+
+    from cartlens.schemas import TOPIC_RECORD_SCHEMA
+    from cartlens.streaming.source import from_kafka_records
+
+    # A made-up row shaped like Kafka source output.
+    raw = spark.createDataFrame(
+        [(None, b'{"productId":1}', "cart", 2, 41, dt.datetime(2026, 10, 1, 12, 0), 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+        "timestampType int")
+    records = from_kafka_records(raw)
+    assert records.schema == TOPIC_RECORD_SCHEMA
+    row = records.first()
+    assert (row.topic_partition, row.msg_offset, row.topic, row.msg_key) == (2, 41, "cart", None)
