@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartlens.functions.dates import utc_date
+from cartlens.functions.emails import canonical_email
 from cartlens.functions.decode import decode_records
 from cartlens.functions.encode import encode_events
 from cartlens.operators import catalog, personal, registration, trending
@@ -139,12 +140,35 @@ def counts_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.read_snapshot(spark, table)
 
 
+def write_recent_products_serving(result: DataFrame, table_dir: str, version: int,
+                                  partitions: int | None = None) -> None:
+    """Write the all-shopper recents as a serving table, ordered by email.
+
+    Range partitioning and sorting by canonical email keep each file and row
+    group to a narrow email range, so a one-shopper lookup
+    (:func:`lookup_recent_products`) skips nearly all of them.
+    """
+    n = partitions or result.sparkSession.sparkContext.defaultParallelism
+    laid_out = result.repartitionByRange(n, "email").sortWithinPartitions("email", "rank")
+    storage.write_snapshot(laid_out, table_dir, version)
+
+
+def lookup_recent_products(spark: SparkSession, table_dir: str, email: str) -> DataFrame:
+    """One shopper's rows of the recents serving table, in rank order.
+
+    The canonical form of ``email`` is a literal, so the equality filter is
+    pushed into the Parquet scan.
+    """
+    table = storage.read_snapshot(spark, table_dir)
+    return table.where(F.col("email") == canonical_email(F.lit(email))).drop("email").orderBy("rank")
+
+
 def recent_products_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every shopper's three most recent products, written as a serving table; return it."""
     table = f"{run_dir(spark, 'recent_products')}/recent_products"
     result = personal.recent_products_all_users(tables.tracking_log(spark, tables_dir),
                                                 tables.products(spark, tables_dir))
-    storage.write_snapshot(result, table, 0)
+    write_recent_products_serving(result, table, 0)
     return storage.read_snapshot(spark, table)
 
 

@@ -74,3 +74,20 @@ def test_serving_tables(spark, mid_dir, odd_dir):
         assert_same(maintenance.recent_products_all_users(spark, folder), con,
                     personal.RECENT_PRODUCTS_ALL_USERS_SQL)
         assert_same(maintenance.counts_from_log(spark, folder), con, trending.COUNTS_FROM_LOG_SQL)
+
+
+def test_serving_lookup_equals_one_shopper_query_and_pushes_the_filter(spark, small_dir):
+    from cartlens.plans import reports
+
+    root = tempfile.mkdtemp(prefix="cartlens-serving-")
+    log, products = tables.tracking_log(spark, small_dir), tables.products(spark, small_dir)
+    maintenance.write_recent_products_serving(personal.recent_products_all_users(log, products), root, 0, 4)
+    busiest = reports.most_active_shopper(spark, small_dir)
+    for email in (busiest, busiest.upper() + "  ", "nobody@example.invalid"):
+        got = maintenance.lookup_recent_products(spark, root, email)
+        want = personal.recent_products(log, products, email)
+        assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
+    jvm = spark.sparkContext._jvm
+    mode = jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = maintenance.lookup_recent_products(spark, root, busiest)._jdf.queryExecution().explainString(mode)
+    assert f"EqualTo(email,{busiest})" in plan
