@@ -42,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"cartlens-{args.job}").getOrCreate()
     result = available[args.job](spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.rows, truncate=False)
     return 0

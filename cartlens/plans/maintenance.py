@@ -196,7 +196,7 @@ def load_feed_into_catalog(spark: SparkSession, feed: DataFrame, catalog_dir: st
     current = spark.read.schema(PRODUCT_SCHEMA).parquet(catalog_dir)
     accepted, rejected = catalog.load_catalog(feed, current)
     rejected.write.mode("append").parquet(quarantine_dir)
-    accepted.write.mode("overwrite").parquet(staging_dir)
+    accepted.write.mode("errorifexists").parquet(staging_dir)
     staged = spark.read.parquet(staging_dir)
     staged.select(*PRODUCT_COLUMNS).write.mode("append").parquet(catalog_dir)
     return staged
@@ -217,7 +217,7 @@ def merge_feed_into_catalog(spark: SparkSession, feed: DataFrame, catalog_dir: s
     current = storage.read_snapshot(spark, catalog_dir, PRODUCT_SCHEMA)
     merged, rejected = catalog.merge_catalog(feed, current)
     storage.write_snapshot(merged, catalog_dir, version)
-    rejected.write.mode("overwrite").parquet(f"{quarantine_dir}/version={version}")
+    storage.write_snapshot(rejected, quarantine_dir, version)
     return storage.read_snapshot(spark, catalog_dir, PRODUCT_SCHEMA)
 
 

@@ -3,16 +3,23 @@
 Three write patterns, all safe to repeat:
 
 * snapshots: each version is a new immutable folder ``version=<n>``; readers
-  take the newest version whose write committed (it has a ``_SUCCESS``
-  marker), so they never see a missing or half-written table;
+  take the newest version whose write committed, so they never see a
+  missing or half-written table;
 * batch appends: a micro-batch writes folder ``batch=<id>``; replaying the
   batch finds it committed and writes nothing, so no row lands twice;
 * date partitions: dynamic partition overwrite replaces only the dates
   present in the input.
+
+Every write of a version or batch goes to a fresh ``attempt=<id>`` subfolder
+and counts once Spark's commit marker (``_SUCCESS``) is in it. A retry after a
+crash writes a new attempt instead of clearing the old one, and readers only
+ever read a committed attempt.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -34,11 +41,30 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
-def committed(spark: SparkSession, folder: str) -> bool:
-    """True when a Spark write into ``folder`` finished (its marker exists)."""
+def _marked(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder.rstrip('/')}/{SUCCESS_MARKER}")
 
 
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The committed attempt folder of a version or batch folder, if any."""
+    for name in sorted(child_names(spark, folder)):
+        if name.startswith("attempt=") and _marked(spark, f"{folder}/{name}"):
+            return f"{folder}/{name}"
+    return None
+
+
+def committed(spark: SparkSession, folder: str) -> bool:
+    """True when a write of this version or batch folder finished."""
+    return committed_attempt(spark, folder) is not None
+
+
+def _write_once(df: DataFrame, folder: str) -> bool:
+    if committed(df.sparkSession, folder):
+        return False
+    df.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+    return True
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     fs, p = _fs(spark, folder)
     if not fs.exists(p):
@@ -86,12 +112,7 @@ def write_snapshot(df: DataFrame, table_dir: str, version: int) -> bool:
     A committed version is never rewritten: the same version always holds the
     same rows, so a replay has nothing to do.
     """
-    spark = df.sparkSession
-    folder = f"{table_dir}/version={version}"
-    if committed(spark, folder):
-        return False
-    df.write.mode("overwrite").parquet(folder)
-    return True
+    return _write_once(df, f"{table_dir}/version={version}")
 
 
 def read_snapshot(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
@@ -100,7 +121,7 @@ def read_snapshot(spark: SparkSession, table_dir: str, schema=None) -> DataFrame
     if v is None:
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{table_dir}/version={v}")
+    return reader.parquet(committed_attempt(spark, f"{table_dir}/version={v}"))
 
 
 def prune_snapshots(spark: SparkSession, table_dir: str, written: list[int], keep: int = 2) -> None:
@@ -113,18 +134,32 @@ def prune_snapshots(spark: SparkSession, table_dir: str, written: list[int], kee
 
 def append_batch(df: DataFrame, table_dir: str, batch_id: int) -> bool:
     """Append ``df`` as batch ``batch_id``; False when that batch is already stored."""
-    folder = f"{table_dir}/batch={batch_id}"
-    if committed(df.sparkSession, folder):
-        return False
-    df.write.mode("overwrite").parquet(folder)
-    return True
+    return _write_once(df, f"{table_dir}/batch={batch_id}")
 
 
-def read_batches(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    """All stored batches of an appended table (without the batch column)."""
-    if not exists(spark, table_dir):
+def batch_ids(spark: SparkSession, table_dir: str) -> list[int]:
+    """Ids of the batches of an appended table that committed."""
+    ids = []
+    for name in child_names(spark, table_dir):
+        if name.startswith("batch="):
+            try:
+                b = int(name.split("=", 1)[1])
+            except ValueError:
+                continue
+            if committed(spark, f"{table_dir}/{name}"):
+                ids.append(b)
+    return sorted(ids)
+
+
+def read_batches(spark: SparkSession, table_dir: str, schema, after: int | None = None,
+                 up_to: int | None = None) -> DataFrame:
+    """The committed batches of an appended table, optionally an id range of them."""
+    chosen = [b for b in batch_ids(spark, table_dir)
+              if (after is None or b > after) and (up_to is None or b <= up_to)]
+    paths = [committed_attempt(spark, f"{table_dir}/batch={b}") for b in chosen]
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(table_dir).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
 
 # --- date partitions -----------------------------------------------------------------

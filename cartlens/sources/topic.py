@@ -14,5 +14,5 @@ def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:
 
 
 def publish_to_folder(messages: DataFrame, folder: str) -> None:
-    """Write the ``value`` column as text lines, one message per line."""
-    messages.select("value").write.mode("overwrite").text(folder)
+    """Append the ``value`` column as text lines, one message per line."""
+    messages.select("value").write.mode("append").text(folder)

@@ -175,15 +175,16 @@ def read_max_table(spark, table_dir: str, keys: list[str], value: str, up_to: in
     """The serving table written by :class:`MaxMergeSink`: one row per key, its maximum."""
     base = storage.latest_version(spark, f"{table_dir}/compacted")
     parts = []
+    schema = None
     if base is not None:
-        parts.append(spark.read.parquet(f"{table_dir}/compacted/version={base}").select(*keys, value))
-    if storage.exists(spark, f"{table_dir}/batches"):
-        batches = spark.read.parquet(f"{table_dir}/batches")
-        if base is not None:
-            batches = batches.where(F.col("batch") > base)
-        if up_to is not None:
-            batches = batches.where(F.col("batch") <= up_to)
-        parts.append(batches.select(*keys, value))
+        snapshot = storage.read_snapshot(spark, f"{table_dir}/compacted").select(*keys, value)
+        schema = snapshot.schema
+        parts.append(snapshot)
+    ids = storage.batch_ids(spark, f"{table_dir}/batches")
+    if ids:
+        first = storage.committed_attempt(spark, f"{table_dir}/batches/batch={ids[0]}")
+        schema = schema or spark.read.parquet(first).select(*keys, value).schema
+        parts.append(storage.read_batches(spark, f"{table_dir}/batches", schema, after=base, up_to=up_to))
     if not parts:
         return None
     rows = parts[0]

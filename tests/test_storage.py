@@ -23,7 +23,7 @@ def test_snapshots_keep_versions_and_readers_take_the_newest_committed(spark):
     assert not storage.write_snapshot(_rows(spark, 7), root, 1)
     assert storage.read_snapshot(spark, root).count() == 5
     # A version whose write never committed (no marker) is ignored.
-    os.makedirs(f"{root}/version=2")
+    os.makedirs(f"{root}/version=2/attempt=crashed")
     assert storage.latest_version(spark, root) == 1
     storage.prune_snapshots(spark, root, [0, 1], keep=1)
     assert storage.child_names(spark, root).count("version=0") == 0
@@ -36,7 +36,14 @@ def test_batch_appends_skip_a_stored_batch(spark):
     assert storage.append_batch(_rows(spark, 4), root, 0)
     assert storage.append_batch(_rows(spark, 2, offset=10), root, 1)
     assert not storage.append_batch(_rows(spark, 2, offset=10), root, 1)
-    assert storage.read_batches(spark, root, spark.createDataFrame([], schema).schema).count() == 6
+    struct = spark.createDataFrame([], schema).schema
+    assert storage.read_batches(spark, root, struct).count() == 6
+    assert storage.read_batches(spark, root, struct, after=0).count() == 2
+    # A batch whose write never committed is not read and does not block a retry.
+    os.makedirs(f"{root}/batch=2/attempt=crashed")
+    assert storage.batch_ids(spark, root) == [0, 1]
+    assert storage.append_batch(_rows(spark, 3, offset=20), root, 2)
+    assert storage.read_batches(spark, root, struct).count() == 9
     empty = storage.read_batches(spark, f"{root}/missing", EVENT_LOG_SCHEMA)
     assert empty.count() == 0 and empty.columns == ["event_ts", "product_id", "email"]
 

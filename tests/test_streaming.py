@@ -41,9 +41,9 @@ def test_app_over_split_input_equals_batch(spark, small_dir, scratch):
     assert_same(storage.read_snapshot(spark, folders.counts), con, COUNTS_SQL)
     assert_same(storage.read_batches(spark, folders.log, EVENT_LOG_SCHEMA), con, registration.ACCEPTED_EVENTS_SQL)
     assert len(storage.child_names(spark, folders.log)) == 4
-    rejected = spark.read.parquet(folders.quarantine).drop("batch")
+    rejected = storage.read_batches(spark, folders.quarantine, streams.QUARANTINE_SCHEMA)
     assert_same(rejected, con, registration.REJECTED_EVENTS_SQL)
-    tapped = spark.read.parquet(folders.tap).drop("batch")
+    tapped = storage.read_batches(spark, folders.tap, streams.TAP_SCHEMA)
     assert tapped.count() == reports.decoded_records(spark, small_dir).count()
 
 
@@ -217,7 +217,7 @@ def test_shared_app_equals_batch_and_survives_replay(spark, small_dir, scratch):
     con = duck_connection(small_dir)
     assert_same(storage.read_snapshot(spark, folders.counts), con, COUNTS_SQL)
     assert_same(storage.read_batches(spark, folders.log, EVENT_LOG_SCHEMA), con, registration.ACCEPTED_EVENTS_SQL)
-    rejected = spark.read.parquet(folders.quarantine).drop("batch")
+    rejected = storage.read_batches(spark, folders.quarantine, streams.QUARANTINE_SCHEMA)
     assert_same(rejected, con, registration.REJECTED_EVENTS_SQL)
 
 
