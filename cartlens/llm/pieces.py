@@ -7,27 +7,46 @@ The table of last tokens then yields the encoding from the back. The work
 grows with the length of the text, whatever merges it holds.
 
 No token of a supported model has a space behind another character, so a text
-can be cut before each run of spaces and short cuts are remembered.
+can be cut before each run of spaces, and what short chunks became is remembered.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 SPACE = "▁"
 
-_CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _REMEMBERED_CHARS = 48
-_REMEMBERED_CHUNKS = 400_000
-_REMEMBERED_PAIRS = 1_000_000
+_REMEMBERED_CHUNKS = 250_000
+_REMEMBERED_PAIRS = 300_000
+_ROWS_AT_ONCE = 256
+
+
+def _chunk_pattern(pieces: Iterable[str]) -> re.Pattern[str]:
+    """Cuts a text where no piece reaches across.
+
+    That is before a run of spaces, around characters that no piece holds, and
+    between a letter and a sign that no piece has behind a letter.
+    """
+    signs = [c for c in map(chr, range(128)) if not c.isalnum() and c != "_"]
+    held = set("".join(pieces))
+    behind_letter = {b for piece in pieces for a, b in zip(piece, piece[1:]) if a.isalpha()}
+    alone = re.escape("".join(c for c in signs if c not in held))
+    after = re.escape("".join(c for c in signs if c not in behind_letter))
+    return re.compile(
+        f"[{alone}]|{SPACE}*[^\\W\\d_]+(?=[{after}])|{SPACE}*[^{SPACE}{alone}]+|{SPACE}+"
+        if alone and after else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 @dataclass(frozen=True)
@@ -68,10 +87,14 @@ class PieceCoder:
         self.unknown = model.kinds.index("unknown") if "unknown" in model.kinds else 0
         self.endings = ahocorasick.Automaton()
         for piece in self.ids:
-            self.endings.add_word(piece, piece)
+            self.endings.add_word(piece, (len(piece), piece))
         self.endings.make_automaton()
-        self.pairs: dict[tuple[str, str], bool] = {}
+        #: For each token, which tokens may stand behind it; "" is the start of a text.
+        self.behind: defaultdict[str, dict[str, bool]] = defaultdict(dict)
+        self.pairs = 0
+        self.chunk = _chunk_pattern(self.ids)
         self.chunks: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         surface = {"text": lambda p: p.replace(SPACE, " ").encode(), "control": lambda p: b"",
                    "unknown": lambda p: " ⁇ ".encode(), "byte": lambda p: bytes([int(p[3:5], 16)])}
         self.surfaces = [surface[k](p) for p, k in zip(model.pieces, model.kinds)]
@@ -91,27 +114,32 @@ class PieceCoder:
             symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
 
     def _tokens(self, chunk: str) -> list[str]:
-        last: list[str] = []
-        ending: list[list[str]] = [[] for _ in chunk]
-        for end, piece in self.endings.iter(chunk):
-            ending[end].append(piece)
-        pairs = self.pairs
-        if len(pairs) > _REMEMBERED_PAIRS:
-            pairs.clear()
-        for end, char in enumerate(chunk):
-            for piece in ending[end]:
-                start = end - len(piece)
-                pair = (last[start] if start >= 0 else "", piece)
-                fits = pairs.get(pair)
-                if fits is None:
-                    fits = pairs[pair] = self._survives(*pair)
-                if fits:
-                    last.append(piece)
-                    break
-            else:
-                last.append(char)  # no piece of the model: written as bytes
-        found, end = [], len(chunk) - 1
-        while end >= 0:
+        if self.pairs > _REMEMBERED_PAIRS:
+            self.behind.clear()
+            self.pairs = 0
+        behind = self.behind
+        last = [""]  # the last token of each prefix
+        known = [behind[""]]  # and what may follow it
+        done = 0
+        for end, (size, piece) in self.endings.iter(chunk):  # longest first
+            if end < done:
+                continue
+            while end > done:  # characters that no piece ends with are written as bytes
+                last.append(chunk[done])
+                known.append(behind[chunk[done]])
+                done += 1
+            start = end + 1 - size
+            fits = known[start].get(piece)
+            if fits is None:
+                fits = known[start][piece] = self._survives(last[start], piece)
+                self.pairs += 1
+            if fits:
+                last.append(piece)
+                known.append(behind[piece])
+                done += 1
+        last.extend(chunk[done:])
+        found, end = [], len(chunk)
+        while end:
             found.append(last[end])
             end -= len(last[end])
         return found[::-1]
@@ -128,20 +156,18 @@ class PieceCoder:
                 ids.append(self.unknown)
         return np.array(ids, np.int32).tobytes()
 
-    def encode(self, text: str) -> np.ndarray:
-        if not text:
-            return np.empty(0, np.int32)
-        chunks, parts = self.chunks, []
-        for chunk in _CHUNK.findall(SPACE + text.replace(" ", SPACE)):
-            ids = chunks.get(chunk)
-            if ids is None:
-                ids = self._chunk_ids(chunk)
-                if len(chunk) <= _REMEMBERED_CHARS:
-                    if len(chunks) >= _REMEMBERED_CHUNKS:
-                        chunks.clear()
-                    chunks[chunk] = ids
-            parts.append(ids)
-        return np.frombuffer(b"".join(parts), np.int32)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        split = [self.chunk.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        wanted = set(chain.from_iterable(split))
+        ids = {chunk: self.chunks.get(chunk) or self.older.get(chunk) for chunk in wanted}
+        for chunk, found in ids.items():
+            if found is None:
+                ids[chunk] = self._chunk_ids(chunk)
+        if len(self.chunks) > _REMEMBERED_CHUNKS:
+            self.chunks, self.older = {}, self.chunks
+        self.chunks.update((chunk, found) for chunk, found in ids.items() if len(chunk) <= _REMEMBERED_CHARS)
+        return [np.frombuffer(b"".join(map(ids.__getitem__, chunks)), np.int32) for chunks in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; each byte that is not valid UTF-8 becomes U+FFFD."""
@@ -181,12 +207,21 @@ def encode_decode(documents: DataFrame, model_path: str, text_column: str = "tex
     spark: SparkSession = documents.sparkSession
     model = spark.sparkContext.broadcast(load_pieces(model_path))  # one vocabulary, whatever the data
 
-    @F.pandas_udf("token_ids array<int>, decoded_text string")
-    def run(texts: pd.Series) -> pd.DataFrame:
-        coder = _coder(model.value)
-        ids = [coder.encode(text or "") for text in texts]
-        return pd.DataFrame({"token_ids": ids, "decoded_text": [coder.decode(x) for x in ids]})
+    texts = documents.drop("token_ids", "decoded_text", "_text").withColumn("_text", F.col(text_column).cast("string"))
+    kept = texts.drop("_text")
 
-    coded = documents.withColumn("_coded", run(F.col(text_column).cast("string")))
-    return coded.withColumn("token_ids", F.col("_coded.token_ids")).withColumn(
-        "decoded_text", F.col("_coded.decoded_text")).drop("_coded")
+    names = kept.columns + ["token_ids", "decoded_text"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = _coder(model.value)
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_AT_ONCE):  # ids take more room than their texts
+                part = batch.slice(start, _ROWS_AT_ONCE)
+                ids = coder.encode(part["_text"].to_pylist())
+                columns = part.columns[:-1] + [
+                    pa.array(ids, pa.list_(pa.int32())), pa.array([coder.decode(x) for x in ids], pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    schema = StructType(kept.schema.fields + [
+        StructField("token_ids", ArrayType(IntegerType())), StructField("decoded_text", StringType())])
+    return texts.mapInArrow(run, schema)
