@@ -60,6 +60,18 @@ def parse_body(value: Column | str = "value") -> Column:
     return F.from_json(c.cast("string"), MESSAGE_BODY_SCHEMA, JSON_OPTIONS)
 
 
+def is_json(value: Column | str = "value") -> Column:
+    """Whether a body is one JSON value and nothing else.
+
+    The parser stops at the end of the first value. With the body inside an
+    array in front of a second element, text behind it breaks the array.
+    """
+    c = F.col(value) if isinstance(value, str) else value
+    wrapped = F.concat(F.lit("["), c.cast("string"), F.lit(',"end"]'))
+    options = {k: v for k, v in JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
+    return F.coalesce(F.size(F.from_json(wrapped, "array<string>", options)) == 2, F.lit(False))
+
+
 def decode_messages(df: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Decode every row of ``df``; one output row per input row.
 
@@ -69,7 +81,7 @@ def decode_messages(df: DataFrame, value: str = "value", keep: list[str] | None
     """
     keep = [c for c in df.columns if c != value] if keep is None else keep
     body = "__body"
-    parsed = df.select(*keep, parse_body(value).alias(body))
+    parsed = df.select(*keep, F.when(is_json(value), parse_body(value)).alias(body))
     pid = F.col(f"{body}.productId")
     ts = F.col(f"{body}.timestamp")
     pid_ok = pid.between(INT32_MIN, INT32_MAX)

@@ -12,13 +12,13 @@ from cartlens.schemas import (
     PRICE_ABS_LIMIT,
 )
 
-ID_PATTERN = r"^[0-9]{1,18}$"
-PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+ID_PATTERN = r"^[0-9]{1,18}\z"
+PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def clean_id(raw: Column) -> Column:
     """Blanks trimmed, then one pair of enclosing single quotes removed."""
-    return F.regexp_replace(F.trim(raw), r"^'(.*)'$", "$1")
+    return F.regexp_replace(F.trim(raw), r"^'(.*)'\z", "$1")
 
 
 def parsed_id(raw: Column) -> Column:
@@ -37,7 +37,9 @@ def price_is_number(raw: Column) -> Column:
 
 def rounded_price(raw: Column) -> Column:
     """The price rounded half away from zero to cents, as DECIMAL(38,2); null if not a number."""
-    exact = F.when(price_is_number(raw), price_text(raw).try_cast("decimal(38,18)"))
+    # Digits behind the third can't change the result, but a cast would round them first.
+    short = F.regexp_replace(price_text(raw), r"(\.[0-9]{3})[0-9]+\z", "$1")
+    exact = F.when(price_is_number(raw), short.try_cast("decimal(38,3)"))
     return F.round(exact, 2)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.dates import seconds_between, utc_date
-from cartlens.functions.decode import parse_body, with_decoded
+from cartlens.functions.decode import is_json, parse_body, with_decoded
 from cartlens.schemas import CORRUPT_FIELD, INT32_MAX, INT32_MIN, MAX_EPOCH_SECONDS
 
 LATE_AFTER_SECONDS = 60
@@ -39,7 +39,7 @@ def json_key_report(messages: DataFrame) -> DataFrame:
     """
     keys = messages.select(
         "topic_partition", "msg_offset",
-        F.array_distinct(F.json_object_keys(F.col("value").cast("string"))).alias("keys"),
+        F.when(is_json("value"), F.array_distinct(F.json_object_keys(F.col("value").cast("string")))).alias("keys"),
     ).distinct()
     return (
         keys.where(F.col("keys").isNotNull())
@@ -60,7 +60,7 @@ def with_malformed_reason(messages: DataFrame, value: str = "value") -> DataFram
     parsed = messages.select(
         *messages.columns,
         (v.isNull() | (F.octet_length(v) == 0)).alias("__empty"),
-        parse_body(v).alias("__body"),
+        F.when(is_json(v), parse_body(v)).alias("__body"),
     )
     body = F.col("__body")
     pid = body.getField("productId")
@@ -69,10 +69,16 @@ def with_malformed_reason(messages: DataFrame, value: str = "value") -> DataFram
     # Only bodies that failed to parse need a second look: an object with a
     # mistyped field, or not an object at all.
     not_object = F.json_object_keys(F.col(value).cast("string")).isNull()
+    # An integer of 19 digits or more may not fit the parsed type.
+    text = F.col(value).cast("string")
+    huge_time = ts.isNull() & text.rlike(r'"timestamp"\s*:\s*-?[0-9]{19,}\s*[,}]')
+    raw_pid = F.get_json_object(text, "$.productId")
     reason = (
         F.when(F.col("__empty"), F.lit("empty"))
         .when(body.isNull(), F.lit("not_object"))
         .when(failed & not_object, F.lit("not_object"))
+        .when(failed & huge_time & F.coalesce(pid.between(INT32_MIN, INT32_MAX), raw_pid.isNull()),
+              F.lit("time_out_of_range"))
         .when(failed | ~F.coalesce(pid.between(INT32_MIN, INT32_MAX), F.lit(True)), F.lit("bad_type"))
         .when(~F.coalesce(ts.between(0, MAX_EPOCH_SECONDS), F.lit(True)), F.lit("time_out_of_range"))
         .when(ts.isNull(), F.lit("missing_time"))

@@ -8,6 +8,8 @@ production tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,88 +21,37 @@ from cartlens.functions.encode import encode_events
 from cartlens.operators import catalog, personal, registration, trending
 from cartlens.schemas import EVENT_LOG_SCHEMA, PRODUCT_COLUMNS, PRODUCT_SCHEMA
 from cartlens.session import run_dir
-from cartlens.sources import storage, tables
+from cartlens.sources import event_log, storage, tables
 from cartlens.sources.topic import publish_to_folder
 
-# The stored event log keeps the topic key of rows that came from the topic,
-# so a backfill can tell which records it already holds.
-KEYED_LOG_SCHEMA = T.StructType(EVENT_LOG_SCHEMA.fields + [
-    T.StructField("topic_partition", T.IntegerType()),
-    T.StructField("msg_offset", T.LongType()),
-])
-QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("topic_partition", T.IntegerType()),
-    T.StructField("msg_offset", T.LongType()),
-    T.StructField("event_ts", T.TimestampType()),
-    T.StructField("product_id", T.LongType()),
-    T.StructField("email", T.StringType()),
-])
-
-
 # --- event log -------------------------------------------------------------------
 
 def seed_event_log(history: DataFrame, log_dir: str) -> None:
-    """Start a keyed event log from stored history (rows without a topic key)."""
+    """Start an event log from stored history, whose rows have no topic key."""
+    fields = {f.name: f.dataType for f in event_log.RECORD_SCHEMA}
     keyed = history.select(
-        *EVENT_LOG_SCHEMA.fieldNames(),
-        F.lit(None).cast("int").alias("topic_partition"),
-        F.lit(None).cast("long").alias("msg_offset"),
-    )
-    keyed.write.mode("append").parquet(log_dir)
+        *(F.lit(None).cast(fields[k]).alias(k) for k in event_log.KEYS),
+        *EVENT_LOG_SCHEMA.fieldNames(), F.lit(True).alias("accepted"))
+    storage.append_batch(keyed, f"{log_dir}/writer=history", 0)
 
 
-def backfill_event_log(spark: SparkSession, records: DataFrame, users: DataFrame,
-                       log_dir: str, quarantine_dir: str) -> None:
-    """Append decoded archived records to the event log, each record at most once.
+def backfill_event_log(records: DataFrame, users: DataFrame, log_dir: str) -> None:
+    """Append archived topic records to the event log, each record at most once.
 
-    Records already in the log (by topic partition and offset) are skipped, so
-    rerunning the backfill adds nothing. Records of unregistered shoppers go
-    to the quarantine table instead, also once.
+    Records that the log holds already, from a stream or an earlier backfill,
+    are skipped, so running it again adds nothing.
     """
     decoded = decode_records(records, ["event_ts", "product_id", "email"], keep=[])
-    # One row per topic partition (a topic setting, not data volume): the
-    # offset range this backfill covers, turned into a filter that reaches the
-    # Parquet scan of the stored keys.
-    ranges = decoded.groupBy("topic_partition").agg(
-        F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi")).collect()
-    in_range = F.lit(False)
-    for r in ranges:
-        part = F.col("topic_partition").isNull() if r["topic_partition"] is None else (
-            F.col("topic_partition") == r["topic_partition"])
-        in_range = in_range | (part & F.col("msg_offset").between(r["lo"], r["hi"]))
-    fresh = decoded
-    for folder, schema in ((log_dir, KEYED_LOG_SCHEMA), (quarantine_dir, QUARANTINE_SCHEMA)):
-        if storage.exists(spark, folder):
-            held = (spark.read.schema(schema).parquet(folder)
-                    .where(F.col("msg_offset").isNotNull() & in_range)
-                    .select("topic_partition", "msg_offset"))
-            fresh = fresh.join(held, ["topic_partition", "msg_offset"], "left_anti")
-    tagged = registration.tag_registration(fresh, users).persist()
-    try:
-        accepted = tagged.where(F.col("email").isNull() | F.col("is_registered"))
-        rejected = tagged.where(F.col("email").isNotNull() & ~F.col("is_registered"))
-        # Sorted by key inside each file so Parquet statistics let later
-        # backfills skip row groups outside their offset range.
-        (accepted.select(*KEYED_LOG_SCHEMA.fieldNames()).sortWithinPartitions("topic_partition", "msg_offset")
-         .write.mode("append").parquet(log_dir))
-        (rejected.select(*QUARANTINE_SCHEMA.fieldNames()).sortWithinPartitions("topic_partition", "msg_offset")
-         .write.mode("append").parquet(quarantine_dir))
-    finally:
-        tagged.unpersist()
-
-
-def read_event_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    return spark.read.schema(KEYED_LOG_SCHEMA).parquet(log_dir).select(*EVENT_LOG_SCHEMA.fieldNames())
+    event_log.append_records(decoded, users, log_dir, f"backfill-{uuid.uuid4().hex}", 0)
 
 
 def backfill_tracking_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill archived topic records into a copy of the stored log; return the log after it."""
     root = run_dir(spark, "backfill")
-    log_dir, quarantine_dir = f"{root}/event_log", f"{root}/rejected_events"
+    log_dir = f"{root}/event_log"
     seed_event_log(tables.tracking_log(spark, tables_dir), log_dir)
-    backfill_event_log(spark, tables.tracking_messages(spark, tables_dir), tables.users(spark, tables_dir),
-                       log_dir, quarantine_dir)
-    return read_event_log(spark, log_dir)
+    backfill_event_log(tables.tracking_messages(spark, tables_dir), tables.users(spark, tables_dir), log_dir)
+    return event_log.read_accepted(spark, log_dir)
 
 
 def archive_by_day(log: DataFrame, archive_dir: str, partitions: int | None = None) -> None:
@@ -112,7 +63,8 @@ def archive_by_day(log: DataFrame, archive_dir: str, partitions: int | None = No
     """
     dated = log.withColumn("event_date", utc_date("event_ts"))
     n = partitions or dated.sparkSession.sparkContext.defaultParallelism
-    laid_out = dated.repartitionByRange(n, "event_date", "event_ts")
+    # The row hash splits what shares one time, as all rows without a time do.
+    laid_out = dated.repartitionByRange(n, "event_date", "event_ts", F.xxhash64("product_id", "email"))
     storage.write_by_date(laid_out, archive_dir, "event_date")
 
 

@@ -13,23 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from cartlens.functions.decode import with_decoded
-from cartlens.schemas import EVENT_LOG_SCHEMA, TOPIC_RECORD_SCHEMA
+from cartlens.schemas import TOPIC_RECORD_SCHEMA
 from cartlens.session import run_dir
-from cartlens.sources import storage, tables
+from cartlens.sources import event_log, storage, tables
 from cartlens.streaming import app
-from cartlens.streaming.sinks import QUARANTINE_COLUMNS, read_max_table
+from cartlens.streaming.sinks import read_max_table, read_tap
 from cartlens.streaming.source import file_topic_stream
 
 ONCE = {"availableNow": True}
 TOPIC_EXPORT = "tracking_messages.parquet"
 
-QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("topic_partition", T.IntegerType()),
-    T.StructField("msg_offset", T.LongType()),
-    T.StructField("event_ts", T.TimestampType()),
-    T.StructField("product_id", T.LongType()),
-    T.StructField("email", T.StringType()),
-])
 TAP_SCHEMA = T.StructType([
     T.StructField("parsed_timestamp", T.TimestampType()),
     T.StructField("product_id", T.LongType()),
@@ -75,16 +68,16 @@ def stream_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = app.start_log_append(_topic(spark, tables_dir), lambda: tables.users(spark, tables_dir), folders, ONCE,
                                  partitions=_parallelism(spark))
     app.run_together(spark, [q])
-    return storage.read_batches(spark, folders.log, EVENT_LOG_SCHEMA)
+    return event_log.read_accepted(spark, folders.log)
 
 
 def stream_rejected_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream records into the event log; return the quarantined rows."""
+    """Stream records into the event log; return the rejected rows."""
     folders = app.AppFolders(run_dir(spark, "log_append"))
     q = app.start_log_append(_topic(spark, tables_dir), lambda: tables.users(spark, tables_dir), folders, ONCE,
                                  partitions=_parallelism(spark))
     app.run_together(spark, [q])
-    return storage.read_batches(spark, folders.quarantine, QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
+    return event_log.read_rejected(spark, folders.log)
 
 
 def stream_count_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,10 +91,10 @@ def stream_count_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_tap_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Console tap of parsed events; return every row the tap showed."""
     folders = app.AppFolders(run_dir(spark, "tap"))
-    q = app.start_tap(_topic(spark, tables_dir), folders, ONCE, rows=20, capture=True,
+    q = app.start_tap(_topic(spark, tables_dir), folders, ONCE, capture=True,
                       partitions=_parallelism(spark))
     app.run_together(spark, [q])
-    return storage.read_batches(spark, folders.tap, TAP_SCHEMA)
+    return read_tap(spark, folders.tap, TAP_SCHEMA)
 
 
 def running_trending_top3(spark: SparkSession, tables_dir: str) -> DataFrame:

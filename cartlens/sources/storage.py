@@ -88,7 +88,7 @@ def delete(spark: SparkSession, path: str) -> None:
 
 # --- snapshots -------------------------------------------------------------------
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+def versions(spark: SparkSession, table_dir: str) -> list[int]:
     out = []
     for name in child_names(spark, table_dir):
         if name.startswith("version="):
@@ -100,7 +100,7 @@ def _versions(spark: SparkSession, table_dir: str) -> list[int]:
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> int | None:
-    for v in reversed(_versions(spark, table_dir)):
+    for v in reversed(versions(spark, table_dir)):
         if committed(spark, f"{table_dir}/version={v}"):
             return v
     return None
@@ -125,9 +125,9 @@ def read_snapshot(spark: SparkSession, table_dir: str, schema=None) -> DataFrame
 
 
 def prune_snapshots(spark: SparkSession, table_dir: str, written: list[int], keep: int = 2) -> None:
-    """Drop versions this writer made in this run, keeping the newest ``keep``."""
-    for v in written[:-keep] if keep > 0 else written:
-        delete(spark, f"{table_dir}/version={v}")
+    """Drop versions this writer made in this run, keeping the newest ``keep``; ``written`` loses them too."""
+    while len(written) > keep:
+        delete(spark, f"{table_dir}/version={written.pop(0)}")
 
 
 # --- batch appends -----------------------------------------------------------------
@@ -151,6 +151,13 @@ def batch_ids(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(ids)
 
 
+def batch_paths(spark: SparkSession, table_dir: str) -> list[str]:
+    """The committed attempt folders of an appended table, oldest batch first."""
+    names = [n for n in child_names(spark, table_dir) if n.startswith("batch=") and n[6:].isdigit()]
+    attempts = (committed_attempt(spark, f"{table_dir}/{n}") for n in sorted(names, key=lambda n: int(n[6:])))
+    return [path for path in attempts if path]
+
+
 def read_batches(spark: SparkSession, table_dir: str, schema, after: int | None = None,
                  up_to: int | None = None) -> DataFrame:
     """The committed batches of an appended table, optionally an id range of them."""

@@ -3,8 +3,8 @@
 The tracking application fans one topic out to three queries, each with its
 own checkpoint folder:
 
-* ``log``: decoded records appended exactly once to the event log, records of
-  unregistered shoppers to a quarantine table;
+* ``log``: decoded records appended exactly once to the event log, those of
+  unregistered shoppers marked as rejected;
 * ``counts``: the all-time count per product (complete mode; counts never
   expire, so late events always count), the count table replaced whole after
   every micro-batch;
@@ -19,15 +19,18 @@ import contextlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartlens.functions.decode import decode_messages
 from cartlens.functions.emails import canonical_email
 from cartlens.operators import trending
-from cartlens.streaming.sinks import LogAppendSink, MaxMergeSink, SharedAppSink, SnapshotSink, TapSink
+from cartlens.streaming.sinks import LogAppendSink, MaxMergeSink, SnapshotSink, TapSink
 from cartlens.streaming.source import record_stream
 
+CLOCK_TOLERANCE = "1 HOUR"
+
 
 @dataclass(frozen=True)
 class AppFolders:
@@ -39,10 +42,6 @@ class AppFolders:
     def log(self) -> str:
         return f"{self.root}/tables/event_log"
 
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/tables/rejected_events"
-
     @property
     def counts(self) -> str:
         return f"{self.root}/tables/product_counts"
@@ -89,34 +88,32 @@ def _start(df: DataFrame, name: str, mode: str, sink, checkpoint: str, trigger:
 
 
 def start_log_append(records: DataFrame, users: Callable[[], DataFrame], folders: AppFolders,
-                     trigger: dict | None = None, dedup_horizon: str | None = None,
+                     trigger: dict | None = None,
                      partitions: int | None = None) -> StreamingQuery:
-    """Append accepted records to the log and quarantine the rest, exactly once."""
-    stream = record_stream(records, dedup_horizon)
-    return _start(stream, "log", "append", LogAppendSink(users, folders.log, folders.quarantine),
+    """Append records to the event log, exactly once, and mark those of unknown shoppers as rejected."""
+    decoded = decode_messages(records, keep=["topic_partition", "msg_offset"])
+    return _start(decoded, "log", "append", LogAppendSink(users, folders.log, folders.checkpoint("log")),
                   folders.checkpoint("log"), trigger, partitions)
 
 
-def start_count_snapshot(records: DataFrame, folders: AppFolders, trigger: dict | None = None,
-                         dedup_horizon: str | None = None, partitions: int | None = None) -> StreamingQuery:
+def start_count_snapshot(records: DataFrame, folders: AppFolders, trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
     """Keep the per-product count table current, replacing it after each micro-batch."""
-    counts = trending.product_counts(record_stream(records, dedup_horizon))
+    counts = trending.product_counts(record_stream(records))
     return _start(counts, "counts", "complete", SnapshotSink(folders.counts),
                   folders.checkpoint("counts"), trigger, partitions)
 
 
-def start_tap(records: DataFrame, folders: AppFolders, trigger: dict | None = None, rows: int = 20,
-              capture: bool = False, dedup_horizon: str | None = None,
+def start_tap(records: DataFrame, folders: AppFolders, trigger: dict | None = None, capture: bool = False,
               partitions: int | None = None) -> StreamingQuery:
     """Show parsed events per micro-batch; optionally keep what was shown."""
-    sink = TapSink(rows, folders.tap if capture else None)
-    return _start(record_stream(records, dedup_horizon), "tap", "append", sink, folders.checkpoint("tap"),
+    sink = TapSink(folders.checkpoint("tap"), folders.tap if capture else None)
+    return _start(record_stream(records), "tap", "append", sink, folders.checkpoint("tap"),
                   trigger, partitions)
 
 
 def start_tracking_app(records_source: Callable[[], DataFrame], users: Callable[[], DataFrame],
-                       folders: AppFolders, trigger: dict | None = None, tap_rows: int = 20,
-                       capture_tap: bool = False, dedup_horizon: str | None = None,
+                       folders: AppFolders, trigger: dict | None = None,
+                       capture_tap: bool = False,
                        partitions: int | None = None) -> list[StreamingQuery]:
     """Start log, counts and tap; ``records_source`` builds a fresh topic stream per query.
 
@@ -124,27 +121,12 @@ def start_tracking_app(records_source: Callable[[], DataFrame], users: Callable[
     to the topic's volume); restarts keep what their checkpoints recorded.
     """
     return [
-        start_log_append(records_source(), users, folders, trigger, dedup_horizon, partitions),
-        start_count_snapshot(records_source(), folders, trigger, dedup_horizon, partitions),
-        start_tap(records_source(), folders, trigger, tap_rows, capture_tap, dedup_horizon, partitions),
+        start_log_append(records_source(), users, folders, trigger, partitions),
+        start_count_snapshot(records_source(), folders, trigger, partitions),
+        start_tap(records_source(), folders, trigger, capture_tap, partitions),
     ]
 
 
-def start_shared_tracking_app(records: DataFrame, users: Callable[[], DataFrame], folders: AppFolders,
-                              trigger: dict | None = None, tap_rows: int = 20, dedup_horizon: str | None = None,
-                              partitions: int | None = None) -> StreamingQuery:
-    """The event application as one query: the topic is read and decoded once.
-
-    Writes the same log, quarantine and count tables as
-    :func:`start_tracking_app`; counts are kept as table versions (each
-    micro-batch adds its counts to the previous version) instead of in
-    streaming state.
-    """
-    sink = SharedAppSink(users, folders.log, folders.quarantine, folders.counts, tap_rows)
-    return _start(record_stream(records, dedup_horizon), "tracking_app", "append", sink,
-                  folders.checkpoint("app"), trigger, partitions)
-
-
 def start_running_top3(records: DataFrame, products: Callable[[], DataFrame], table_dir: str,
                        checkpoint: str, trigger: dict | None = None, k: int = 3,
                        partitions: int | None = None) -> StreamingQuery:
@@ -163,7 +145,7 @@ def start_running_last_interaction(records: DataFrame, table_dir: str, checkpoin
     ``sinks.read_max_table(spark, table_dir, ["email", "product_id"], "last_ts")``.
     """
     latest = (
-        record_stream(records)
+        decode_messages(records)  # copies of a record don't change a maximum
         .where(F.col("email").isNotNull())
         .groupBy(canonical_email("email").alias("email"), "product_id")
         .agg(F.max("event_ts").alias("last_ts"))
@@ -173,28 +155,40 @@ def start_running_last_interaction(records: DataFrame, table_dir: str, checkpoin
 
 
 def start_message_dedup(records: DataFrame, table_dir: str, checkpoint: str,
-                        trigger: dict | None = None, horizon: str | None = None,
-                        partitions: int | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
     """Write each (topic_partition, msg_offset) once to a Parquet table (file sink)."""
-    if horizon is None:
-        unique = records.dropDuplicates(["topic_partition", "msg_offset"])
-    else:
-        unique = records.withWatermark("publish_ts", horizon).dropDuplicates(
-            ["topic_partition", "msg_offset", "publish_ts"])
+    unique = records.dropDuplicates(["topic_partition", "msg_offset"])
     writer = (unique.writeStream.queryName("dedup").outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", table_dir))
     return _begin(writer, trigger, partitions, records.sparkSession)
 
 
+def misdated() -> Column:
+    """Whether a record's event time is missing or lies well after its publish time."""
+    latest = F.col("publish_ts") + F.expr(f"INTERVAL {CLOCK_TOLERANCE}")
+    return F.col("event_ts").isNull() | F.coalesce(F.col("event_ts") > latest, F.lit(False))
+
+
+def start_misdated_events(records: DataFrame, table_dir: str, checkpoint: str,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Append the records that no hourly window can hold to a table of their own."""
+    decoded = decode_messages(records, keep=["topic_partition", "msg_offset", "publish_ts"]).where(misdated())
+    writer = (decoded.writeStream.queryName("misdated_events").outputMode("append").format("parquet")
+              .option("checkpointLocation", checkpoint).option("path", table_dir))
+    return _begin(writer, trigger, None, records.sparkSession)
+
+
 def start_windowed_counts(records: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None,
                           window: str = "1 hour", lateness: str = "2 hours",
                           partitions: int | None = None) -> StreamingQuery:
     """Per-product counts in event-time windows; events later than ``lateness`` are dropped.
 
     A window is written once, when the event-time watermark passes its end,
-    so state stays bounded by the open windows.
+    so state stays bounded by the open windows. Events dated more than
+    ``CLOCK_TOLERANCE`` after their publish time come from a wrong clock; they
+    don't move the watermark and are left to :func:`start_misdated_events`.
     """
-    events = record_stream(records).where(F.col("event_ts").isNotNull())
+    events = record_stream(records).where(~misdated())
     counts = (
         events.withWatermark("event_ts", lateness)
         .groupBy(F.window("event_ts", window).alias("w"), "product_id")

@@ -1,84 +1,52 @@
 """``foreachBatch`` writers that make micro-batch output exactly once.
 
 Spark replays a micro-batch after a failure with the same input and the same
-state, so each writer keys its output by the batch id and writes nothing for
-a batch it has already stored; the replayed input is still consumed, because
-stateful operators upstream must commit every partition of every batch.
+state. Writers that append key their output by stream and batch id and write
+nothing for a batch they have stored; writers of whole tables and of maxima can
+write the same rows again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.operators.registration import registered_keys, tag_with_keys
-from cartlens.sources import storage
+from cartlens.sources import event_log, storage
 
-LOG_COLUMNS = ["event_ts", "product_id", "email"]
-QUARANTINE_COLUMNS = ["topic_partition", "msg_offset", "event_ts", "product_id", "email"]
 
-
-def drain(batch: DataFrame) -> None:
-    """Consume a replayed micro-batch without writing it.
-
-    A stateful upstream must commit every partition of every micro-batch,
-    even one whose output is already stored.
-    """
-    batch.write.format("noop").mode("overwrite").save()
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a checkpoint folder gives its stream; a new folder has a new one."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
 class LogAppendSink:
-    """Appends accepted records to the event log and rejected ones to quarantine.
+    """Appends decoded records to the event log, each record at most once.
 
-    Accepted: email null or registered (canonical match). Rejected: email set
-    but unknown. ``users`` is a function returning the current users table;
-    its distinct canonical emails are cached and read again every
-    ``refresh_every`` micro-batches, so new registrations count without a
-    scan of the users table per batch.
+    ``users`` returns the users table; it is read for every micro-batch, so a
+    new registration counts at once. Batches are stored under the stream's own
+    id: a stream that starts anew over an existing log adds what is missing.
     """
 
-    def __init__(self, users: Callable[[], DataFrame], log_dir: str, quarantine_dir: str,
-                 refresh_every: int = 10):
+    def __init__(self, users: Callable[[], DataFrame], log_dir: str, checkpoint: str):
         self.users = users
         self.log_dir = log_dir
-        self.quarantine_dir = quarantine_dir
-        self.refresh_every = refresh_every
-        self._keys: DataFrame | None = None
-        self._keys_from = -1
-
-    def _registered(self, batch_id: int) -> DataFrame:
-        if self._keys is None or batch_id - self._keys_from >= self.refresh_every or batch_id < self._keys_from:
-            if self._keys is not None:
-                self._keys.unpersist()
-            self._keys = registered_keys(self.users()).persist()
-            self._keys_from = batch_id
-        return self._keys
+        self.checkpoint = checkpoint
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        done_log = storage.committed(spark, f"{self.log_dir}/batch={batch_id}")
-        done_q = storage.committed(spark, f"{self.quarantine_dir}/batch={batch_id}")
-        if done_log and done_q:
-            drain(batch)
-            return
-        tagged = tag_with_keys(batch, self._registered(batch_id)).persist()
-        try:
-            accepted = tagged.where(F.col("email").isNull() | F.col("is_registered"))
-            rejected = tagged.where(F.col("email").isNotNull() & ~F.col("is_registered"))
-            storage.append_batch(accepted.select(*LOG_COLUMNS), self.log_dir, batch_id)
-            storage.append_batch(rejected.select(*QUARANTINE_COLUMNS), self.quarantine_dir, batch_id)
-        finally:
-            tagged.unpersist()
+        writer = stream_id(batch.sparkSession, self.checkpoint)
+        event_log.append_records(batch, self.users(), self.log_dir, writer, batch_id)
 
 
 class SnapshotSink:
     """Replaces a table whole after each micro-batch with a new version.
 
     ``transform`` turns the batch (for a complete-mode aggregate: the whole
-    result) into the table's rows. Versions written by this sink in this run
-    are pruned to the newest ``keep``.
+    result) into the table's rows. A replayed micro-batch writes the same rows
+    again as the next version, and so does a stream with a new checkpoint.
+    Versions written in this run are pruned to the newest ``keep``.
     """
 
     def __init__(self, table_dir: str, transform: Callable[[DataFrame], DataFrame] | None = None, keep: int = 3):
@@ -88,41 +56,48 @@ class SnapshotSink:
         self.written: list[int] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if storage.committed(batch.sparkSession, f"{self.table_dir}/version={batch_id}"):
-            drain(batch)
-            return
-        if storage.write_snapshot(self.transform(batch), self.table_dir, batch_id):
-            self.written.append(batch_id)
-            storage.prune_snapshots(batch.sparkSession, self.table_dir, self.written, self.keep)
+        spark = batch.sparkSession
+        latest = storage.latest_version(spark, self.table_dir)
+        version = 0 if latest is None else latest + 1
+        if storage.write_snapshot(self.transform(batch), self.table_dir, version):
+            self.written.append(version)
+            storage.prune_snapshots(spark, self.table_dir, self.written, self.keep)
+
+
+def _print_rows(rows: Iterator[Row]) -> None:
+    for row in rows:
+        print(row.parsed_timestamp, row.product_id, row.email, sep=" | ")
 
 
 class TapSink:
-    """Shows each micro-batch of parsed events on the console.
+    """Shows every parsed event: each task prints its own rows.
 
     With ``capture_dir`` the shown rows are also appended (exactly once) to a
     table, so what the tap displayed can be checked afterwards.
     """
 
-    def __init__(self, rows: int = 20, capture_dir: str | None = None):
-        self.rows = rows
+    def __init__(self, checkpoint: str, capture_dir: str | None = None):
+        self.checkpoint = checkpoint
         self.capture_dir = capture_dir
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        shown = batch.select(F.col("event_ts").alias("parsed_timestamp"), "product_id", "email")
-        # The micro-batch is computed once and whole: a stateful upstream
-        # (de-duplication) must commit every partition, not only those the
-        # first shown rows come from.
-        shown = shown.persist()
+        shown = batch.select(F.col("event_ts").alias("parsed_timestamp"), "product_id", "email").persist()
         try:
-            total = shown.count()
-            print(f"-- parsed events, micro-batch {batch_id}: {total} rows")
-            shown.show(self.rows, truncate=False)
+            shown.foreachPartition(_print_rows)
             if self.capture_dir:
-                storage.append_batch(shown, self.capture_dir, batch_id)
+                writer = stream_id(batch.sparkSession, self.checkpoint)
+                storage.append_batch(shown, f"{self.capture_dir}/writer={writer}", batch_id)
         finally:
             shown.unpersist()
 
 
+def read_tap(spark: SparkSession, capture_dir: str, schema) -> DataFrame:
+    """Every row the tap has shown, from all its streams."""
+    paths = [path for name in storage.child_names(spark, capture_dir)
+             for path in storage.batch_paths(spark, f"{capture_dir}/{name}")]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 class MaxMergeSink:
     """Keeps a serving table of per-key maxima with work per batch, not per table.
 
@@ -131,8 +106,8 @@ class MaxMergeSink:
     snapshot and the batches after it (:func:`read_max_table`). Because the
     value only grows, appending a newer row is an upsert. Every ``compact_every``
     batches the merged table is written as snapshot ``version=<id>``, covering
-    batches up to that id. Both writes are keyed by batch id, so replays add
-    nothing.
+    batches up to that id. Numbers go on from what the table holds, whatever the
+    checkpoint; a replay appends the same maxima again, which changes nothing.
     """
 
     def __init__(self, table_dir: str, keys: list[str], value: str, compact_every: int = 20):
@@ -145,9 +120,10 @@ class MaxMergeSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if storage.committed(spark, f"{self.table_dir}/batches/batch={batch_id}"):
-            drain(batch)
-        elif storage.append_batch(batch.select(*self.keys, self.value), f"{self.table_dir}/batches", batch_id):
+        last = max([-1, *storage.batch_ids(spark, f"{self.table_dir}/batches"),
+                    *storage.versions(spark, f"{self.table_dir}/compacted")])
+        batch_id = last + 1
+        if storage.append_batch(batch.select(*self.keys, self.value), f"{self.table_dir}/batches", batch_id):
             self.batches.append(batch_id)
         if (batch_id + 1) % self.compact_every == 0:
             merged = read_max_table(spark, self.table_dir, self.keys, self.value, up_to=batch_id)
@@ -191,47 +167,3 @@ def read_max_table(spark, table_dir: str, keys: list[str], value: str, up_to: in
     for p in parts[1:]:
         rows = rows.unionByName(p)
     return rows.groupBy(*keys).agg(F.max(value).alias(value))
-
-
-class SharedAppSink:
-    """One ``foreachBatch`` serving the whole event application from one read.
-
-    For each micro-batch of decoded records: append accepted rows to the log
-    and rejected ones to quarantine (as :class:`LogAppendSink`), fold the
-    batch's per-product counts into the previous count-table version to write
-    version ``<batch id>``, and show the first parsed events. Every write is
-    keyed by batch id and skipped when already stored, so replays add nothing.
-    """
-
-    def __init__(self, users: Callable[[], DataFrame], log_dir: str, quarantine_dir: str, counts_dir: str,
-                 tap_rows: int = 20, keep: int = 3):
-        self.log = LogAppendSink(users, log_dir, quarantine_dir)
-        self.counts_dir = counts_dir
-        self.tap_rows = tap_rows
-        self.keep = keep
-        self.written: list[int] = []
-
-    def _counts(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if storage.committed(spark, f"{self.counts_dir}/version={batch_id}"):
-            return
-        fresh = batch.groupBy("product_id").agg(F.count(F.lit(1)).alias("event_count"))
-        previous = storage.read_snapshot(spark, self.counts_dir)
-        if previous is not None:
-            fresh = (previous.unionByName(fresh).groupBy("product_id")
-                     .agg(F.sum("event_count").cast("long").alias("event_count")))
-        if storage.write_snapshot(fresh, self.counts_dir, batch_id):
-            self.written.append(batch_id)
-            storage.prune_snapshots(spark, self.counts_dir, self.written, self.keep)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        records = batch.persist()
-        try:
-            drain(records)
-            self.log(records, batch_id)
-            self._counts(records, batch_id)
-            print(f"-- parsed events, micro-batch {batch_id}")
-            records.select(F.col("event_ts").alias("parsed_timestamp"), "product_id", "email").show(
-                self.tap_rows, truncate=False)
-        finally:
-            records.unpersist()

@@ -60,17 +60,12 @@ def file_topic_stream(spark: SparkSession, folder: str, file_glob: str = "*.parq
     return reader.parquet(folder)
 
 
-def record_stream(records: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+def record_stream(records: DataFrame) -> DataFrame:
     """Decoded records, each (topic_partition, msg_offset) once.
 
-    Without ``dedup_horizon`` every key seen is kept in the state store (use
-    the RocksDB provider for large topics), which makes the result exact
-    however the input is split. With a horizon such as ``"1 day"`` keys are
-    kept only until the publish-time watermark passes them; a copy delivered
-    later than that would be dropped as late, as would its original.
+    Every key seen is kept in the state store (use the RocksDB provider for
+    large topics), so the result is exact however late or out of order records
+    arrive. A topic read from Kafka with a checkpoint has no copies.
     """
     decoded = decode_messages(records, keep=["topic_partition", "msg_offset", "publish_ts"])
-    if dedup_horizon is None:
-        return decoded.dropDuplicates(["topic_partition", "msg_offset"])
-    return decoded.withWatermark("publish_ts", dedup_horizon).dropDuplicates(
-        ["topic_partition", "msg_offset", "publish_ts"])
+    return decoded.dropDuplicates(["topic_partition", "msg_offset"])

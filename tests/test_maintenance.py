@@ -10,7 +10,7 @@ from cartlens.functions.decode import decode_messages
 from cartlens.functions.encode import encode_events
 from cartlens.operators import catalog, personal, trending
 from cartlens.plans import maintenance
-from cartlens.sources import storage, tables
+from cartlens.sources import event_log, storage, tables
 from tests.compare import assert_same, duck_connection, normalise, spark_rows
 
 
@@ -18,12 +18,12 @@ def test_backfill_and_rerun(spark, small_dir):
     con = duck_connection(small_dir)
     assert_same(maintenance.backfill_tracking_log(spark, small_dir), con, maintenance.BACKFILL_TRACKING_LOG_SQL)
     root = tempfile.mkdtemp(prefix="cartlens-backfill-")
-    log_dir, q_dir = f"{root}/log", f"{root}/quarantine"
+    log_dir = f"{root}/log"
     maintenance.seed_event_log(tables.tracking_log(spark, small_dir), log_dir)
     for _ in range(2):
-        maintenance.backfill_event_log(spark, tables.tracking_messages(spark, small_dir),
-                                       tables.users(spark, small_dir), log_dir, q_dir)
-    assert_same(maintenance.read_event_log(spark, log_dir), con, maintenance.BACKFILL_TRACKING_LOG_SQL)
+        maintenance.backfill_event_log(tables.tracking_messages(spark, small_dir),
+                                       tables.users(spark, small_dir), log_dir)
+    assert_same(event_log.read_accepted(spark, log_dir), con, maintenance.BACKFILL_TRACKING_LOG_SQL)
 
 
 def test_archive_by_day_replaces_only_present_dates(spark, small_dir):

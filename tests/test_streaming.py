@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -9,11 +10,10 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.decode import with_decoded
 from cartlens.operators import registration, trending
-from cartlens.plans import reports, streams
-from cartlens.schemas import EVENT_LOG_SCHEMA
-from cartlens.sources import storage, tables
+from cartlens.plans import maintenance, reports, streams
+from cartlens.sources import event_log, storage, tables
 from cartlens.streaming import app
-from cartlens.streaming.sinks import read_max_table
+from cartlens.streaming.sinks import read_max_table, read_tap
 from cartlens.streaming.source import file_topic_stream
 from tests.compare import assert_same, duck_connection, normalise, spark_rows
 from tests.streaming_input import drop_last_commit, split_topic_export
@@ -22,6 +22,11 @@ COUNTS_SQL = with_decoded("SELECT product_id, count(*) AS event_count FROM decod
 ONCE = {"availableNow": True}
 
 
+class NewCheckpoints(app.AppFolders):
+    def checkpoint(self, query):
+        return f"{self.root}/new-checkpoints/{query}"
+
+
 def _stream(spark, folder):
     return file_topic_stream(spark, folder, "*.parquet", max_files_per_trigger=1)
 
@@ -39,11 +44,12 @@ def test_app_over_split_input_equals_batch(spark, small_dir, scratch):
     app.run_together(spark, queries)
     con = duck_connection(small_dir)
     assert_same(storage.read_snapshot(spark, folders.counts), con, COUNTS_SQL)
-    assert_same(storage.read_batches(spark, folders.log, EVENT_LOG_SCHEMA), con, registration.ACCEPTED_EVENTS_SQL)
-    assert len(storage.child_names(spark, folders.log)) == 4
-    rejected = storage.read_batches(spark, folders.quarantine, streams.QUARANTINE_SCHEMA)
+    assert_same(event_log.read_accepted(spark, folders.log), con, registration.ACCEPTED_EVENTS_SQL)
+    [writer] = storage.child_names(spark, folders.log)
+    assert len(storage.batch_paths(spark, f"{folders.log}/{writer}")) == 4
+    rejected = event_log.read_rejected(spark, folders.log)
     assert_same(rejected, con, registration.REJECTED_EVENTS_SQL)
-    tapped = storage.read_batches(spark, folders.tap, streams.TAP_SCHEMA)
+    tapped = read_tap(spark, folders.tap, streams.TAP_SCHEMA)
     assert tapped.count() == reports.decoded_records(spark, small_dir).count()
 
 
@@ -61,7 +67,7 @@ def test_restart_and_replay_lose_and_repeat_nothing(spark, small_dir, scratch):
     app.run_together(spark, app.start_tracking_app(lambda: _stream(spark, f"{scratch}/in"), users, folders, ONCE))
     con = duck_connection(small_dir)
     assert_same(storage.read_snapshot(spark, folders.counts), con, COUNTS_SQL)
-    assert_same(storage.read_batches(spark, folders.log, EVENT_LOG_SCHEMA), con, registration.ACCEPTED_EVENTS_SQL)
+    assert_same(event_log.read_accepted(spark, folders.log), con, registration.ACCEPTED_EVENTS_SQL)
 
 
 def test_running_views_equal_batch(spark, small_dir, scratch):
@@ -105,20 +111,9 @@ def test_windowed_counts_sum_to_on_time_events(spark, small_dir):
     assert 0 < total <= timed
 
 
-def test_bounded_dedup_state_gives_the_same_counts(spark, small_dir, scratch):
-    # Records arrive in publish order, so a publish-time horizon loses nothing.
-    split_topic_export(small_dir, f"{scratch}/in", parts=4)
-    folders = app.AppFolders(f"{scratch}/out")
-    q = app.start_count_snapshot(_stream(spark, f"{scratch}/in"), folders, ONCE, dedup_horizon="1 day",
-                                 partitions=4)
-    app.run_together(spark, [q])
-    assert_same(storage.read_snapshot(spark, folders.counts), duck_connection(small_dir), COUNTS_SQL)
-
-
 def test_windowed_counts_drop_events_behind_the_watermark(spark, scratch):
     import datetime as dt
     import json
-    import os
     import time
 
     import pyarrow as pa
@@ -133,7 +128,7 @@ def test_windowed_counts_drop_events_behind_the_watermark(spark, scratch):
         return int((day + dt.timedelta(hours=h, minutes=m)).timestamp())
 
     files = [
-        [(1, at(10, 5)), (1, at(10, 20)), (2, at(10, 40))],
+        [(1, at(10, 5)), (1, at(10, 20)), (2, at(10, 40)), (5, at(24 * 365 * 13, 0))],  # the last from a wrong clock
         [(1, at(14, 0))],
         [(2, at(13, 30))],
         [(1, at(10, 15)), (3, at(17, 0))],
@@ -201,24 +196,17 @@ def test_stream_jobs_read_a_folder_export(spark, small_dir, scratch):
     assert_same(streams.stream_count_snapshot(spark, tables_dir), duck_connection(small_dir), COUNTS_SQL)
 
 
-def test_shared_app_equals_batch_and_survives_replay(spark, small_dir, scratch):
-    folders = app.AppFolders(f"{scratch}/out")
-
-    def users():
-        return tables.users(spark, small_dir)
-
-    split_topic_export(small_dir, f"{scratch}/in", parts=5, last=3)
-    app.run_together(spark, [app.start_shared_tracking_app(_stream(spark, f"{scratch}/in"), users, folders, ONCE,
-                                                           partitions=4)])
-    split_topic_export(small_dir, f"{scratch}/in", parts=5, first=3)
-    drop_last_commit(folders.checkpoint("app"))
-    app.run_together(spark, [app.start_shared_tracking_app(_stream(spark, f"{scratch}/in"), users, folders, ONCE,
-                                                           partitions=4)])
+def test_new_checkpoint_over_an_old_log_adds_what_is_missing(spark, small_dir, scratch):
+    folders, users = app.AppFolders(f"{scratch}/out"), lambda: tables.users(spark, small_dir)
+    split_topic_export(small_dir, f"{scratch}/in", parts=4, last=2)
+    app.run_together(spark, [app.start_log_append(_stream(spark, f"{scratch}/in"), users, folders, ONCE)])
+    split_topic_export(small_dir, f"{scratch}/in", parts=4, first=2)
+    anew = NewCheckpoints(folders.root)  # the stream starts again from the first record
+    app.run_together(spark, [app.start_log_append(_stream(spark, f"{scratch}/in"), users, anew, ONCE)])
+    maintenance.backfill_event_log(tables.tracking_messages(spark, small_dir), users(), folders.log)
     con = duck_connection(small_dir)
-    assert_same(storage.read_snapshot(spark, folders.counts), con, COUNTS_SQL)
-    assert_same(storage.read_batches(spark, folders.log, EVENT_LOG_SCHEMA), con, registration.ACCEPTED_EVENTS_SQL)
-    rejected = storage.read_batches(spark, folders.quarantine, streams.QUARANTINE_SCHEMA)
-    assert_same(rejected, con, registration.REJECTED_EVENTS_SQL)
+    assert_same(event_log.read_accepted(spark, folders.log), con, registration.ACCEPTED_EVENTS_SQL)
+    assert_same(event_log.read_rejected(spark, folders.log), con, registration.REJECTED_EVENTS_SQL)
 
 
 def test_serving_table_retires_old_batches(spark, small_dir, scratch):
