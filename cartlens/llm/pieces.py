@@ -16,7 +16,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -60,6 +60,11 @@ class PieceModel:
     scores: tuple[float, ...]
     kinds: tuple[str, ...]
 
+    @cached_property
+    def coder(self) -> PieceCoder:
+        """What the coder remembers is freed with the model, once a worker turns to other jobs."""
+        return PieceCoder(self)
+
 
 def load_pieces(path: str) -> PieceModel:
     """Read a ``.model`` file: byte fallback, no text normalisation, a space put in front."""
@@ -193,11 +198,6 @@ def _decode_bytewise(raw: bytes) -> str:
     return "".join(found)
 
 
-@lru_cache(maxsize=1)
-def _coder(model: PieceModel) -> PieceCoder:
-    return PieceCoder(model)
-
-
 def encode_decode(documents: DataFrame, model_path: str, text_column: str = "text") -> DataFrame:
     """``documents`` with ``token_ids`` and ``decoded_text``, the text read back from the ids.
 
@@ -213,7 +213,7 @@ def encode_decode(documents: DataFrame, model_path: str, text_column: str = "tex
     names = kept.columns + ["token_ids", "decoded_text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(model.value)
+        coder = model.value.coder
         for batch in batches:
             for start in range(0, len(batch), _ROWS_AT_ONCE):  # ids take more room than their texts
                 part = batch.slice(start, _ROWS_AT_ONCE)
