@@ -3,17 +3,12 @@
 Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``):
 a sketch stays a short list while a group has few distinct values and grows
 to at most 2^lgK registers, so the per-task sketches that are shuffled stay
-small; merged sketches can also be stored and rolled up later. Heavy hitters use Misra-Gries summaries: each
-task keeps at most ``counters`` product counters over its rows, the per-task
-summaries are summed, and every estimate is below the true count by at most
-N / (counters + 1) for N events.
+small; merged sketches can also be stored and rolled up later. Heavy hitters
+use Spark's ``approx_top_k``, whose sketches are merged the same way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,48 +45,22 @@ def approx_daily_active_users(log: DataFrame, lgk: int = DAILY_USERS_LGK) -> Dat
     )
 
 
-def _misra_gries(counts: pd.Series, counters: int) -> pd.Series:
-    """Reduce exact counts to at most ``counters`` entries, Misra-Gries style."""
-    if len(counts) <= counters:
-        return counts
-    cut = counts.nlargest(counters + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def _summaries(counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            ids = batch["product_id"].dropna().astype("int64")
-            if ids.empty:
-                continue
-            summary = summary.add(ids.value_counts(), fill_value=0).astype("int64")
-            if len(summary) > 4 * counters:
-                summary = _misra_gries(summary, counters)
-        summary = _misra_gries(summary, counters)
-        yield pd.DataFrame({"product_id": summary.index.astype("int64"),
-                            "partial": summary.values.astype("int64")})
-    return summarise
-
-
-def heavy_product_summary(log: DataFrame, counters: int = 2000) -> DataFrame:
-    """Summed per-task Misra-Gries counters: product_id, est_events (underestimates)."""
-    partial = log.select("product_id").mapInPandas(_summaries(counters), "product_id long, partial long")
-    return partial.groupBy("product_id").agg(F.sum("partial").alias("est_events"))
-
-
-def approx_heavy_products(log: DataFrame, share: float = 0.01, counters: int = 2000) -> DataFrame:
+def approx_heavy_products(log: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Products holding at least ``share`` of events with a non-null product_id.
 
-    With ``counters`` >= 2 / share the estimates are within share / 2 of the
-    truth, so every product at or above ``share`` is reported, none below
-    ``share / 2`` is, and each estimate is within N / (counters + 1).
+    The sketch tracks up to ``tracked`` products. With ``tracked`` well above
+    10 / share, every product at or above ``share`` is reported and none below
+    ``share / 2``.
     """
-    total = log.where(F.col("product_id").isNotNull()).count()
-    threshold = 0.75 * share * total
-    return heavy_product_summary(log, counters).where(F.col("est_events") >= F.lit(threshold)).select(
-        "product_id", F.col("est_events").cast("long").alias("est_events"))
+    least = 0.75 * share
+    top = F.expr(f"approx_top_k(product_id, {int(1 / least) + 1}, {tracked})")
+    return (
+        log.where(F.col("product_id").isNotNull())
+        .agg(F.count("*").alias("events"), top.alias("top"))
+        .select("events", F.inline("top").alias("product_id", "est_events"))
+        .where(F.col("est_events") >= least * F.col("events"))
+        .select(F.col("product_id").cast("long").alias("product_id"), "est_events")
+    )
 
 
 # Exact figures the estimates are tested against (DuckDB).

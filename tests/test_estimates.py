@@ -44,13 +44,18 @@ def test_heavy_products(spark, mid_dir, odd_dir):
         assert all(abs(got[p] - exact[p]) <= 0.001 * n for p in got)
 
 
-def test_heavy_summary_with_few_counters(spark, mid_dir):
-    # Few counters force the Misra-Gries reduction in every task.
+def test_heavy_products_with_a_small_sketch(spark, mid_dir):
     log = tables.tracking_log(spark, mid_dir)
     exact = _exact(duck_connection(mid_dir), sketches.EXACT_PRODUCT_COUNTS_SQL)
     n = sum(exact.values())
-    est = {r[0]: r[1] for r in sketches.heavy_product_summary(log.repartition(4), counters=50).collect()}
-    assert all(0 <= exact[p] - e <= n / 51 for p, e in est.items())
+    got = {r[0]: r[1] for r in sketches.approx_heavy_products(log.repartition(4), share=0.05, tracked=400).collect()}
+    assert {p for p, c in exact.items() if c >= 0.05 * n} <= set(got)
+    assert all(exact[p] >= 0.025 * n and abs(got[p] - exact[p]) <= n / 51 for p in got)
+
+
+def test_heavy_products_run_in_one_scan_without_python(spark, mid_dir):
+    plan = reports.approx_heavy_products(spark, mid_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Python" not in plan and "Pandas" not in plan
 
 
 def test_sessions(spark, mid_dir, odd_dir):
