@@ -63,14 +63,13 @@ def login_lookup(records: DataFrame, users: DataFrame) -> DataFrame:
 
 def unregistered_emails(records: DataFrame, users: DataFrame) -> DataFrame:
     """Canonical emails of records that match no user, with record counts and publish span."""
-    keyed = records.where(F.col("email").isNotNull()).withColumn("email", canonical_email("email"))
-    keys = registered_keys(users)
-    unknown = keyed.join(keys, keyed["email"] == keys["__user_key"], "left_anti")
-    return unknown.groupBy("email").agg(
+    seen = records.where(F.col("email").isNotNull()).groupBy(canonical_email("email").alias("email")).agg(
         F.count(F.lit(1)).alias("records"),
         F.min("publish_ts").alias("first_publish_ts"),
         F.max("publish_ts").alias("last_publish_ts"),
     )
+    keys = registered_keys(users)
+    return seen.join(keys, seen["email"] == keys["__user_key"], "left_anti")
 
 
 def inactive_users(users: DataFrame, log: DataFrame) -> DataFrame:
