@@ -42,6 +42,21 @@ def trending_products(counts: DataFrame, products: DataFrame, k: int = 3) -> Dat
     return top.select("rank", *PRODUCT_COLUMNS, "event_count").orderBy("rank")
 
 
+def trending_by_decay(records: DataFrame, products: DataFrame, latest_us: int | None,
+                      half_life_days: float = 7, k: int = 3) -> DataFrame:
+    """The ``k`` catalog products with the highest counts when older records weigh less.
+
+    A record's weight halves with every ``half_life_days`` between its
+    ``publish_ts`` and ``latest_us`` (microseconds since 1970).
+    """
+    age = (F.lit(latest_us).cast("long") - F.unix_micros("publish_ts")) / (half_life_days * 86_400_000_000)
+    counts = records.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.sum(F.pow(F.lit(0.5), age)).alias("decayed_count"))
+    joined = counts.join(products.select(*PRODUCT_COLUMNS), "product_id")
+    top = top_k(joined, [F.desc("decayed_count"), F.asc("product_id")], k)
+    return top.select("rank", *PRODUCT_COLUMNS, "decayed_count").orderBy("rank")
+
+
 def daily_trending(log: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
     """Per UTC day of the log, the ``k`` catalog products with the most events."""
     daily = (
@@ -66,6 +81,15 @@ FROM (
 )
 WHERE rank <= 3""")
 
+TRENDING_BY_DECAY_SQL = with_decoded("""
+SELECT CAST(row_number() OVER (ORDER BY c.decayed_count DESC, p.product_id) AS INTEGER) AS rank,
+       p.product_id, p.name, p.description, p.price, p.image_url, c.decayed_count
+FROM (SELECT product_id, sum(pow(0.5, (epoch_us((SELECT max(publish_ts) FROM tracking_messages))
+                                       - epoch_us(publish_ts)) / 604800000000.0)) AS decayed_count
+      FROM decoded GROUP BY product_id) c
+JOIN products p ON p.product_id = c.product_id
+ORDER BY rank LIMIT 3""")
+
 PRODUCT_COUNT_RANKING_SQL = with_decoded("""
 SELECT row_number() OVER (ORDER BY event_count DESC, product_id ASC NULLS LAST) AS rank,
        product_id, event_count

@@ -52,6 +52,13 @@ def trending_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trending.trending_products(counts, tables.products(spark, tables_dir), k=3)
 
 
+def trending_by_decay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trending list with counts that halve every seven days, so stale popularity fades."""
+    latest = tables.tracking_messages(spark, tables_dir).agg(F.unix_micros(F.max("publish_ts"))).first()[0]
+    records = decoded_records(spark, tables_dir, ["product_id"])
+    return trending.trending_by_decay(records, tables.products(spark, tables_dir), latest)
+
+
 def product_count_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every counted product, catalogued or not, ranked by its number of records."""
     counts = trending.product_counts(decoded_records(spark, tables_dir, ["product_id"], keep=[]))
