@@ -4,9 +4,10 @@ Two bigram models with one vocabulary and the same smoothing learn from the
 target texts and from the whole corpus. A document's score is the mean
 difference of its losses under both; positive means closer to the target.
 
-The vocabulary holds the most frequent words of the corpus; all others fall
-into classes by their last letters. So every word counts, and both models fit
-one table of ``VOCABULARY ** 2`` differences, whatever the data.
+Every word and every pair of neighbouring words counts, so the models grow with
+the corpus and stay in Spark tables. Pairs that make up at least one in
+``frequent_pairs`` of the corpus, of which there can be no more than that many,
+are looked up inside the tasks; all others are joined with the table.
 """
 
 from __future__ import annotations
@@ -15,133 +16,142 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.text import chunk_word_hashes, chunks, word_bounds
+from cartlens.llm.graph import saved
+from cartlens.llm.text import chunk_word_hashes, chunks, window_hashes, word_bounds
 
-FREQUENT_WORDS = 1536
-ENDING_CLASSES = 512
-VOCABULARY = FREQUENT_WORDS + ENDING_CLASSES
-ENDING_BYTES = 3
-SMOOTHING = 0.75
+DISCOUNT = 0.75
+FREQUENT_PAIRS = 1 << 20
 
 _GATHERED_WORDS = 2_000_000
 
 
-def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The words of a partition with their counts, summed whenever a few million have gathered."""
-    words, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-    new: list[np.ndarray] = []
-
-    def merged() -> tuple[np.ndarray, np.ndarray]:
-        every = np.concatenate([words, *new])
-        found, place = np.unique(every, return_inverse=True)
-        weights = np.ones(len(every))
-        weights[:len(words)] = counts
-        return found, np.bincount(place, weights=weights, minlength=len(found)).astype(np.int64)
-
-    for batch in batches:
-        for raw, _ in chunks(batch["text"]):
-            new.append(chunk_word_hashes(raw, *word_bounds(raw)))
-            if sum(map(len, new)) > _GATHERED_WORDS:
-                words, counts = merged()
-                new = []
-    words, counts = merged()
-    for start in range(0, len(words), _GATHERED_WORDS // 4):
-        part = slice(start, start + _GATHERED_WORDS // 4)
-        yield pd.DataFrame({"word": words[part].view(np.int64), "n": counts[part]})
-
-
-def _token_ids(raw: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Token of each word, and where each word starts. ``vocabulary``: sorted hashes."""
+def _pairs(raw: np.ndarray, text_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first word and second word of each pair within a text, and the number of that text."""
     starts, ends = word_bounds(raw)
-    hashes = chunk_word_hashes(raw, starts, ends)
-    if not len(vocabulary):
-        vocabulary = np.zeros(1, np.uint64)
-    place = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-    ending = np.zeros(len(starts), np.int64)
-    for back in range(1, ENDING_BYTES + 1):
-        at = ends - back
-        ending = ending * 31 + np.where(at >= starts, raw[np.maximum(at, 0)], 0)
-    return np.where(vocabulary[place] == hashes, place, FREQUENT_WORDS + ending % ENDING_CLASSES), starts
-
-
-def _pairs(raw: np.ndarray, text_ends: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of neighbouring tokens within each text, and the text of each pair."""
-    tokens, starts = _token_ids(raw, vocabulary)
+    words = chunk_word_hashes(raw, starts, ends)
     text = np.searchsorted(text_ends, starts, side="right")
     within = text[1:] == text[:-1]
-    return (tokens[:-1] * VOCABULARY + tokens[1:])[within], text[1:][within]
+    return window_hashes(words, 2)[within], words[:-1][within], words[1:][within], text[1:][within]
 
 
-def _pair_counts(vocabulary: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs with their counts, summed over a few million words at a time."""
+    def summed(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+        pair, first, second = (np.concatenate(column) for column in zip(*parts))
+        found, place, counts = np.unique(pair, return_index=True, return_counts=True)
+        return pd.DataFrame({"pair": found.view(np.int64), "first": first[place].view(np.int64),
+                             "second": second[place].view(np.int64), "n": counts})
+
+    parts, size = [], 0
+    for batch in batches:
+        for raw, text_ends in chunks(batch["text"]):
+            parts.append(_pairs(raw, text_ends)[:3])
+            size += len(parts[-1][0])
+            if size > _GATHERED_WORDS:
+                yield summed(parts)
+                parts, size = [], 0
+    if parts:
+        yield summed(parts)
+
+
+def pair_losses(corpus: DataFrame, target: DataFrame) -> DataFrame:
+    """``pair, n, target_loss, background_loss`` for every pair of neighbouring words of ``corpus``.
+
+    Both models take a fixed discount from the pairs they saw and give it to
+    the frequency of the second word alone, itself smoothed by one count for
+    each word of the shared vocabulary.
+    """
+    def counted(texts: DataFrame, side: str) -> DataFrame:
+        found = texts.select(F.col("text").cast("string").alias("text")).mapInPandas(
+            _pair_counts, "pair long, first long, second long, n long")
+        return found.select("pair", "first", "second", *(
+            (F.col("n") if name == side else F.lit(0).cast("long")).alias(name) for name in ("target", "background")))
+
+    pairs = saved(
+        counted(corpus, "background").unionByName(counted(target, "target"))
+        .groupBy("pair", "first", "second").agg(F.sum("target").alias("target"), F.sum("background").alias("background")))
+    sides = ("target", "background")
+    contexts = pairs.groupBy("first").agg(
+        *(F.sum(s).alias(f"{s}_after") for s in sides), *(F.count_if(F.col(s) > 0).alias(f"{s}_kinds") for s in sides))
+    words = pairs.groupBy("second").agg(*(F.sum(s).alias(f"{s}_word") for s in sides))
+    size = words.agg(F.count("*").alias("words"), *(F.sum(f"{s}_word").alias(s) for s in sides)).first()
+
+    def loss(side: str) -> Column:
+        after = F.greatest(f"{side}_after", F.lit(1))
+        left = F.when(F.col(f"{side}_after") > 0, DISCOUNT * F.col(f"{side}_kinds") / after).otherwise(1.0)
+        alone = (F.col(f"{side}_word") + 1) / F.lit(float(size["words"] + (size[side] or 0)))
+        return -F.log(F.greatest(F.col(side) - DISCOUNT, F.lit(0.0)) / after + left * alone)
+
+    return pairs.where("background > 0").join(contexts, "first").join(words, "second").select(
+        "pair", F.col("background").alias("n"), *(loss(s).alias(f"{s}_loss") for s in sides))
+
+
+def _document_rows(frequent: Callable[[], tuple[np.ndarray, np.ndarray, np.ndarray]]):
+    """For each text, one row with the summed losses of its frequent pairs and one for each other pair."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(VOCABULARY ** 2, np.int32)
+        known, target, background = frequent()
         for batch in batches:
+            keys = batch["key"].to_numpy()
             for raw, text_ends in chunks(batch["text"]):
-                codes, counts = np.unique(_pairs(raw, text_ends, vocabulary)[0], return_counts=True)
-                total[codes] += counts
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"code": seen, "n": total[seen].astype(np.int64)})
+                own, keys = keys[:len(text_ends)], keys[len(text_ends):]
+                pair, _, _, text = _pairs(raw, text_ends)
+                place = np.minimum(np.searchsorted(known, pair), len(known) - 1)
+                found = known[place] == pair
+                sums = [np.bincount(text[found], weights=w, minlength=len(own))
+                        for w in (np.ones(int(found.sum())), target[place[found]], background[place[found]])]
+                rest = int((~found).sum())
+                # A text's own row joins nothing; its key spreads these rows over the tasks.
+                yield pd.DataFrame({
+                    "key": np.concatenate([own, own[text[~found]]]),
+                    "pair": np.concatenate([own, pair[~found].view(np.int64)]),
+                    "copies": np.repeat([1, 0], [len(own), rest]),
+                    "n": np.concatenate([sums[0].astype(np.int64), np.ones(rest, np.int64)]),
+                    "target": np.concatenate([sums[1], np.zeros(rest)]),
+                    "background": np.concatenate([sums[2], np.zeros(rest)]),
+                })
     return run
 
 
-def log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """Log probability of the second token after the first, from pair counts.
-
-    A fixed discount is taken from every pair seen and given to the frequency
-    of the second token alone, itself smoothed by one count for each token.
-    """
-    single = counts.sum(axis=0) + 1.0
-    single /= single.sum()
-    total = np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    left = np.where(counts.sum(axis=1, keepdims=True) > 0, SMOOTHING * (counts > 0).sum(axis=1, keepdims=True) / total, 1)
-    return np.log(np.maximum(counts - SMOOTHING, 0) / total + left * single).astype(np.float32)
-
-
-def score_domain(documents: DataFrame, target: DataFrame) -> DataFrame:
+def score_domain(documents: DataFrame, target: DataFrame, frequent_pairs: int = FREQUENT_PAIRS) -> DataFrame:
     """``documents`` with ``n_pairs``, ``target_loss``, ``background_loss`` and ``difference``.
 
-    ``target`` has a ``text`` column with texts of the wanted domain; the
-    background is all of ``documents``. Losses are in nats for each word after
-    the first. Texts of fewer than two words, and null texts, have no losses
-    and a difference of 0. An empty target gives every pair the same chance.
+    ``documents`` holds ``doc_id, text``. ``target`` has a ``text`` column with
+    texts of the wanted domain; the background is all of ``documents``. Losses
+    are in nats for each word after the first. Texts of fewer than two words,
+    and null texts, have no losses and a difference of 0. An empty target gives
+    every pair the same chance. ``frequent_pairs`` bounds what every task holds
+    and changes no score.
     """
     spark = documents.sparkSession
-    corpus = documents.select(F.col("text").cast("string").alias("text"))
-    wanted = target.select(F.col("text").cast("string").alias("text"))
-    counted = corpus.mapInPandas(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    frequent = counted.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
-    vocabulary = np.sort(frequent["word"].to_numpy().view(np.uint64))
-
-    def model(texts: DataFrame) -> np.ndarray:
-        sums = texts.mapInPandas(_pair_counts(vocabulary), "code int, n long").groupBy("code").agg(
-            F.sum("n").alias("n")).toArrow()  # at most VOCABULARY ** 2 rows
-        counts = np.zeros(VOCABULARY ** 2)
-        counts[sums["code"].to_numpy()] = sums["n"].to_numpy()
-        return log_probabilities(counts.reshape(VOCABULARY, VOCABULARY)).ravel()
-
-    models = spark.sparkContext.broadcast((model(wanted), model(corpus)))
-
-    @F.pandas_udf("n long, target double, background double")
-    def losses(texts: pd.Series) -> pd.DataFrame:
-        near, far = models.value
-        found = []
-        for raw, text_ends in chunks(texts):
-            codes, text = _pairs(raw, text_ends, vocabulary)
-            count = len(text_ends)
-            found.append(np.stack([np.bincount(text, minlength=count)] + [
-                -np.bincount(text, weights=table[codes], minlength=count) for table in (near, far)], axis=1))
-        rows = np.concatenate(found) if found else np.empty((0, 3))
-        return pd.DataFrame({"n": rows[:, 0].astype(np.int64), "target": rows[:, 1], "background": rows[:, 2]})
-
-    pairs = F.nullif(F.col("_losses.n"), F.lit(0))
+    losses = saved(pair_losses(documents, target))
+    total = losses.agg(F.sum("n")).first()[0] or 0
+    # At most frequent_pairs pairs can have such a share of all.
+    common = losses.where(F.col("n") * F.lit(frequent_pairs) >= F.lit(total)).toArrow()
+    pair = common["pair"].to_numpy().view(np.uint64)
+    order = np.argsort(pair)
+    table = [pair[order]] + [common[f"{s}_loss"].to_numpy()[order].astype(np.float32) for s in ("target", "background")]
+    if not len(pair):
+        table = [np.zeros(1, np.uint64), np.zeros(1, np.float32), np.zeros(1, np.float32)]
+    frequent = spark.sparkContext.broadcast(tuple(table))
+
+    key = F.xxhash64("doc_id", F.col("text").cast("string"))
+    rows = documents.select(key.alias("key"), F.col("text").cast("string").alias("text")).mapInPandas(
+        _document_rows(lambda: frequent.value),
+        "key long, pair long, copies long, n long, target double, background double")
+    # Repeated rows share a key: their sums are divided by the number of copies.
+    sums = rows.join(losses.drop("n"), "pair", "left").groupBy("key").agg(
+        F.sum("copies").alias("copies"), F.sum("n").alias("n"),
+        *(F.sum(F.col(s) + F.coalesce(f"{s}_loss", F.lit(0.0))).alias(s) for s in ("target", "background")))
+    scores = sums.select(F.col("key").alias("_key"), F.struct("copies", "n", "target", "background").alias("_sums"))
+    pairs = F.nullif(F.col("_sums.n"), F.lit(0))
     return (
-        documents.withColumn("_losses", losses(F.col("text").cast("string")))
-        .withColumn("n_pairs", F.col("_losses.n"))
-        .withColumn("target_loss", F.col("_losses.target") / pairs)
-        .withColumn("background_loss", F.col("_losses.background") / pairs)
+        documents.withColumn("_key", key).join(scores, "_key")
+        .withColumn("n_pairs", (F.col("_sums.n") / F.col("_sums.copies")).cast("long"))
+        .withColumn("target_loss", F.col("_sums.target") / pairs)
+        .withColumn("background_loss", F.col("_sums.background") / pairs)
         .withColumn("difference", F.coalesce(F.col("background_loss") - F.col("target_loss"), F.lit(0.0)))
-        .drop("_losses")
+        .drop("_key", "_sums")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -164,6 +165,37 @@ def test_scores_cover_every_row(spark, documents, labels):
     assert by_id(score_domain(documents, target), "difference")[1] > by_id(score_domain(documents, target), "difference")[4]
 
 
+def test_domain_scores_equal_a_direct_count(spark):
+    # Made-up texts; one row is repeated whole, one id is missing.
+    texts = {1: "A b c a b", 2: "a b", 3: "c  c c b", 4: "alone", 5: None}
+    rows = [*texts.items(), (3, texts[3]), (None, "a b c")]
+    wanted = ["b c a", "z a b", None]
+
+    def pairs(text):
+        words = (text or "").lower().split()
+        return list(zip(words, words[1:]))
+
+    far = Counter(p for _, t in rows for p in pairs(t))
+    near = Counter(p for t in wanted for p in pairs(t))
+    vocabulary = {second for _, second in far | near}
+
+    def loss(counts, pair):
+        after = [n for (first, _), n in counts.items() if first == pair[0]]
+        alone = (1 + sum(n for (_, w), n in counts.items() if w == pair[1])) / (len(vocabulary) + counts.total())
+        left = 0.75 * len(after) / sum(after) if after else 1
+        return -np.log(max(counts[pair] - 0.75, 0) / max(1, sum(after)) + left * alone)
+
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    target = spark.createDataFrame([(t,) for t in wanted], "text string")
+    for frequent_pairs in (1, 5, 1000):  # none, some and all pairs are looked up inside the tasks
+        scored = score_domain(documents, target, frequent_pairs).collect()
+        assert len(scored) == len(rows)
+        for r in scored:
+            own = pairs(r.text)
+            want = np.mean([loss(far, p) - loss(near, p) for p in own]) if own else 0
+            assert (r.n_pairs, r.difference) == (len(own), pytest.approx(want, abs=1e-5))
+
+
 def test_empty_tables(spark, documents, labels):
     nothing = documents.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
