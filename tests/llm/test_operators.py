@@ -167,33 +167,38 @@ def test_scores_cover_every_row(spark, documents, labels):
 
 def test_domain_scores_equal_a_direct_count(spark):
     # Made-up texts; one row is repeated whole, one id is missing.
-    texts = {1: "A b c a b", 2: "a b", 3: "c  c c b", 4: "alone", 5: None}
+    texts = {1: "1end b c a b", 2: "2end b b 1end", 3: "c  c c b c c", 4: "alone", 5: None}
     rows = [*texts.items(), (3, texts[3]), (None, "a b c")]
-    wanted = ["b c a", "z a b", None]
+    wanted = ["b c a", "z 1end b", None]
 
-    def pairs(text):
-        words = (text or "").lower().split()
-        return list(zip(words, words[1:]))
-
-    far = Counter(p for _, t in rows for p in pairs(t))
-    near = Counter(p for t in wanted for p in pairs(t))
-    vocabulary = {second for _, second in far | near}
-
-    def loss(counts, pair):
-        after = [n for (first, _), n in counts.items() if first == pair[0]]
-        alone = (1 + sum(n for (_, w), n in counts.items() if w == pair[1])) / (len(vocabulary) + counts.total())
-        left = 0.75 * len(after) / sum(after) if after else 1
-        return -np.log(max(counts[pair] - 0.75, 0) / max(1, sum(after)) + left * alone)
+    def words(text):
+        return (text or "").lower().split()
 
+    far, near = ([w for t in texts for w in words(t)] for texts in ([t for _, t in rows], wanted))
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     target = spark.createDataFrame([(t,) for t in wanted], "text string")
-    for frequent_pairs in (1, 5, 1000):  # none, some and all pairs are looked up inside the tasks
-        scored = score_domain(documents, target, frequent_pairs).collect()
+    for frequent, looked_up in ((0, 1), (0, 1000), (2, 1), (2, 5)):
+        own = sorted(set(far), key=lambda w: -far.count(w))[:frequent]  # b and c, clearly ahead of the others
+
+        def group(word):  # words of one letter end in it
+            return word if word in own else (word[-3:], "ending")
+
+        def loss(texts, side, pair):
+            seen = Counter((group(a), group(b)) for t in texts for a, b in itertools.pairwise(words(t)))
+            first, second = map(group, pair)
+            after = [n for (a, _), n in seen.items() if a == first]
+            alone = (1 + sum(n for (_, b), n in seen.items() if b == second)) / (512 + frequent + seen.total())
+            left = 0.75 * len(after) / sum(after) if after else 1
+            loss = -np.log(max(seen[first, second] - 0.75, 0) / max(1, sum(after)) + left * alone)
+            kin = {w for w in far + near if group(w) == second}
+            return loss - (0 if pair[1] in own else np.log((side.count(pair[1]) + 1) / (sum(w in kin for w in side) + len(kin))))
+
+        scored = score_domain(documents, target, frequent, looked_up).collect()
         assert len(scored) == len(rows)
         for r in scored:
-            own = pairs(r.text)
-            want = np.mean([loss(far, p) - loss(near, p) for p in own]) if own else 0
-            assert (r.n_pairs, r.difference) == (len(own), pytest.approx(want, abs=1e-5))
+            pairs = list(itertools.pairwise(words(r.text)))
+            want = np.mean([loss([t for _, t in rows], far, p) - loss(wanted, near, p) for p in pairs]) if pairs else 0
+            assert (r.n_pairs, r.difference) == (len(pairs), pytest.approx(want, abs=1e-5))
 
 
 def test_empty_tables(spark, documents, labels):
