@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 ADD_TO_CART = "add_to_cart"
 
 
-def encode_events(log: DataFrame, action: Column | str = ADD_TO_CART) -> DataFrame:
-    """One compact JSON message per row: action, productId, email, timestamp.
+def wire_message(action: Column | str = ADD_TO_CART) -> Column:
+    """The compact JSON message of a row: action, productId, email, timestamp.
 
     Keys come in that order without spaces; nulls are written as explicit
     ``null``; email is a JSON string with non-ASCII characters and blanks kept;
@@ -23,4 +23,9 @@ def encode_events(log: DataFrame, action: Column | str = ADD_TO_CART) -> DataFra
         F.col("email").alias("email"),
         F.unix_seconds(F.col("event_ts")).alias("timestamp"),
     )
-    return log.select(F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))
+    return F.to_json(body, {"ignoreNullFields": "false"})
+
+
+def encode_events(log: DataFrame, action: Column | str = ADD_TO_CART) -> DataFrame:
+    """One wire message per row, in column ``value``."""
+    return log.select(wire_message(action).alias("value"))

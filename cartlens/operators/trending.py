@@ -8,13 +8,14 @@ summed locally before the shuffle and never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.dates import utc_date
 from cartlens.functions.decode import with_decoded
 from cartlens.operators.ranking import global_rank, top_k, top_k_per_group
 from cartlens.schemas import PRODUCT_COLUMNS
+from cartlens.session import shared_dir
 
 
 def product_counts(events: DataFrame) -> DataFrame:
@@ -70,6 +71,46 @@ def daily_trending(log: DataFrame, products: DataFrame, k: int = 3) -> DataFrame
     return ranked.select("event_date", "rank", "product_id", "name", "events")
 
 
+def trending_uptake(log: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
+    """Per UTC day: events, and how many went to the ``k`` products trending when the day began.
+
+    A product's count stands from one of its days to the next. Only counts that
+    reach the lowest of the ``k`` overall leaders on some day can be on that
+    day's list, so only those are spread over the days for which they stand.
+    """
+    shared_dir(log.sparkSession)
+    daily = (
+        log.where(F.col("event_ts").isNotNull())
+        .groupBy(utc_date("event_ts").alias("event_date"), "product_id").agg(F.count(F.lit(1)).alias("events"))
+        .checkpoint()
+    )
+    # One row per calendar day, so numbering them in one task is no burden.
+    days = daily.groupBy("event_date").agg(F.sum("events").alias("day_events")).withColumn(
+        "day", F.row_number().over(Window.orderBy("event_date")))
+    last_day = days.count()
+    counted = daily.join(products.select("product_id"), "product_id").join(days.select("event_date", "day"), "event_date")
+    leaders = [row["product_id"] for row in
+               counted.groupBy("product_id").agg(F.sum("events").alias("n")).orderBy(F.desc("n"), "product_id").limit(k).collect()]
+
+    earlier = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    leading = days.select("day", F.explode(F.array(*map(F.lit, leaders)).cast("array<long>")).alias("product_id")).join(
+        counted.select("day", "product_id", "events"), ["day", "product_id"], "left")
+    least = leading.withColumn("before", F.coalesce(F.sum("events").over(earlier), F.lit(0))).groupBy("day").agg(
+        F.min("before").alias("least"))
+
+    by_day = Window.partitionBy("product_id").orderBy("day")
+    standing = counted.select(
+        "product_id", (F.col("day") + 1).alias("day"), F.sum("events").over(by_day).alias("total"),
+        F.coalesce(F.lead("day").over(by_day), F.lit(last_day)).alias("until"))
+    # The leaders' counts only grow: what is below them at first stays below until it changes.
+    rivals = standing.where("day <= until").join(least, "day").where("total >= least").select(
+        "product_id", "total", F.explode(F.sequence("day", "until")).alias("day"))
+    listed = top_k_per_group(rivals, ["day"], [F.desc("total"), F.asc("product_id")], k)
+    hits = listed.join(counted, ["day", "product_id"]).groupBy("day").agg(F.sum("events").alias("hits"))
+    return days.join(hits, "day", "left").select(
+        "event_date", F.col("day_events").alias("events"), F.coalesce("hits", F.lit(0)).cast("long").alias("trending_events"))
+
+
 # Reference SQL (DuckDB) for the reports above, over the tables as views.
 TRENDING_PRODUCTS_SQL = with_decoded("""
 SELECT CAST(rank AS INTEGER) AS rank, product_id, name, description, price, image_url, event_count
@@ -110,6 +151,23 @@ FROM (
 )
 WHERE rank <= 3"""
 
+TRENDING_UPTAKE_SQL = """
+WITH daily AS (
+    SELECT CAST(timezone('UTC', event_ts) AS DATE) AS event_date, product_id, count(*) AS events
+    FROM tracking_log WHERE event_ts IS NOT NULL GROUP BY 1, 2
+),
+days AS (SELECT event_date, CAST(sum(events) AS BIGINT) AS events FROM daily GROUP BY 1),
+listed AS (
+    SELECT y.event_date, d.product_id
+    FROM days y JOIN daily d ON d.event_date < y.event_date JOIN products p ON p.product_id = d.product_id
+    GROUP BY 1, 2
+    QUALIFY row_number() OVER (PARTITION BY y.event_date ORDER BY sum(d.events) DESC, d.product_id) <= 3
+)
+SELECT y.event_date, y.events, CAST(coalesce(sum(d.events), 0) AS BIGINT) AS trending_events
+FROM days y LEFT JOIN listed l ON l.event_date = y.event_date
+LEFT JOIN daily d ON d.event_date = l.event_date AND d.product_id = l.product_id
+GROUP BY 1, 2"""
+
 # Counts per product over every decoded record (the count table).
 RECORD_COUNTS_SQL = with_decoded("""
 SELECT product_id, count(*) AS event_count FROM decoded GROUP BY product_id""")

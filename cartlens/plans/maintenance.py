@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 
 from cartlens.functions.dates import utc_date
 from cartlens.functions.emails import canonical_email
-from cartlens.functions.decode import decode_records
-from cartlens.functions.encode import encode_events
+from cartlens.functions.decode import decode_messages, decode_records, with_decoded
+from cartlens.functions.encode import encode_events, wire_message
 from cartlens.operators import catalog, personal, registration, trending
 from cartlens.schemas import EVENT_LOG_SCHEMA, PRODUCT_COLUMNS, PRODUCT_SCHEMA
 from cartlens.session import run_dir
@@ -83,6 +83,30 @@ def publish_tracking_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.text(folder)
 
 
+def replay_topic(messages: DataFrame, replay_dir: str, quarantine_dir: str, text_dir: str) -> DataFrame:
+    """Encode archived topic records anew and publish them; return them with their topic keys.
+
+    Each record keeps its own action, so a purchase stays a purchase. Malformed
+    records go to the quarantine as they were received.
+    """
+    keys = event_log.KEYS
+    records = decode_records(messages, ["action", "product_id", "email", "event_ts", "is_malformed"], keep=[])
+    clean = records.where("not is_malformed").select(*keys, wire_message(F.col("action")).alias("value"))
+    clean.write.parquet(replay_dir)
+    malformed = decode_messages(messages, keep=[*keys, "value"]).where("is_malformed")
+    malformed.select(*keys, "value").distinct().write.parquet(quarantine_dir)
+    replayed = messages.sparkSession.read.parquet(replay_dir)
+    publish_to_folder(replayed, text_dir)
+    return replayed
+
+
+def topic_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the archived topic records again as clean wire messages; return them."""
+    root = run_dir(spark, "topic_replay")
+    return replay_topic(tables.tracking_messages(spark, tables_dir), f"{root}/records", f"{root}/malformed",
+                        f"{root}/messages")
+
+
 # --- count and serving tables ----------------------------------------------------
 
 def counts_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,6 +212,14 @@ BACKFILL_TRACKING_LOG_SQL = registration.ACCEPTED_EVENTS_SQL.replace(
     "SELECT d.event_ts, d.product_id, d.email\nFROM decoded d",
 )
 
+TOPIC_REPLAY_SQL = with_decoded("""
+SELECT topic_partition, msg_offset,
+       '{"action":' || coalesce(CAST(to_json(action) AS VARCHAR), 'null')
+       || ',"productId":' || coalesce(CAST(product_id AS VARCHAR), 'null')
+       || ',"email":' || coalesce(CAST(to_json(email) AS VARCHAR), 'null')
+       || ',"timestamp":' || coalesce(CAST(epoch_s AS VARCHAR), 'null') || '}' AS value
+FROM decoded WHERE NOT is_malformed""")
+
 LOG_ARCHIVE_BY_DAY_SQL = """
 SELECT event_ts, product_id, email, CAST(timezone('UTC', event_ts) AS DATE) AS event_date FROM tracking_log"""
 

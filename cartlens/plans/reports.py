@@ -265,6 +265,11 @@ def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
                                              tables.products(spark, tables_dir), k=5)
 
 
+def trending_uptake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, how many logged events went to the products that were trending when it began."""
+    return trending.trending_uptake(tables.tracking_log(spark, tables_dir), tables.products(spark, tables_dir))
+
+
 # --- building blocks as jobs ----------------------------------------------------------
 
 def last_interaction(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,10 +10,13 @@ stream with a processing-time trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartlens.functions.decode import with_decoded
-from cartlens.schemas import TOPIC_RECORD_SCHEMA
+from cartlens.operators import personal, trending
+from cartlens.plans import maintenance
+from cartlens.schemas import PRODUCT_COLUMNS, TOPIC_RECORD_SCHEMA
 from cartlens.session import run_dir
 from cartlens.sources import event_log, storage, tables
 from cartlens.streaming import app
@@ -126,6 +129,41 @@ def running_last_interaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result
 
 
+def write_storefront(spark: SparkSession, folders: app.AppFolders, products: DataFrame) -> DataFrame:
+    """Make the shop's trending and recently-touched lists from the application's tables; return both.
+
+    Each list is written as a new version of its serving table.
+    """
+    counts = _snapshot_or_empty(spark, folders.counts, COUNTS_SCHEMA)
+    recents = personal.recent_products_all_users(event_log.read_accepted(spark, folders.log), products)
+    trending_dir, recents_dir = f"{folders.root}/tables/trending", f"{folders.root}/tables/recent_products"
+
+    def version(table: str) -> int:
+        latest = storage.latest_version(spark, table)
+        return 0 if latest is None else latest + 1
+
+    storage.write_snapshot(trending.trending_products(counts, products), trending_dir, version(trending_dir))
+    maintenance.write_recent_products_serving(recents, recents_dir, version(recents_dir))
+    top = storage.read_snapshot(spark, trending_dir).select(
+        F.lit("trending").alias("section"), F.lit(None).cast("string").alias("email"), "rank", *PRODUCT_COLUMNS,
+        "event_count", F.lit(None).cast("timestamp").alias("last_ts"))
+    return top.unionByName(storage.read_snapshot(spark, recents_dir).select(
+        F.lit("recent").alias("section"), "email", "rank", *PRODUCT_COLUMNS,
+        F.lit(None).cast("long").alias("event_count"), "last_ts"))
+
+
+def storefront_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic into log and counts, then build the shop's lists from those tables; return the lists."""
+    folders = app.AppFolders(run_dir(spark, "storefront"))
+    maintenance.seed_event_log(tables.tracking_log(spark, tables_dir), folders.log)
+    partitions = _parallelism(spark)
+    app.run_together(spark, [
+        app.start_log_append(_topic(spark, tables_dir), lambda: tables.users(spark, tables_dir), folders, ONCE, partitions),
+        app.start_count_snapshot(_topic(spark, tables_dir), folders, ONCE, partitions),
+    ])
+    return write_storefront(spark, folders, tables.products(spark, tables_dir))
+
+
 def stream_message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drop doubly delivered records from the stream; return the de-duplicated records."""
     root = run_dir(spark, "message_dedup")
@@ -154,5 +192,13 @@ def windowed_product_counts_stream(spark: SparkSession, tables_dir: str) -> Data
 DISTINCT_TOPIC_RECORDS_SQL = """
 SELECT DISTINCT topic_partition, msg_offset, publish_ts, topic, msg_key, value FROM tracking_messages"""
 
+_PRODUCT = ", ".join(PRODUCT_COLUMNS)
+STOREFRONT_REFRESH_SQL = f"""
+SELECT 'trending' AS section, NULL AS email, rank, {_PRODUCT}, event_count, NULL AS last_ts
+FROM ({trending.TRENDING_PRODUCTS_SQL})
+UNION ALL
+SELECT 'recent', email, rank, {_PRODUCT}, NULL, last_ts
+FROM ({personal.RECENT_PRODUCTS_ALL_USERS_SQL.replace("tracking_log", f"({maintenance.BACKFILL_TRACKING_LOG_SQL})")})"""
+
 TAP_ROWS_SQL = with_decoded("""
 SELECT event_ts AS parsed_timestamp, product_id, email FROM decoded""")

@@ -151,11 +151,17 @@ def batch_ids(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(ids)
 
 
+def committed_batches(spark: SparkSession, table_dir: str, after: int = -1) -> dict[int, str]:
+    """Batch id and committed attempt folder of an appended table's batches behind ``after``, oldest first."""
+    names = (n[6:] for n in child_names(spark, table_dir) if n.startswith("batch="))
+    ids = sorted(int(n) for n in names if n.isdigit() and int(n) > after)
+    attempts = {b: committed_attempt(spark, f"{table_dir}/batch={b}") for b in ids}
+    return {b: path for b, path in attempts.items() if path}
+
+
 def batch_paths(spark: SparkSession, table_dir: str) -> list[str]:
     """The committed attempt folders of an appended table, oldest batch first."""
-    names = [n for n in child_names(spark, table_dir) if n.startswith("batch=") and n[6:].isdigit()]
-    attempts = (committed_attempt(spark, f"{table_dir}/{n}") for n in sorted(names, key=lambda n: int(n[6:])))
-    return [path for path in attempts if path]
+    return list(committed_batches(spark, table_dir).values())
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema, after: int | None = None,
