@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.emails import canonical_email
+from cartlens.session import shared_dir
 
 IDLE_GAP_SECONDS = 1800
 SLICE_SECONDS = 3600
@@ -44,8 +45,12 @@ def activity_sessions(log: DataFrame, gap_seconds: int = IDLE_GAP_SECONDS,
         F.max(F.when(F.col("starts"), F.col("ts_us"))).over(
             in_slice.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
     )
-    parts = rows.groupBy("email", "slice", "part_start").agg(
-        F.max("ts_us").alias("part_end"), F.count(F.lit(1)).alias("part_events"))
+    # Written once: both the sessions and their products come from these rows, and the log is scanned once.
+    shared_dir(log.sparkSession)
+    touched = rows.groupBy("email", "slice", "part_start", "product_id").agg(
+        F.max("ts_us").alias("part_end"), F.count(F.lit(1)).alias("part_events")).checkpoint()
+    parts = touched.groupBy("email", "slice", "part_start").agg(
+        F.max("part_end").alias("part_end"), F.sum("part_events").alias("part_events"))
     by_time = Window.partitionBy("email").orderBy("part_start")
     parts = parts.withColumn("joins", ~_new_run(F.col("part_start"), F.lag("part_end").over(by_time), gap_us))
     parts = parts.withColumn(
@@ -56,8 +61,8 @@ def activity_sessions(log: DataFrame, gap_seconds: int = IDLE_GAP_SECONDS,
     sessions = parts.groupBy("email", "session_us").agg(
         F.max("part_end").alias("end_us"), F.sum("part_events").alias("events"))
     product_pairs = (
-        rows.where(F.col("product_id").isNotNull())
-        .select("email", "slice", "part_start", "product_id").distinct()
+        touched.where(F.col("product_id").isNotNull())
+        .select("email", "slice", "part_start", "product_id")
         .join(parts.select("email", "slice", "part_start", "session_us"), ["email", "slice", "part_start"])
         .select("email", "session_us", "product_id").distinct()
         .groupBy("email", "session_us").agg(F.count(F.lit(1)).alias("distinct_products"))

@@ -19,6 +19,7 @@ from cartlens.operators import (
     activity,
     affinity,
     catalog,
+    list_hits,
     personal,
     quality,
     recommend,
@@ -270,6 +271,12 @@ def trending_uptake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trending.trending_uptake(tables.tracking_log(spark, tables_dir), tables.products(spark, tables_dir))
 
 
+def recent_list_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each purchase, the product's place in the shopper's recent-products list just before."""
+    fields = ["action", "product_id", "email", "event_ts"]
+    return list_hits.recent_list_hits(decoded_records(spark, tables_dir, fields, keep=[]))
+
+
 # --- building blocks as jobs ----------------------------------------------------------
 
 def last_interaction(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 import pytest
 
-from cartlens.operators import activity, catalog, personal, quality, registration, topic_reports
-from cartlens.plans import reports
+from cartlens.operators import activity, catalog, list_hits, personal, quality, registration, topic_reports, trending
+from cartlens.plans import maintenance, reports, streams
 from tests.compare import assert_same, duck_connection
 
 MOST_ACTIVE_SQL = """
@@ -33,6 +33,10 @@ CASES = {
     "catalog_constraint_report": (reports.catalog_constraint_report, quality.CATALOG_CONSTRAINT_REPORT_SQL),
     "user_constraint_report": (reports.user_constraint_report, quality.USER_CONSTRAINT_REPORT_SQL),
     "log_constraint_report": (reports.log_constraint_report, quality.LOG_CONSTRAINT_REPORT_SQL),
+    "trending_uptake": (reports.trending_uptake, trending.TRENDING_UPTAKE_SQL),
+    "recent_list_hits": (reports.recent_list_hits, list_hits.RECENT_LIST_HITS_SQL),
+    "topic_replay": (maintenance.topic_replay, maintenance.TOPIC_REPLAY_SQL),
+    "storefront_refresh": (streams.storefront_refresh, streams.STOREFRONT_REFRESH_SQL),
     "catalog_page": (reports.catalog_page, catalog.CATALOG_PAGE_SQL),
 }
 

@@ -238,3 +238,28 @@ def test_kafka_rows_map_to_topic_records(spark):
     assert records.schema == TOPIC_RECORD_SCHEMA
     row = records.first()
     assert (row.topic_partition, row.msg_offset, row.topic, row.msg_key) == (2, 41, "cart", None)
+
+
+def test_compacted_log_keeps_its_rows_and_knows_its_batches(spark, small_dir, scratch):
+    split_topic_export(small_dir, f"{scratch}/in", parts=4)
+    folders = app.AppFolders(f"{scratch}/out")
+    maintenance.seed_event_log(tables.tracking_log(spark, small_dir), folders.log)
+
+    def stream(where):
+        app.run_together(spark, [app.start_log_append(
+            _stream(spark, f"{scratch}/in"), lambda: tables.users(spark, small_dir), where, ONCE)])
+
+    def rows():
+        return normalise(spark_rows(event_log.read_records(spark, folders.log)))
+
+    stream(folders)
+    before, files = rows(), len(event_log.read_records(spark, folders.log).inputFiles())
+    event_log.compact(spark, folders.log, rows_per_file=len(before) // 2 + 1)
+    compacted = event_log.read_records(spark, folders.log)
+    assert rows() == before and len(compacted.inputFiles()) == 2 < files
+    drop_last_commit(folders.checkpoint("log"))
+    stream(folders)
+    stream(NewCheckpoints(folders.root))
+    maintenance.backfill_event_log(tables.tracking_messages(spark, small_dir), tables.users(spark, small_dir), folders.log)
+    event_log.compact(spark, folders.log)
+    assert rows() == before
