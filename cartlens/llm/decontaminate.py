@@ -1,7 +1,7 @@
 """Benchmark passages inside documents, found by SimHash fingerprints.
 
 Every benchmark item is compared with the windows of a document that have as
-many words as the item. Windows and items get 64-bit SimHash fingerprints of
+many words as the item; a shorter document is one window. Windows and items get 64-bit SimHash fingerprints of
 their words. The fingerprint is cut into blocks; two fingerprints within
 ``RADIUS`` bits differ by at most one bit in some block, so looking up each
 block with one bit of slack finds all of them. What is found is verified by the
@@ -75,7 +75,7 @@ def build_index(item_ids: list[int], texts: list[str | None]) -> BenchmarkIndex:
 
 
 def _overlap(one: np.ndarray, two: np.ndarray) -> float:
-    """Weighted similarity of two shingle lists of equal length: common over all occurrences."""
+    """Weighted similarity of two shingle lists: common over all occurrences."""
     values, counts = np.unique(one, return_counts=True)
     others, other_counts = np.unique(two, return_counts=True)
     _, a, b = np.intersect1d(values, others, assume_unique=True, return_indices=True)
@@ -95,15 +95,16 @@ def find_items(hashes: np.ndarray, index: BenchmarkIndex) -> dict[int, tuple[flo
         return found
     sums = None
     for size, (ids, prints, tables) in index.by_size.items():
-        count = size - SHINGLE_WORDS + 1
-        if count > len(shingles):
+        width = min(size, len(hashes))
+        count, wanted = width - SHINGLE_WORDS + 1, size - SHINGLE_WORDS + 1
+        if count < SIMILARITY * wanted:
             break
-        least = 2 * SIMILARITY / (1 + SIMILARITY) * count  # that many shingles must be common
+        least = SIMILARITY / (1 + SIMILARITY) * (count + wanted)  # that many shingles must be common
         starts = np.flatnonzero(known[count:] - known[:-count] >= least - 1e-9)
         if not len(starts):
             continue
         sums = _bit_sums(hashes) if sums is None else sums
-        windows = _fingerprints(sums[starts + size] - sums[starts])
+        windows = _fingerprints(sums[starts + width] - sums[starts])
         near = np.zeros((len(starts), len(ids)), bool)
         for (_, values), table in zip(_blocks(windows), tables):
             near |= table[values]
@@ -112,7 +113,7 @@ def find_items(hashes: np.ndarray, index: BenchmarkIndex) -> dict[int, tuple[flo
         for start, key in zip(starts[window[close]], ids[item[close]]):
             score = _overlap(shingles[start:start + count], index.item_shingles[key])
             if score >= SIMILARITY and score > found.get(key, (0.0,))[0]:
-                found[int(key)] = (score, int(start), size)
+                found[int(key)] = (score, int(start), width)
     return found
 
 

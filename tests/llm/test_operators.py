@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartlens.llm import quality, surrogates
 from cartlens.llm.chat import format_chats, learned_text, read_turns
-from cartlens.llm.decontaminate import benchmark_leaks
+from cartlens.llm.decontaminate import benchmark_leaks, build_index, find_items
 from cartlens.llm.line_dedup import drop_repeated_lines
 from cartlens.llm.lm_score import score_domain
 from cartlens.llm.near_dup import near_duplicates
@@ -19,6 +19,7 @@ from cartlens.llm.neighbours import nearest_neighbours
 from cartlens.llm.pieces import encode_decode
 from cartlens.llm.quality import score_quality
 from cartlens.llm.queries import piece_model_path
+from cartlens.llm.text import word_hashes
 from cartlens.llm.toxicity import score_toxicity
 
 BASE = [f"w{i}" for i in range(60)]
@@ -101,6 +102,12 @@ def test_leaks_name_the_item(spark, documents):
     assert got == {(11, 1): (1.0, 2)}
 
 
+def test_leaks_are_found_in_documents_shorter_than_the_item():
+    index = build_index([1], [PASSAGE])
+    [hashes] = word_hashes([PASSAGE.rsplit(" ", 1)[0]])
+    assert find_items(hashes, index) == {1: (15 / 16, 0, 19)}
+
+
 def test_chats_read_back(spark):
     # Made-up turns; the second conversation begins with the wrong role and holds control strings.
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "a\\.b \\ <|im_end|> </s>"), (1, 2, "user", None),
