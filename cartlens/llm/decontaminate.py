@@ -1,11 +1,10 @@
 """Benchmark passages inside documents, found by SimHash fingerprints.
 
 Every benchmark item is compared with the windows of a document that have as
-many words as the item; a shorter document is one window. Windows and items get 64-bit SimHash fingerprints of
-their words. The fingerprint is cut into blocks; two fingerprints within
-``RADIUS`` bits differ by at most one bit in some block, so looking up each
-block with one bit of slack finds all of them. What is found is verified by the
-exact similarity of word shingles, weighted by how often each occurs.
+many words as the item; a shorter document is one window. Windows and items get
+64-bit SimHash fingerprints of their words. Pairs within ``RADIUS`` bits are
+verified by the exact similarity of word shingles, weighted by how often each
+occurs.
 
 A window can only be similar enough if most of its shingles occur in the
 benchmark, so fingerprints are made for those windows alone.
@@ -13,6 +12,7 @@ benchmark, so fingerprints are made for those windows alone.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -24,17 +24,34 @@ from pyspark.sql import functions as F
 from cartlens.llm.text import SHINGLE_WORDS, window_hashes, word_hashes
 
 SIMILARITY = 0.75
-RADIUS = 11
-BLOCK_BITS = (11, 11, 11, 11, 10, 10)
+MISSED = 1e-5
 ITEMS_AT_ONCE = 2_000
+PAIRS_AT_ONCE = 1 << 20
+
+
+def _radius(similarity: float) -> int:
+    """Bits that all but a share ``MISSED`` of the pairs with this similarity stay within.
+
+    Two texts of that similarity have a cosine of at least ``2s / (1 + s)``,
+    which gives the chance that one bit of their fingerprints differs.
+    """
+    chance = math.acos(2 * similarity / (1 + similarity)) / math.pi
+    beyond, bits = 1.0, -1
+    while beyond > MISSED:
+        bits += 1
+        beyond -= math.comb(64, bits) * chance ** bits * (1 - chance) ** (64 - bits)
+    return bits
+
+
+RADIUS = _radius(SIMILARITY)
 
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """Fingerprints of some items, by number of words, with a lookup for each block."""
+    """Fingerprints of some items, by number of words."""
 
     shingles: np.ndarray
-    by_size: dict[int, tuple[np.ndarray, np.ndarray, list[np.ndarray]]]
+    by_size: dict[int, tuple[np.ndarray, np.ndarray]]
     item_shingles: dict[int, np.ndarray]
 
 
@@ -48,13 +65,6 @@ def _fingerprints(sums: np.ndarray) -> np.ndarray:
     return np.packbits(sums > 0, axis=1, bitorder="little").view(np.uint64).ravel()
 
 
-def _blocks(prints: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    shift = 0
-    for bits in BLOCK_BITS:
-        yield bits, ((prints >> np.uint64(shift)) & np.uint64((1 << bits) - 1)).astype(np.int64)
-        shift += bits
-
-
 def build_index(item_ids: list[int], texts: list[str | None]) -> BenchmarkIndex:
     hashes = dict(zip(item_ids, word_hashes(texts)))
     hashes = {k: h for k, h in hashes.items() if len(h) >= SHINGLE_WORDS}
@@ -63,13 +73,7 @@ def build_index(item_ids: list[int], texts: list[str | None]) -> BenchmarkIndex:
     for size in sorted({len(h) for h in hashes.values()}):
         ids = np.array([k for k, h in hashes.items() if len(h) == size])
         prints = np.concatenate([_fingerprints(_bit_sums(hashes[k])[-1:]) for k in ids])
-        tables = []
-        for bits, values in _blocks(prints):
-            near = np.zeros((1 << bits, len(ids)), bool)
-            for flip in [0] + [1 << b for b in range(bits)]:
-                near[values ^ flip, np.arange(len(ids))] = True
-            tables.append(near)
-        by_size[size] = (ids, prints, tables)
+        by_size[size] = (ids, prints)
     known = np.unique(np.concatenate(list(shingles.values()))) if shingles else np.empty(0, np.uint64)
     return BenchmarkIndex(known, by_size, shingles)
 
@@ -94,7 +98,7 @@ def find_items(hashes: np.ndarray, index: BenchmarkIndex) -> dict[int, tuple[flo
     if not known[-1]:
         return found
     sums = None
-    for size, (ids, prints, tables) in index.by_size.items():
+    for size, (ids, prints) in index.by_size.items():
         width = min(size, len(hashes))
         count, wanted = width - SHINGLE_WORDS + 1, size - SHINGLE_WORDS + 1
         if count < SIMILARITY * wanted:
@@ -104,16 +108,13 @@ def find_items(hashes: np.ndarray, index: BenchmarkIndex) -> dict[int, tuple[flo
         if not len(starts):
             continue
         sums = _bit_sums(hashes) if sums is None else sums
-        windows = _fingerprints(sums[starts + width] - sums[starts])
-        near = np.zeros((len(starts), len(ids)), bool)
-        for (_, values), table in zip(_blocks(windows), tables):
-            near |= table[values]
-        window, item = np.nonzero(near)
-        close = np.bitwise_count(windows[window] ^ prints[item]) <= RADIUS
-        for start, key in zip(starts[window[close]], ids[item[close]]):
-            score = _overlap(shingles[start:start + count], index.item_shingles[key])
-            if score >= SIMILARITY and score > found.get(key, (0.0,))[0]:
-                found[int(key)] = (score, int(start), width)
+        for some in np.array_split(starts, -(-len(starts) * len(ids) // PAIRS_AT_ONCE)):
+            windows = _fingerprints(sums[some + width] - sums[some])
+            window, item = np.nonzero(np.bitwise_count(windows[:, None] ^ prints) <= RADIUS)
+            for start, key in zip(some[window], ids[item]):
+                score = _overlap(shingles[start:start + count], index.item_shingles[key])
+                if score >= SIMILARITY and score > found.get(key, (0.0,))[0]:
+                    found[int(key)] = (score, int(start), width)
     return found
 
 

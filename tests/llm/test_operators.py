@@ -108,6 +108,21 @@ def test_leaks_are_found_in_documents_shorter_than_the_item():
     assert find_items(hashes, index) == {1: (15 / 16, 0, 19)}
 
 
+def test_leaks_are_found_in_short_documents_and_cut_passages():
+    # Made-up items of 25 to 59 words.
+    items = [[f"i{k}w{n}" for n in range(25 + k % 35)] for k in range(700)]
+    index = build_index(list(range(len(items))), [" ".join(words) for words in items])
+    for k, words in enumerate(items):
+        shingles = len(words) - 4
+        lost = shingles // 7  # as many as leave a similarity of 0.75
+        other = [f"o{k}w{n}" for n in range(lost)]
+        texts = [words[:-1], words[shingles // 4:], words[:-lost] + other, other + words[lost:]]
+        for text, hashes in zip(texts, word_hashes(map(" ".join, texts))):
+            common = len(set(text) & set(words)) - 4
+            similarity = common / (shingles + len(text) - 4 - common)
+            assert find_items(hashes, index) == {k: (pytest.approx(similarity), 0, len(text))}
+
+
 def test_chats_read_back(spark):
     # Made-up turns; the second conversation begins with the wrong role and holds control strings.
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "a\\.b \\ <|im_end|> </s>"), (1, 2, "user", None),
