@@ -175,17 +175,24 @@ def stream_message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def windowed_product_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly per-product counts by event time, with a two-hour lateness watermark."""
+    """Hourly per-product counts by event time, with a two-hour lateness watermark.
+
+    Events that no window can hold are stored in a table beside the counts.
+    """
     root = run_dir(spark, "windowed_counts")
     table = f"{root}/tables/windowed_counts"
-    q = app.start_windowed_counts(_topic(spark, tables_dir), table, f"{root}/checkpoints/windowed", ONCE,
-                                  partitions=_parallelism(spark))
-    app.run_together(spark, [q])
+    app.run_together(spark, [
+        app.start_windowed_counts(_topic(spark, tables_dir), table, f"{root}/checkpoints/windowed", ONCE,
+                                  partitions=_parallelism(spark)),
+        app.start_misdated_events(_topic(spark, tables_dir), f"{root}/tables/misdated_events",
+                                  f"{root}/checkpoints/misdated", ONCE),
+    ])
     schema = T.StructType([T.StructField("window_start", T.TimestampType()),
                            T.StructField("window_end", T.TimestampType()),
                            T.StructField("product_id", T.LongType()),
                            T.StructField("event_count", T.LongType())])
-    return spark.read.schema(schema).parquet(table)
+    counts = read_max_table(spark, table, app.WINDOW_KEYS, "event_count")
+    return spark.createDataFrame([], schema) if counts is None else counts
 
 
 # Reference SQL (DuckDB) for what the streams above return.

@@ -30,6 +30,7 @@ from cartlens.streaming.sinks import LogAppendSink, MaxMergeSink, SnapshotSink,
 from cartlens.streaming.source import record_stream
 
 CLOCK_TOLERANCE = "1 HOUR"
+WINDOW_KEYS = ["window_start", "window_end", "product_id"]
 
 
 @dataclass(frozen=True)
@@ -183,8 +184,10 @@ def start_windowed_counts(records: DataFrame, table_dir: str, checkpoint: str, t
                           partitions: int | None = None) -> StreamingQuery:
     """Per-product counts in event-time windows; events later than ``lateness`` are dropped.
 
-    A window is written once, when the event-time watermark passes its end,
-    so state stays bounded by the open windows. Events dated more than
+    Each micro-batch writes the counts it changed, so open windows are in the
+    table too; read the latest counts with ``sinks.read_max_table(spark,
+    table_dir, WINDOW_KEYS, "event_count")``. State stays bounded by the
+    windows that the event-time watermark has not passed. Events dated more than
     ``CLOCK_TOLERANCE`` after their publish time come from a wrong clock; they
     don't move the watermark and are left to :func:`start_misdated_events`.
     """
@@ -196,9 +199,8 @@ def start_windowed_counts(records: DataFrame, table_dir: str, checkpoint: str, t
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                 "product_id", "event_count")
     )
-    writer = (counts.writeStream.queryName("windowed_counts").outputMode("append").format("parquet")
-              .option("checkpointLocation", checkpoint).option("path", table_dir))
-    return _begin(writer, trigger, partitions, records.sparkSession)
+    sink = MaxMergeSink(table_dir, WINDOW_KEYS, "event_count")  # a window's count only grows
+    return _start(counts, "windowed_counts", "update", sink, checkpoint, trigger, partitions)
 
 
 def run_together(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 0.5) -> None:

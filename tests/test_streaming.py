@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from cartlens.functions.decode import with_decoded
+from cartlens.functions.decode import decode_messages, with_decoded
 from cartlens.operators import registration, trending
 from cartlens.plans import maintenance, reports, streams
 from cartlens.sources import event_log, storage, tables
@@ -101,7 +101,8 @@ def test_registered_stream_jobs(spark, small_dir):
     assert normalise(spark_rows(tap)) == normalise(spark_rows(want))
 
 
-def test_windowed_counts_sum_to_on_time_events(spark, small_dir):
+def test_windowed_counts_sum_to_on_time_events(spark, small_dir, scratch, monkeypatch):
+    monkeypatch.setattr(streams, "run_dir", lambda *_: scratch)
     windows = streams.windowed_product_counts_stream(spark, small_dir)
     rows = windows.collect()
     assert rows, "no window emitted"
@@ -109,6 +110,12 @@ def test_windowed_counts_sum_to_on_time_events(spark, small_dir):
     total = sum(r.event_count for r in rows)
     timed = reports.decoded_records(spark, small_dir).where(F.col("event_ts").isNotNull()).count()
     assert 0 < total <= timed
+    key = ["topic_partition", "msg_offset"]
+    records = spark.read.parquet(f"{small_dir}/tracking_messages.parquet")
+    decoded = decode_messages(records, keep=[*key, "publish_ts"]).dropDuplicates(key)
+    assert total == decoded.where(~app.misdated()).count()
+    misdated = spark.read.parquet(f"{scratch}/tables/misdated_events").select(*key).distinct()
+    assert misdated.count() == decoded.where(app.misdated()).count()
 
 
 def test_windowed_counts_drop_events_behind_the_watermark(spark, scratch):
@@ -152,8 +159,8 @@ def test_windowed_counts_drop_events_behind_the_watermark(spark, scratch):
                                   lateness="2 hours", partitions=2)
     app.run_together(spark, [q])
     got = sorted((r["window_start"].hour, r["product_id"], r["event_count"])
-                 for r in spark.read.parquet(f"{scratch}/out").collect())
-    assert got == [(10, 1, 2), (10, 2, 1), (13, 2, 1), (14, 1, 1)]
+                 for r in read_max_table(spark, f"{scratch}/out", app.WINDOW_KEYS, "event_count").collect())
+    assert got == [(10, 1, 2), (10, 2, 1), (13, 2, 1), (14, 1, 1), (17, 3, 1)]
 
 
 def test_last_interaction_survives_restart_and_replay(spark, small_dir, scratch):
