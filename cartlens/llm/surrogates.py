@@ -27,12 +27,23 @@ SYLLABLES = {
     "cyrillic": ("ба", "ве", "ги", "до", "жа", "зе", "ки", "ло", "ма", "не", "пи", "ро", "са", "те", "фи", "хо"),
 }
 
+#: Signs between digits, then numbers of 8 to 15 digits: with a country code, with a leading zero (but no
+#: date), and of nine or ten digits without either.
+_GAP = r"[ ()./-]{0,2}"
+_NUMBERS = "|".join((
+    rf"(?:\+|00)[1-9](?:{_GAP}\d){{6,13}}\d",
+    rf"\(?(?!\d\d[./-]\d\d[./-]\d{{4}}(?!\d))0[1-9](?:{_GAP}\d){{5,12}}\d",
+    r"[6-9]\d\d(?:(?:[ -]?\d{3}){2}|(?:[ -]\d\d){3})",
+    r"[2-9]\d{9}",
+))
+
 #: Kinds in the order in which they are tried; each pattern is a Java regular expression.
 PATTERNS = {
-    "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
+    "email": r"[\p{L}\p{M}\p{N}_.+-]+@[\p{L}\p{M}\p{N}_-]+(?:\.[\p{L}\p{M}\p{N}_-]+)+",
     "address": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "card": r"(?<![\w-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])",
-    "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3,4}[ .-]\d{4}(?!\w)",
+    "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3,4}[ .-]\d{4}(?!\w)"
+             rf"|(?<![\w-])(?<!\d[.,])(?:{_NUMBERS})(?!\w)",
     "hex": r"(?<!\w)(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{16,}(?!\w)",
     "secret": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",
     "person": rf"(?<!\p{{L}})(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})",
@@ -63,6 +74,9 @@ def _pick(values: tuple[str, ...], seed: Column, number: Column | int) -> Column
 def _reshaped(entity: Column, seed: Column, kind: Column) -> Column:
     """Letters for letters and digits for digits; signs, the country code and a card's first digit stay.
 
+    So do the zeros and the first other digit of a phone number that begins
+    with zero or a country code, and the first of nine digits.
+
     Characters are numbered from the end without signs, so two spellings of
     one number get the same digits.
     """
@@ -72,13 +86,16 @@ def _reshaped(entity: Column, seed: Column, kind: Column) -> Column:
         letter = F.substring(F.lit("abcdefghijklmnopqrstuvwxyz"), draw(26) + 1, F.lit(1))
         fixed = (
             ((kind == "card") & (after == 15)) | ((kind == "phone") & (after >= 10))
+            | ((kind == "phone") & (after >= 6) & F.substring(entity, F.lit(1), place).rlike(r"^(?:\(?0+|\+)[1-9]?$"))
+            | ((kind == "phone") & (after == 8) & (place == 1))
             | ((kind == "secret") & (after >= 16))
             | ((kind == "email") & (place > F.length(entity) - F.length(F.substring_index(entity, ".", -1)))))
         return (
             F.when(fixed, char)
             .when((kind == "hex"), F.substring(F.lit("0123456789abcdef"), draw(16) + 1, F.lit(1)))
             .when(char.between("0", "9"), F.when((kind == "phone") & after.isin(6, 9), draw(8) + 2).otherwise(draw(10)).cast("string"))
-            .when(char.between("a", "z"), letter).when(char.between("A", "Z"), F.upper(letter)).otherwise(char))
+            .when(char.between("a", "z"), letter).when(char.between("A", "Z"), F.upper(letter))
+            .when(char.rlike(r"\p{L}"), letter).otherwise(char))
     chars = F.filter(F.split(entity, ""), lambda c: c != "")
     return F.array_join(F.transform(chars, lambda c, i: swap(c, i + 1)), "")
 

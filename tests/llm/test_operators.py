@@ -165,6 +165,23 @@ def test_surrogates_keep_the_format_and_stay_distinct(spark, documents):
     assert all(a.split(".")[0] == b.lower().split(".")[0] for a, b in pairs)
 
 
+def test_numbers_and_addresses_of_all_languages_are_replaced(spark):
+    # Made-up numbers and addresses.
+    found = ["+44 20 7946 0958", "06 12 34 56 78", "030 1234567", "5551234567", "612 345 678", "+49 (0)30 123456",
+             "josé@example.com", "müller@example.com", "möller@example.com", "+1 (555) 123-4567"]
+    left = ["05.12.2023", "2024-01-15", "1700000000", "3.0123456789", "no 12345"]
+    rows = [(i, f"see {t}, then") for i, t in enumerate(found + left)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = by_id(surrogates.replace_personal_data(frame, "k"), "text", "n_replaced")
+    assert [got[i][1] for i in range(len(rows))] == [1] * len(found) + [0] * len(left)
+    assert all(got[i][0] == rows[i][1] for i in range(len(found), len(rows)))
+    assert len({got[i][0] for i in range(len(found))}) == len(found)
+    assert not any(t in got[i][0] for i, t in enumerate(found)) and "ü" not in got[7][0]
+    again = by_id(surrogates.replace_personal_data(frame.sparkSession.createDataFrame(
+        [(i, t) for i, (t, _) in got.items()], "doc_id long, text string"), "k"), "n_replaced")
+    assert again == {i: n for i, (_, n) in got.items()}  # surrogates are of the same kind
+
+
 def test_toxic_words_are_learned(spark):
     rng = np.random.default_rng(1)
     rows = []
