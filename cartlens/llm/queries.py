@@ -90,3 +90,17 @@ def documents_with_surrogates(spark: SparkSession, tables_dir: str, key: str = "
     """Every document with personal data and secrets replaced; production runs pass their own ``key``."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return replace_personal_data(documents, key)
+
+
+def run_digests(found: DataFrame) -> DataFrame:
+    """What ``find_runs`` found: number of runs, the one with most periods, digests of all and of the collapsed text."""
+    # Ties go to the first run, then to the shorter period.
+    ranked = F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("exponent"),
+                                                    (-r["start"]).alias("back"), (-r["period"]).alias("shortness"), r.alias("run")))
+    most = F.array_max(ranked)["run"]
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), most["start"].alias("start"),
+        most["length"].alias("length"), most["period"].alias("period"),
+        F.floor(1000 * most["length"] / most["period"]).alias("exponent_milli"),
+        digest(F.array_join(lines, "")).alias("runs_sha256"), digest(F.col("collapsed_text")).alias("collapsed_sha256"))

@@ -1,7 +1,8 @@
 """Words and word shingles of whole texts as numpy arrays of 64-bit hashes.
 
-Words are runs of anything but ASCII white space, with A-Z lower-cased.
-``bytes.lower`` does exactly that on UTF-8 and leaves other letters alone.
+Words are runs of anything but ASCII white space, with A-Z lower-cased unless
+the caller asks for the letters as they are. ``bytes.lower`` does exactly that
+on UTF-8 and leaves other letters alone.
 """
 
 from __future__ import annotations
@@ -19,15 +20,16 @@ _WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _CHUNK_BYTES = 1 << 18
 
 
-def chunks(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Texts joined as lower-cased bytes, each followed by a line break, and where each ends.
+def chunks(texts: Iterable[str | None], lower: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Texts joined as bytes, lower-cased or not, each followed by a line break, and where each ends.
 
     A chunk holds about a quarter of a megabyte, or one text that is longer.
     """
     parts: list[bytes] = []
     size = 0
     for text in texts:
-        raw = (text or "").encode("utf-8", "replace").lower() + b"\n"
+        raw = (text or "").encode("utf-8", "replace") + b"\n"
+        raw = raw.lower() if lower else raw
         if parts and size + len(raw) > _CHUNK_BYTES:
             yield _joined(parts)
             parts, size = [], 0
