@@ -15,6 +15,7 @@ from cartlens.llm.line_dedup import drop_repeated_lines
 from cartlens.llm.lm_score import score_domain
 from cartlens.llm.near_dup import near_duplicates
 from cartlens.llm.neighbours import nearest_neighbours
+from cartlens.llm.packing import pack_documents
 from cartlens.llm.pieces import encode_decode
 from cartlens.llm.quality import score_quality
 from cartlens.llm.surrogates import replace_personal_data
@@ -92,6 +93,12 @@ def documents_with_surrogates(spark: SparkSession, tables_dir: str, key: str = "
     return replace_personal_data(documents, key)
 
 
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document goes in training sequences of 4096 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer)
+
+
 def run_digests(found: DataFrame) -> DataFrame:
     """What ``find_runs`` found: number of runs, the one with most periods, digests of all and of the collapsed text."""
     # Ties go to the first run, then to the shorter period.

@@ -20,21 +20,22 @@ _WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _CHUNK_BYTES = 1 << 18
 
 
-def chunks(texts: Iterable[str | None], lower: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def chunks(texts: Iterable[str | None], lower: bool = True,
+           size: int = _CHUNK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Texts joined as bytes, lower-cased or not, each followed by a line break, and where each ends.
 
-    A chunk holds about a quarter of a megabyte, or one text that is longer.
+    A chunk holds about ``size`` bytes, or one text that is longer.
     """
     parts: list[bytes] = []
-    size = 0
+    held = 0
     for text in texts:
         raw = (text or "").encode("utf-8", "replace") + b"\n"
         raw = raw.lower() if lower else raw
-        if parts and size + len(raw) > _CHUNK_BYTES:
+        if parts and held + len(raw) > size:
             yield _joined(parts)
-            parts, size = [], 0
+            parts, held = [], 0
         parts.append(raw)
-        size += len(raw)
+        held += len(raw)
     if parts:
         yield _joined(parts)
 
