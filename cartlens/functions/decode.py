@@ -63,13 +63,28 @@ def parse_body(value: Column | str = "value") -> Column:
 def is_json(value: Column | str = "value") -> Column:
     """Whether a body is one JSON value and nothing else.
 
-    The parser stops at the end of the first value. With the body inside an
-    array in front of a second element, text behind it breaks the array.
+    The parser stops at the end of the first value. So the body is put inside
+    an array in front of its own hash: text behind the value breaks the array,
+    and a body that closes the array itself can't name its hash.
     """
     c = F.col(value) if isinstance(value, str) else value
-    wrapped = F.concat(F.lit("["), c.cast("string"), F.lit(',"end"]'))
+    mark = F.xxhash64(c).cast("string")
+    wrapped = F.concat(F.lit("["), c.cast("string"), F.lit(',"'), mark, F.lit('"]'))
     options = {k: v for k, v in JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
-    return F.coalesce(F.size(F.from_json(wrapped, "array<string>", options)) == 2, F.lit(False))
+    parts = F.from_json(wrapped, "array<string>", options)
+    return F.coalesce(F.exists(F.array(parts), lambda p: (F.size(p) == 2) & (F.get(p, F.lit(1)) == mark)), F.lit(False))
+
+
+def once(column: Column) -> Column:
+    """``column`` as a projection that the optimizer can't copy into every place that uses it."""
+    return F.explode(F.array(column))
+
+
+def _as_written(field: Column, key: str, body: Column) -> Column:
+    """A scalar field as text; numbers with a fraction or exponent keep the spelling they have in ``body``."""
+    numbers = F.regexp_extract_all(body, F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(numbers, lambda n: n.try_cast("double") == field.try_cast("double"))
+    return F.when(field.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"), F.coalesce(F.try_element_at(same, F.lit(-1)), field)).otherwise(field)
 
 
 def decode_messages(df: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -81,7 +96,11 @@ def decode_messages(df: DataFrame, value: str = "value", keep: list[str] | None
     """
     keep = [c for c in df.columns if c != value] if keep is None else keep
     body = "__body"
-    parsed = df.select(*keep, F.when(is_json(value), parse_body(value)).alias(body))
+    text = F.col(value).cast("string")
+    fields = parse_body(value)
+    exact = F.transform(F.array(fields), lambda b: F.when(b.isNotNull(), b.withField(
+        "action", _as_written(b["action"], "action", text)).withField("email", _as_written(b["email"], "email", text))))
+    parsed = df.select(*keep, once(F.when(is_json(value), F.get(exact, F.lit(0)))).alias(body))
     pid = F.col(f"{body}.productId")
     ts = F.col(f"{body}.timestamp")
     pid_ok = pid.between(INT32_MIN, INT32_MAX)

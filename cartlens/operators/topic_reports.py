@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.dates import seconds_between, utc_date
-from cartlens.functions.decode import is_json, parse_body, with_decoded
+from cartlens.functions.decode import is_json, once, parse_body, with_decoded
 from cartlens.schemas import CORRUPT_FIELD, INT32_MAX, INT32_MIN, MAX_EPOCH_SECONDS
 
 LATE_AFTER_SECONDS = 60
@@ -60,7 +60,7 @@ def with_malformed_reason(messages: DataFrame, value: str = "value") -> DataFram
     parsed = messages.select(
         *messages.columns,
         (v.isNull() | (F.octet_length(v) == 0)).alias("__empty"),
-        F.when(is_json(v), parse_body(v)).alias("__body"),
+        once(F.when(is_json(v), parse_body(v))).alias("__body"),
     )
     body = F.col("__body")
     pid = body.getField("productId")

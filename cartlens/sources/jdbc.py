@@ -8,7 +8,13 @@ PySpark sessions only).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cartlens.operators.registration import split_by_registration
+from cartlens.streaming.sinks import stream_id
 
 
 def jdbc_scan(spark: SparkSession, url: str, table: str, properties: dict[str, str],
@@ -53,24 +59,24 @@ def _execute(spark: SparkSession, url: str, properties: dict[str, str], statemen
         conn.close()
 
 
-def append_batch(df: DataFrame, batch_id: int, url: str, table: str, properties: dict[str, str],
-                 batch_column: str = "batch_id") -> None:
-    """Append one micro-batch exactly once.
+def append_statements(table: str, staging: str, stream: str, batch_id: int) -> list[tuple[str, list]]:
+    """Statements that put a staged micro-batch in place of what an earlier attempt of it left.
 
-    Rows carry ``batch_column``; rows of the same batch left by an earlier,
-    interrupted attempt are deleted and the batch is copied in from a staging
-    table within one transaction.
+    Batch numbers begin at 0 again under a new checkpoint, so a batch is known
+    by its stream's id and its number.
     """
-    from pyspark.sql import functions as F
+    return [
+        (f"DELETE FROM {table} WHERE stream_id = ? AND batch_id = ?", [stream, batch_id]),
+        (f"INSERT INTO {table} (event_ts, product_id, email, stream_id, batch_id) "
+         f"SELECT event_ts, product_id, email, stream_id, batch_id FROM {staging}", []),
+    ]
 
-    staging = f"{table}_staging_{batch_id}"
-    df.withColumn(batch_column, F.lit(batch_id).cast("long")).write.jdbc(
-        url, staging, mode="overwrite", properties=properties)
-    _execute(df.sparkSession, url, properties, [
-        (f"DELETE FROM {table} WHERE {batch_column} = ?", [batch_id]),
-        (f"INSERT INTO {table} SELECT * FROM {staging}", []),
-    ])
-    _execute(df.sparkSession, url, properties, [(f"DROP TABLE {staging}", [])])
+
+def accepted_rows(batch: DataFrame, users: DataFrame, stream: str, batch_id: int) -> DataFrame:
+    """Log rows of the records whose email is empty or registered, marked with their stream and batch."""
+    accepted, _ = split_by_registration(batch, users)
+    return accepted.select("event_ts", "product_id", "email", F.lit(stream).alias("stream_id"),
+                           F.lit(batch_id).cast("long").alias("batch_id"))
 
 
 def replace_table(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
@@ -84,14 +90,24 @@ def replace_table(df: DataFrame, url: str, table: str, properties: dict[str, str
 
 
 class JdbcLogSink:
-    """``foreachBatch`` writer appending accepted events to a database event log."""
+    """``foreachBatch`` writer appending accepted events to a database event log, each micro-batch once.
 
-    def __init__(self, url: str, table: str, properties: dict[str, str]):
+    ``users`` returns the users table, read for every micro-batch, and
+    ``checkpoint`` is the stream's checkpoint folder, which holds its id. The
+    table has the columns event_ts, product_id, email, stream_id and batch_id.
+    """
+
+    def __init__(self, url: str, table: str, properties: dict[str, str], users: Callable[[], DataFrame], checkpoint: str):
         self.url, self.table, self.properties = url, table, properties
+        self.users, self.checkpoint = users, checkpoint
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch.select("event_ts", "product_id", "email"), batch_id, self.url, self.table,
-                     self.properties)
+        spark = batch.sparkSession
+        stream = stream_id(spark, self.checkpoint)
+        staging = f"{self.table}_staging_{stream.replace('-', '_')}"
+        accepted_rows(batch, self.users(), stream, batch_id).write.jdbc(
+            self.url, staging, mode="overwrite", properties=self.properties)
+        _execute(spark, self.url, self.properties, append_statements(self.table, staging, stream, batch_id))
 
 
 class JdbcSnapshotSink:

@@ -83,48 +83,61 @@ def _begin(writer, trigger: dict | None, partitions: int | None, spark: SparkSes
 
 
 def _start(df: DataFrame, name: str, mode: str, sink, checkpoint: str, trigger: dict | None,
-           partitions: int | None = None) -> StreamingQuery:
+           partitions: int | None = None, on_stored: Callable[[str, int], None] | None = None) -> StreamingQuery:
+    def store(batch: DataFrame, batch_id: int) -> None:
+        sink(batch, batch_id)
+        if on_stored:
+            on_stored(name, batch_id)
+
     writer = df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
-    return _begin(writer.foreachBatch(sink), trigger, partitions, df.sparkSession)
+    return _begin(writer.foreachBatch(store), trigger, partitions, df.sparkSession)
 
 
 def start_log_append(records: DataFrame, users: Callable[[], DataFrame], folders: AppFolders,
-                     trigger: dict | None = None,
-                     partitions: int | None = None) -> StreamingQuery:
+                     trigger: dict | None = None, partitions: int | None = None,
+                     on_stored: Callable[[str, int], None] | None = None) -> StreamingQuery:
     """Append records to the event log, exactly once, and mark those of unknown shoppers as rejected."""
     decoded = decode_messages(records, keep=["topic_partition", "msg_offset"])
     return _start(decoded, "log", "append", LogAppendSink(users, folders.log, folders.checkpoint("log")),
-                  folders.checkpoint("log"), trigger, partitions)
+                  folders.checkpoint("log"), trigger, partitions, on_stored)
 
 
-def start_count_snapshot(records: DataFrame, folders: AppFolders, trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
+def start_count_snapshot(records: DataFrame, folders: AppFolders, trigger: dict | None = None,
+                         partitions: int | None = None, has_copies: bool = True,
+                         on_stored: Callable[[str, int], None] | None = None) -> StreamingQuery:
     """Keep the per-product count table current, replacing it after each micro-batch."""
-    counts = trending.product_counts(record_stream(records))
+    counts = trending.product_counts(record_stream(records, has_copies))
     return _start(counts, "counts", "complete", SnapshotSink(folders.counts),
-                  folders.checkpoint("counts"), trigger, partitions)
+                  folders.checkpoint("counts"), trigger, partitions, on_stored)
 
 
 def start_tap(records: DataFrame, folders: AppFolders, trigger: dict | None = None, capture: bool = False,
-              partitions: int | None = None) -> StreamingQuery:
+              partitions: int | None = None, has_copies: bool = True) -> StreamingQuery:
     """Show parsed events per micro-batch; optionally keep what was shown."""
     sink = TapSink(folders.checkpoint("tap"), folders.tap if capture else None)
-    return _start(record_stream(records), "tap", "append", sink, folders.checkpoint("tap"),
+    return _start(record_stream(records, has_copies), "tap", "append", sink, folders.checkpoint("tap"),
                   trigger, partitions)
 
 
 def start_tracking_app(records_source: Callable[[], DataFrame], users: Callable[[], DataFrame],
                        folders: AppFolders, trigger: dict | None = None,
-                       capture_tap: bool = False,
-                       partitions: int | None = None) -> list[StreamingQuery]:
+                       capture_tap: bool = False, partitions: int | None = None,
+                       has_copies: bool = True,
+                       on_stored: Callable[[str, int], None] | None = None) -> list[StreamingQuery]:
     """Start log, counts and tap; ``records_source`` builds a fresh topic stream per query.
 
+    ``has_copies`` tells whether the source can deliver a record twice, as
+    overlapping exports do; for Kafka pass False, so no record keys are kept.
+    ``on_stored`` is called with ``log`` or ``counts`` and the number of each
+    micro-batch once its table is written, before Spark commits the batch.
+
     ``partitions`` sets the state-store partitions of a first start (size it
     to the topic's volume); restarts keep what their checkpoints recorded.
     """
     return [
-        start_log_append(records_source(), users, folders, trigger, partitions),
-        start_count_snapshot(records_source(), folders, trigger, partitions),
-        start_tap(records_source(), folders, trigger, capture_tap, partitions),
+        start_log_append(records_source(), users, folders, trigger, partitions, on_stored),
+        start_count_snapshot(records_source(), folders, trigger, partitions, has_copies, on_stored),
+        start_tap(records_source(), folders, trigger, capture_tap, partitions, has_copies),
     ]
 
 

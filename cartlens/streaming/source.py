@@ -60,12 +60,13 @@ def file_topic_stream(spark: SparkSession, folder: str, file_glob: str = "*.parq
     return reader.parquet(folder)
 
 
-def record_stream(records: DataFrame) -> DataFrame:
+def record_stream(records: DataFrame, has_copies: bool = True) -> DataFrame:
     """Decoded records, each (topic_partition, msg_offset) once.
 
-    Every key seen is kept in the state store (use the RocksDB provider for
-    large topics), so the result is exact however late or out of order records
-    arrive. A topic read from Kafka with a checkpoint has no copies.
+    Exports of a topic can overlap. Every key seen is then kept in the state
+    store (use the RocksDB provider for large topics), so the result is exact
+    however late or out of order records arrive. A topic read from Kafka with a
+    checkpoint has no copies: pass ``has_copies=False``, and no key is kept.
     """
     decoded = decode_messages(records, keep=["topic_partition", "msg_offset", "publish_ts"])
-    return decoded.dropDuplicates(["topic_partition", "msg_offset"])
+    return decoded.dropDuplicates(["topic_partition", "msg_offset"]) if has_copies else decoded

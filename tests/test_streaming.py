@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from cartlens.functions.decode import decode_messages, with_decoded
 from cartlens.operators import registration, trending
 from cartlens.plans import maintenance, reports, streams
-from cartlens.sources import event_log, storage, tables
+from cartlens.sources import event_log, jdbc, storage, tables
 from cartlens.streaming import app
 from cartlens.streaming.sinks import read_max_table, read_tap
-from cartlens.streaming.source import file_topic_stream
+from cartlens.streaming.source import file_topic_stream, record_stream
 from tests.compare import assert_same, duck_connection, normalise, spark_rows
 from tests.streaming_input import drop_last_commit, split_topic_export
 
@@ -270,3 +270,20 @@ def test_compacted_log_keeps_its_rows_and_knows_its_batches(spark, small_dir, sc
     maintenance.backfill_event_log(tables.tracking_messages(spark, small_dir), tables.users(spark, small_dir), folders.log)
     event_log.compact(spark, folders.log)
     assert rows() == before
+
+
+def test_database_log_rows_are_accepted_and_known_by_stream_and_batch(spark):
+    batch = spark.sql("""SELECT timestamp_seconds(5) event_ts, 1L product_id, email
+                         FROM VALUES (null), ('A@b.example '), ('nobody@b.example') t(email)""")
+    users = spark.sql("SELECT 'a@B.example' email")
+    rows = jdbc.accepted_rows(batch, users, "s1", 0).collect()
+    assert {(r.email, r.stream_id, r.batch_id) for r in rows} == {(None, "s1", 0), ("A@b.example ", "s1", 0)}
+    (delete, values), (insert, _) = jdbc.append_statements("log", "staged", "s1", 0)
+    assert "stream_id = ? AND batch_id = ?" in delete and values == ["s1", 0] and insert.startswith("INSERT INTO log")
+
+
+def test_a_source_without_copies_keeps_no_keys(spark, small_dir):
+    records = tables.tracking_messages(spark, small_dir)
+    plan = lambda frame: frame._jdf.queryExecution().analyzed().toString()
+    assert "Deduplicate" in plan(record_stream(records))
+    assert "Deduplicate" not in plan(record_stream(records, has_copies=False))

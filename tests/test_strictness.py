@@ -11,6 +11,7 @@ from cartlens.functions.decode import decode_messages
 from cartlens.functions.encode import encode_events
 from cartlens.functions.feed import parsed_id, rounded_price
 from cartlens.operators.topic_reports import json_key_report, with_malformed_reason
+from cartlens.plans import reports
 
 GOOD = '{"action":"add_to_cart","productId":3,"email":null,"timestamp":1790000000}'
 BODIES = [
@@ -22,6 +23,7 @@ BODIES = [
     (GOOD.replace("1790000000", "99999999999999999999"), True, "time_out_of_range"),
     (GOOD.replace(":3", ':"3"'), True, "bad_type"),
     ("[1]", True, "not_object"),
+    ('{"productId":3},"x"] junk', True, "not_object"),
 ]
 
 
@@ -44,6 +46,19 @@ def test_reasons_and_keys_need_valid_json(bodies):
         "action": 3, "productId": 3, "email": 3, "timestamp": 3}
 
 
+def test_numbers_keep_their_spelling(spark):
+    rows = [('{"email":1.50,"action":-2.0}', "1.50", "-2.0"), ('{"email":1e3,"note":"\\"email\\":1000.0"}', "1e3", None),
+            ('{"email":"1.50","note":{"email":7.0}}', "1.50", None), ('{"email":42,"action":true}', "42", "true")]
+    got = decode_messages(spark.createDataFrame([r[:1] for r in rows], "value string")).collect()
+    assert [(r.email, r.action) for r in got] == [r[1:] for r in rows]
+
+
+@pytest.mark.parametrize("job", ["decode_messages", "malformed_message_summary", "trending_products", "late_event_report"])
+def test_each_message_is_parsed_once(spark, small_dir, job):
+    plan = getattr(reports, job)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") <= 2  # the fields, and whether the body is whole
+
+
 def test_feed_ids_and_prices(spark):
     rows = [("12", "0.004999999999999999999"), ("12\n", "-1.005"), ("'12'", "7.5"), ("1x", "7.5\n")]
     got = spark.createDataFrame(rows, "id string, price string").select(
