@@ -16,24 +16,23 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PROJECTIONS = 24
-COLLISIONS = 11
-WINDOW_WIDTHS = (0.3, 0.55, 0.85, 1.15, 1.6, 1e9)
+PROJECTIONS = 64
+COLLISIONS = 33
+WINDOW_WIDTHS = (0.3, 0.55, 0.7, 0.85, 1.0, 1.15, 1.3, 1.6, 1e9)
 SAFE_WIDTH = 0.85
 SHARD_VECTORS = 8192
 QUERY_BLOCK = 8192
 
-_PRODUCTS = 128
 
-
-def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
-    rest = np.sqrt(np.maximum(longest * longest - (vectors * vectors).sum(axis=1), 0))
-    return np.concatenate([vectors, rest[:, None]], axis=1) / longest
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """The length of each vector, whatever the size of its numbers."""
+    largest = np.abs(vectors).max(axis=1, keepdims=True)
+    return largest[:, 0] * np.sqrt(((vectors / largest) ** 2).sum(axis=1))
 
 
 def search_shard(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
-                 longest: float, neighbours: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query id, vector id and score of the best of a shard for each query.
+                 neighbours: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Query id, vector id and score of the best of a shard for each query, and how many products that took.
 
     A query's windows widen until a vector as far away as the last of its best
     would collide often enough with two standard deviations to spare: that is
@@ -41,40 +40,46 @@ def search_shard(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
     """
     rng = np.random.default_rng(11)
     directions = rng.normal(size=(vectors.shape[1] + 1, PROJECTIONS))
-    places = (_lifted(vectors, longest) @ directions).T
+    longest = _lengths(vectors).max()
+    scaled = vectors / longest
+    rest = np.sqrt(np.maximum(1 - (scaled * scaled).sum(axis=1), 0))
+    places = (scaled @ directions[:-1] + rest[:, None] * directions[-1]).T
     order = np.argsort(places, axis=1)
     places = np.take_along_axis(places, order, axis=1)
-    length = np.sqrt((queries * queries).sum(axis=1, keepdims=True))
-    centres = (queries / length) @ directions[:-1]
+    length = _lengths(queries)
+    centres = (queries / length[:, None]) @ directions[:-1]
     # A lifted vector's squared distance to its query is 2 - 2 * score / (length * longest).
-    bounds = [length[:, 0] * longest * (1 - 0.5 * (width / SAFE_WIDTH) ** 2) for width in WINDOW_WIDTHS]
+    bounds = [length * longest * (1 - 0.5 * (width / SAFE_WIDTH) ** 2) for width in WINDOW_WIDTHS]
     low, high = (np.stack([[np.searchsorted(p, c) for p, c in zip(places, (centres + side * width).T)]
                            for width in WINDOW_WIDTHS]) for side in (-1, 1))
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    for start in range(0, len(queries), _PRODUCTS):
-        products = queries[start:start + _PRODUCTS] @ vectors.T  # faster than picking out verified rows one by one
-        for number, own in enumerate(query_ids[start:start + _PRODUCTS], start):
-            middle = low[0, :, number]
-            inner_low = inner_high = middle
-            counts = np.zeros(len(ids), np.int64)
-            for width, bound in enumerate(bounds):
-                outer_low, outer_high = low[width, :, number], high[width, :, number]
-                new = [order[p, a:b] for p, (a, b) in enumerate(zip(outer_low, inner_low)) if a < b]
-                new += [order[p, a:b] for p, (a, b) in enumerate(zip(inner_high, outer_high)) if a < b]
-                inner_low, inner_high = outer_low, outer_high
-                if new:
-                    counts += np.bincount(np.concatenate(new), minlength=len(ids))
-                near = np.flatnonzero((counts >= COLLISIONS) & (ids != own))
-                scores = products[number - start, near]
-                if len(near) > neighbours:
-                    last = np.partition(scores, -neighbours)[-neighbours]
-                    if last >= bound[number]:
-                        near = near[scores >= last - 1e-9]
-                        break
-            scores = (vectors[near] * queries[number]).sum(axis=1)
-            best = np.lexsort((ids[near], -scores))[:neighbours]
-            found.append((np.full(len(best), own), ids[near[best]], scores[best]))
-    return tuple(np.concatenate(x) for x in zip(*found))
+    products = 0
+    for number, own in enumerate(query_ids):
+        inner_low = inner_high = low[0, :, number]
+        counts = np.zeros(len(ids), np.int64)
+        near, scores = np.empty(0, np.int64), np.empty(0)
+        verified = ids == own
+        for width, bound in enumerate(bounds):
+            outer_low, outer_high = low[width, :, number], high[width, :, number]
+            new = [order[p, a:b] for p, (a, b) in enumerate(zip(outer_low, inner_low)) if a < b]
+            new += [order[p, a:b] for p, (a, b) in enumerate(zip(inner_high, outer_high)) if a < b]
+            inner_low, inner_high = outer_low, outer_high
+            if new:
+                counts += np.bincount(np.concatenate(new), minlength=len(ids))
+            fresh = np.flatnonzero((counts >= COLLISIONS) & ~verified)
+            verified[fresh] = True
+            products += len(fresh)
+            near = np.append(near, fresh)
+            scores = np.append(scores, vectors[fresh] @ queries[number])
+            if len(near) > neighbours and np.partition(scores, -neighbours)[-neighbours] >= bound[number]:
+                break
+        if len(near) > neighbours:
+            last = np.partition(scores, -neighbours)[-neighbours]
+            near = near[scores >= last - 1e-9 * abs(last)]
+        scores = (vectors[near] * queries[number]).sum(axis=1)
+        best = np.lexsort((ids[near], -scores))[:neighbours]
+        found.append((np.full(len(best), own), ids[near[best]], scores[best]))
+    return *(np.concatenate(x) for x in zip(*found)), products
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: str, neighbours: int = 20,
@@ -99,10 +104,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, neighbours: int = 20,
         .where(F.exists("v", lambda x: x != 0))
         .withColumn("size", F.size("v")).dropDuplicates(["id"])
     )
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
-    shape = usable.agg(F.count("*"), F.count_if("asks"), F.max(norm)).first()
+    shape = usable.agg(F.count("*"), F.count_if("asks")).first()
     shards, blocks = max(1, -(-shape[0] // SHARD_VECTORS)), max(1, -(-shape[1] // QUERY_BLOCK))
-    longest = shape[2] or 1.0
     number = lambda parts: F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
     every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     candidates = usable.withColumn("shard", number(shards)).withColumn("block", every(blocks))
@@ -112,7 +115,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, neighbours: int = 20,
         if not len(asked) or not len(held):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         found = search_shard(asked["id"].to_numpy(), np.stack(asked["v"]), held["id"].to_numpy(),
-                             np.stack(held["v"]), longest, neighbours)
+                             np.stack(held["v"]), neighbours)
         return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), found)))
 
     keys = ["size", "shard", "block"]

@@ -159,10 +159,11 @@ def find_runs(documents: DataFrame, id_column: str = "doc_id", text_column: str
     an empty ``collapsed_text``. All rows stay, repeated ones and those without
     an id too, with all their other columns.
 
-    The search shuffles only stretches that repeat; then every text is shuffled
-    once to meet its runs. A document's runs are fewer than its words, so one
-    row can hold them. Tiles are solved where their text lies: sending them
-    elsewhere would cost more than solving them.
+    Only stretches that repeat are shuffled, and then the texts that hold any,
+    to meet their runs; all other texts are finished where they lie. The price
+    is that texts are searched once for each of these steps. A document's runs
+    are fewer than its words, so one row can hold them. Tiles are solved where
+    their text lies: sending them elsewhere would cost more than solving them.
     """
     text = F.col(text_column).cast("string")
     # Two hashes of id and text name a row; equal rows have equal runs.
@@ -170,14 +171,21 @@ def find_runs(documents: DataFrame, id_column: str = "doc_id", text_column: str
         F.struct("*").alias("document"), text.alias("text"),
         F.xxhash64(id_column, text).alias("low"), F.xxhash64(F.lit(1), text, id_column).alias("high"))
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = text_stretches(batch["text"].tolist(), tile_words)
-            ids = batch[["low", "high"]].iloc[found.pop("text").to_numpy()]
-            yield pd.concat([ids.reset_index(drop=True), found], axis=1)
-
-    pieces = keyed.select("low", "high", "text").mapInPandas(
-        search, "low long, high long, start long, stop long, period long")
+    @F.pandas_udf("starts array<long>, stops array<long>, periods array<long>")
+    def search(texts: pd.Series) -> pd.DataFrame:
+        found = text_stretches(texts.tolist(), tile_words)
+        columns = {name: [np.empty(0, np.int64)] * len(texts) for name in ("starts", "stops", "periods")}
+        for text, rows in found.groupby("text"):
+            for name, values in zip(columns, (rows["start"], rows["stop"], rows["period"])):
+                columns[name][text] = values.to_numpy()
+        return pd.DataFrame(columns)
+
+    searched = keyed.withColumn("found", search("text"))
+    repeats = F.size("found.starts") > 0
+    piece = F.explode(F.arrays_zip("found.starts", "found.stops", "found.periods")).alias("piece")
+    pieces = searched.select("low", "high", piece).select(
+        "low", "high", F.col("piece.starts").alias("start"), F.col("piece.stops").alias("stop"),
+        F.col("piece.periods").alias("period"))
     by_period = Window.partitionBy("low", "high", "period").orderBy("start", "stop")
     # Stretches of one period are one where the words that equal later ones overlap or touch.
     reached = F.max(F.col("stop") - F.col("period")).over(by_period.rowsBetween(Window.unboundedPreceding, -1))
@@ -196,5 +204,7 @@ def find_runs(documents: DataFrame, id_column: str = "doc_id", text_column: str
         return pd.Series([without_repeats(*row) for row in zip(texts, starts, lengths, periods)], dtype=object)
 
     none = F.array().cast("array<struct<start:bigint,length:bigint,period:bigint>>")
-    return keyed.join(runs, ["low", "high"], "left").withColumn("runs", F.coalesce("runs", none)).select(
+    repeating = searched.where(repeats).drop("found").join(runs, ["low", "high"], "left")
+    others = searched.where(~repeats).drop("found").withColumn("runs", none)
+    return repeating.withColumn("runs", F.coalesce("runs", none)).unionByName(others).select(
         "document.*", "runs", collapse("text", "runs.start", "runs.length", "runs.period").alias("collapsed_text"))

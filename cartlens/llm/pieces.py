@@ -37,11 +37,13 @@ def _chunk_pattern(pieces: Iterable[str]) -> re.Pattern[str]:
     """Cuts a text where no piece reaches across.
 
     That is before a run of spaces, around characters that no piece holds, and
-    between a letter and a sign that no piece has behind a letter.
+    between a letter and a sign that no piece has behind a letter. Numerals like
+    a raised two count as letters in both places.
     """
+    letter = re.compile(r"[^\W\d_]")
     signs = [c for c in map(chr, range(128)) if not c.isalnum() and c != "_"]
     held = set("".join(pieces))
-    behind_letter = {b for piece in pieces for a, b in zip(piece, piece[1:]) if a.isalpha()}
+    behind_letter = {b for piece in pieces for a, b in zip(piece, piece[1:]) if letter.match(a)}
     alone = re.escape("".join(c for c in signs if c not in held))
     after = re.escape("".join(c for c in signs if c not in behind_letter))
     return re.compile(

@@ -4,7 +4,8 @@ Each e-mail address, phone or card number, network address, secret and titled
 name becomes another of the same kind and format. Surrogates follow from a
 secret key and the entity itself, so an entity has the same one everywhere.
 Where two entities would share a surrogate, or a surrogate is an entity that
-really occurs, another one is drawn until all are distinct.
+really occurs, another one is drawn until all are distinct. From the third draw
+on surrogates grow longer, so there is always a free one.
 """
 
 from __future__ import annotations
@@ -39,7 +40,8 @@ _NUMBERS = "|".join((
 
 #: Kinds in the order in which they are tried; each pattern is a Java regular expression.
 PATTERNS = {
-    "email": r"[\p{L}\p{M}\p{N}_.+-]+@[\p{L}\p{M}\p{N}_-]+(?:\.[\p{L}\p{M}\p{N}_-]+)+",
+    # Lengths are those that mail allows. The look behind and the possessive signs let each word be read only once.
+    "email": r"(?<![\p{L}\p{M}\p{N}_.+-])[\p{L}\p{M}\p{N}_.+-]{1,64}+@[\p{L}\p{M}\p{N}_-]{1,63}+(?:\.[\p{L}\p{M}\p{N}_-]{1,63}+){1,126}+",
     "address": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "card": r"(?<![\w-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])",
     "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3,4}[ .-]\d{4}(?!\w)"
@@ -92,7 +94,6 @@ def _reshaped(entity: Column, seed: Column, kind: Column) -> Column:
             | ((kind == "email") & (place > F.length(entity) - F.length(F.substring_index(entity, ".", -1)))))
         return (
             F.when(fixed, char)
-            .when((kind == "hex"), F.substring(F.lit("0123456789abcdef"), draw(16) + 1, F.lit(1)))
             .when(char.between("0", "9"), F.when((kind == "phone") & after.isin(6, 9), draw(8) + 2).otherwise(draw(10)).cast("string"))
             .when(char.between("a", "z"), letter).when(char.between("A", "Z"), F.upper(letter))
             .when(char.rlike(r"\p{L}"), letter).otherwise(char))
@@ -100,7 +101,7 @@ def _reshaped(entity: Column, seed: Column, kind: Column) -> Column:
     return F.array_join(F.transform(chars, lambda c, i: swap(c, i + 1)), "")
 
 
-def _name(entity: Column, seed: Column) -> Column:
+def _name(entity: Column, seed: Column, longer: Column) -> Column:
     """A name of the same gender and script, with the title and the number of words kept."""
     title = F.substring_index(entity, " ", 1)
     male = F.rtrim(title, F.lit(".")).isin(*MALE_TITLES)
@@ -110,7 +111,7 @@ def _name(entity: Column, seed: Column) -> Column:
         given = F.when(male, _pick(GIVEN_NAMES["male", script], seed, 1)).otherwise(
             _pick(GIVEN_NAMES["female", script], seed, 1))
         family = F.initcap(F.array_join(F.transform(
-            F.sequence(F.lit(2), F.lit(5)), lambda i: _pick(SYLLABLES[script], seed, i)), ""))
+            F.sequence(F.lit(2), 5 + longer), lambda i: _pick(SYLLABLES[script], seed, i)), ""))
         return F.concat(title, F.lit(" "), F.when(two, F.concat(given, F.lit(" "))).otherwise(""), family)
     return F.when(entity.rlike(r"\p{IsCyrillic}$"), words("cyrillic")).otherwise(words("latin"))
 
@@ -120,10 +121,16 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     kind = _kind(entity)
     seed = F.sha2(F.concat_ws("|", F.lit(key), kind, _canonical(entity), attempt.cast("string")), 256)
     octet = lambda i: F.pmod(F.xxhash64(seed, F.lit(i)), F.lit(254)) + 1
+    longer = F.greatest(attempt - 1, F.lit(0)).cast("int")
+    more = F.substring(seed, F.lit(1), longer)
+    in_letters, in_digits = (F.translate(more, *signs) for signs in (("0123456789", "ghijklmnop"), ("abcdef", "012345")))
+    reshaped = _reshaped(entity, seed, kind)
     return (
         F.when(kind == "address", F.concat_ws(".", *[octet(i).cast("string") for i in range(4)]))
-        .when(kind == "person", _name(entity, seed))
-        .otherwise(_reshaped(entity, seed, kind)))
+        .when(kind == "person", _name(entity, seed, longer))
+        .when(kind == "hex", F.substring(F.repeat(seed, F.ceil(F.length(entity) / 64).cast("int")), F.lit(1), F.length(entity)))
+        .when(kind == "email", F.concat(in_letters, reshaped))
+        .otherwise(F.concat(reshaped, in_digits)))
 
 
 def _redrawn(entities: DataFrame, key: str) -> DataFrame:
