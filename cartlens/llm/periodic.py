@@ -180,7 +180,8 @@ def find_runs(documents: DataFrame, id_column: str = "doc_id", text_column: str
                 columns[name][text] = values.to_numpy()
         return pd.DataFrame(columns)
 
-    searched = keyed.withColumn("found", search("text"))
+    # Called nondeterministic so that the optimizer runs it once for each step instead of copying it into filters.
+    searched = keyed.withColumn("found", search.asNondeterministic()("text"))
     repeats = F.size("found.starts") > 0
     piece = F.explode(F.arrays_zip("found.starts", "found.stops", "found.periods")).alias("piece")
     pieces = searched.select("low", "high", piece).select(
