@@ -9,7 +9,7 @@ cents-rounded value lies below 10^8 in absolute value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.feed import feed_rejection_reason, parsed_id, rounded_price
@@ -77,6 +77,24 @@ def load_catalog(feed: DataFrame, products: DataFrame) -> tuple[DataFrame, DataF
     return accepted, rejected
 
 
+def catalog_history(feed: DataFrame, products: DataFrame) -> DataFrame:
+    """product_id, from_line, to_line and the values of every version of each catalog entry.
+
+    The first version is the product's row in the catalog, whose ``from_line``
+    is null. Each valid feed line makes a new one unless it changes nothing.
+    Versions without ``to_line`` are the current ones: what :func:`merge_catalog`
+    makes of the same feed.
+    """
+    values = ["name", "description", "price", "image_url"]
+    lines = _typed(checked_feed(feed).where(F.col("reason").isNull()))
+    rows = lines.unionByName(products.select(F.lit(None).cast("long").alias("feed_line"), *PRODUCT_COLUMNS))
+    in_order = Window.partitionBy("product_id").orderBy(F.col("feed_line").asc_nulls_first())
+    value = F.struct(*values)
+    changed = F.lag(F.lit(1)).over(in_order).isNull() | ~value.eqNullSafe(F.lag(value).over(in_order))
+    return rows.withColumn("changed", changed).where("changed").select(
+        "product_id", F.col("feed_line").alias("from_line"), F.lead("feed_line").over(in_order).alias("to_line"), *values)
+
+
 def merge_catalog(feed: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(merged catalog, rejected lines) for an upsert of the feed.
 
@@ -142,3 +160,17 @@ SELECT product_id, name, description, price, image_url FROM products
 WHERE product_id NOT IN (SELECT id FROM w)
 UNION ALL
 SELECT id, name, description, price_value, image_url FROM w"""
+
+
+CATALOG_HISTORY_SQL = VALID_FEED_SQL + """,
+rows AS (
+    SELECT product_id, NULL::BIGINT AS line, name, description, price, image_url FROM products
+    UNION ALL SELECT id, feed_line, name, description, price_value, image_url FROM v
+), compared AS (
+    SELECT *, row_number() OVER w > 1 AND lag((name, description, price, image_url)) OVER w
+                  IS NOT DISTINCT FROM (name, description, price, image_url) AS same
+    FROM rows WINDOW w AS (PARTITION BY product_id ORDER BY line NULLS FIRST)
+)
+SELECT product_id, line AS from_line, lead(line) OVER (PARTITION BY product_id ORDER BY line NULLS FIRST) AS to_line,
+       name, description, price, image_url
+FROM compared WHERE NOT same"""

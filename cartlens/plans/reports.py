@@ -19,12 +19,15 @@ from cartlens.operators import (
     activity,
     affinity,
     catalog,
+    cohorts,
     list_hits,
     personal,
     quality,
     recommend,
     registration,
     sessions,
+    shifts,
+    similar_names,
     sketches,
     topic_reports,
     trending,
@@ -277,6 +280,26 @@ def recent_list_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return list_hits.recent_list_hits(decoded_records(spark, tables_dir, fields, keep=[]))
 
 
+def retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the shoppers who first came in a given week are active again in each later week."""
+    return cohorts.retention_cohorts(tables.tracking_log(spark, tables_dir))
+
+
+def demand_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product, the day on which its demand changed most for good, and how much."""
+    return shifts.demand_shifts(tables.tracking_log(spark, tables_dir))
+
+
+def similar_product_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likely double entries in the catalog: products with the same name or names one typing slip apart."""
+    return similar_names.similar_product_names(tables.products(spark, tables_dir))
+
+
+def catalog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version that each catalog entry has had, with the feed lines that began and ended it."""
+    return catalog.catalog_history(tables.product_feed(spark, tables_dir), tables.products(spark, tables_dir))
+
+
 # --- building blocks as jobs ----------------------------------------------------------
 
 def last_interaction(spark: SparkSession, tables_dir: str) -> DataFrame:

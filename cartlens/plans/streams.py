@@ -107,7 +107,6 @@ def running_trending_top3(spark: SparkSession, tables_dir: str) -> DataFrame:
                                f"{root}/tables/trending", f"{root}/checkpoints/top3", ONCE,
                                partitions=_parallelism(spark))
     app.run_together(spark, [q])
-    nothing = spark.createDataFrame([], COUNTS_SCHEMA)
     df = storage.read_snapshot(spark, f"{root}/tables/trending")
     if df is None:
         df = trending.trending_products(spark.createDataFrame([], COUNTS_SCHEMA), tables.products(spark, tables_dir))

@@ -1,8 +1,24 @@
 """Each batch report equals its reference SQL, on regular and on odd tables."""
 
+import itertools
+import re
+from collections import Counter
+
 import pytest
 
-from cartlens.operators import activity, catalog, list_hits, personal, quality, registration, topic_reports, trending
+from cartlens.operators import (
+    activity,
+    catalog,
+    cohorts,
+    list_hits,
+    personal,
+    quality,
+    registration,
+    shifts,
+    similar_names,
+    topic_reports,
+    trending,
+)
 from cartlens.plans import maintenance, reports, streams
 from tests.compare import assert_same, duck_connection
 
@@ -37,6 +53,9 @@ CASES = {
     "recent_list_hits": (reports.recent_list_hits, list_hits.RECENT_LIST_HITS_SQL),
     "topic_replay": (maintenance.topic_replay, maintenance.TOPIC_REPLAY_SQL),
     "storefront_refresh": (streams.storefront_refresh, streams.STOREFRONT_REFRESH_SQL),
+    "retention_cohorts": (reports.retention_cohorts, cohorts.RETENTION_COHORTS_SQL),
+    "demand_shifts": (reports.demand_shifts, shifts.DEMAND_SHIFTS_SQL),
+    "catalog_history": (reports.catalog_history, catalog.CATALOG_HISTORY_SQL),
     "catalog_page": (reports.catalog_page, catalog.CATALOG_PAGE_SQL),
 }
 
@@ -51,3 +70,21 @@ def test_report_matches_reference(spark, mid_dir, name):
 def test_report_on_odd_tables(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd_dir), duck_connection(odd_dir), sql)
+
+
+def one_slip(a, b):
+    swaps = {a[:i] + a[i + 1] + a[i] + a[i + 2:] for i in range(len(a) - 1)}
+    shorter, longer = sorted((a, b), key=len)
+    drops = {longer[:i] + longer[i + 1:] for i in range(len(longer))}
+    return b in swaps or shorter in drops or (len(a) == len(b) and sum(x != y for x, y in zip(a, b)) == 1)
+
+
+def test_similar_names_equal_all_pairs(spark):
+    words = ["".join(w) for n in range(5) for w in itertools.product("abé", repeat=n)]
+    names = [*words, " A  b", "a b ", "AB", "bbbb bbbb", "bbbbbbbb", "🙂a", "a🙂"]
+    products = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "product_id long, name string")
+    counts = Counter(re.sub(" +", " ", n.lower()).strip() for n in names)
+    wanted = {(a, b, counts[a], counts[b]) for a, b in itertools.combinations(sorted(counts), 2) if one_slip(a, b)}
+    wanted |= {(a, a, n, n) for a, n in counts.items() if n > 1}
+    got = [tuple(r) for r in similar_names.similar_product_names(products).collect()]
+    assert len(got) == len(set(got)) and set(got) == wanted
