@@ -113,6 +113,16 @@ def running_trending_top3(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.orderBy("rank")
 
 
+def abandoned_cart_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic and keep the products that shoppers added and didn't buy within a day; return the final table."""
+    root = run_dir(spark, "abandoned_carts")
+    table = f"{root}/tables/abandoned_carts"
+    q = app.start_abandoned_carts(_topic(spark, tables_dir), table, f"{root}/checkpoints/abandoned_carts", ONCE,
+                                  partitions=_parallelism(spark))
+    app.run_together(spark, [q])
+    return _snapshot_or_empty(spark, table, "email string, product_id long, added_ts timestamp")
+
+
 def running_last_interaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep each shopper's latest event time per product; return the final serving table."""
     root = run_dir(spark, "last_interaction")

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlens.functions.decode import decode_messages
 from cartlens.functions.emails import canonical_email
-from cartlens.operators import trending
+from cartlens.operators import reminders, trending
 from cartlens.streaming.sinks import LogAppendSink, MaxMergeSink, SnapshotSink, TapSink
 from cartlens.streaming.source import record_stream
 
@@ -150,6 +150,19 @@ def start_running_top3(records: DataFrame, products: Callable[[], DataFrame], ta
     return _start(counts, "trending_top3", "complete", sink, checkpoint, trigger, partitions)
 
 
+def start_abandoned_carts(records: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None,
+                          partitions: int | None = None) -> StreamingQuery:
+    """Keep the table of carts to remind shoppers of, made anew after each micro-batch.
+
+    A late purchase or add thus takes back a reminder that it disproves. The
+    state holds the cart times of each shopper and product; as sets, so copies
+    of a record need no state of their own.
+    """
+    moments = reminders.cart_moments(decode_messages(records, keep=["publish_ts"]))
+    return _start(moments, "abandoned_carts", "complete", SnapshotSink(table_dir, reminders.abandoned_carts),
+                  checkpoint, trigger, partitions)
+
+
 def start_running_last_interaction(records: DataFrame, table_dir: str, checkpoint: str,
                                    trigger: dict | None = None, partitions: int | None = None,
                                    compact_every: int = 20) -> StreamingQuery:

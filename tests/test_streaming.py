@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlens.functions.decode import decode_messages, with_decoded
-from cartlens.operators import registration, trending
+from cartlens.operators import registration, reminders, trending
 from cartlens.plans import maintenance, reports, streams
 from cartlens.sources import event_log, jdbc, storage, tables
 from cartlens.streaming import app
@@ -287,3 +288,36 @@ def test_a_source_without_copies_keeps_no_keys(spark, small_dir):
     plan = lambda frame: frame._jdf.queryExecution().analyzed().toString()
     assert "Deduplicate" in plan(record_stream(records))
     assert "Deduplicate" not in plan(record_stream(records, has_copies=False))
+
+
+# Made-up messages: action, email, product, hour of the event, hour of its arrival.
+CART_EVENTS = [
+    ("add_to_cart", "Ann@b.example ", 1, 0, 0), ("purchase", "ann@b.example", 1, 30, 30),  # bought too late
+    ("add_to_cart", "ann@b.example", 2, 1, 1), ("purchase", "ann@b.example", 2, 25, 60),  # bought in time, known late
+    ("add_to_cart", "ann@b.example", 3, 2, 2), ("add_to_cart", "ann@b.example", 3, 10, 10),  # only the second add counts
+    ("add_to_cart", "bob@b.example", 1, 50, 50),  # the day isn't over
+    ("add_to_cart", "bob@b.example", 2, 9, 8),  # dated after its arrival
+    ("look", None, None, 61, 61),
+]
+
+
+def test_reminders_stand_only_while_nothing_was_bought(spark, scratch):
+    rows = [(0, i, arrived, f'{{"action":"{a}","email":{json.dumps(e)},"productId":{json.dumps(p)},"timestamp":{3600 * at}}}')
+            for i, (a, e, p, at, arrived) in enumerate(CART_EVENTS)]
+    frame = spark.createDataFrame(rows, "topic_partition int, msg_offset long, hour long, value string").select(
+        "topic_partition", "msg_offset", F.timestamp_seconds(F.col("hour") * 3600).alias("publish_ts"),
+        F.lit("t").alias("topic"), F.lit(None).cast("binary").alias("msg_key"), F.col("value").cast("binary").alias("value"))
+    seen = []
+    for last in (40, 61):
+        frame.where(F.unix_seconds("publish_ts") <= last * 3600).coalesce(1).write.mode(
+            "append").parquet(f"{scratch}/in")
+        app.run_together(spark, [app.start_abandoned_carts(_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/c", ONCE)])
+        found = storage.read_snapshot(spark, f"{scratch}/out")
+        seen.append({(r.email, r.product_id, r.at // 3600) for r in found.withColumn("at", F.unix_seconds("added_ts")).collect()})
+    ann = "ann@b.example"
+    # At first the latest arrival is hour 30, so the day after hour 10 isn't over.
+    assert seen == [{(ann, 1, 0), (ann, 2, 1)}, {(ann, 1, 0), (ann, 3, 10)}]
+
+
+def test_reminders_equal_the_reference(spark, mid_dir):
+    assert_same(streams.abandoned_cart_alerts(spark, mid_dir), duck_connection(mid_dir), reminders.ABANDONED_CARTS_SQL)
