@@ -20,6 +20,7 @@ from cartlens.functions.emails import canonical_email
 # 0.4% per day (the 2% bound is five errors away).
 PRODUCT_USERS_LGK = 14
 DAILY_USERS_LGK = 16
+ROLLING_USERS_LGK = 14
 
 
 def distinct_estimate(col, lgk: int):
@@ -63,6 +64,27 @@ def approx_heavy_products(log: DataFrame, share: float = 0.01, tracked: int = 10
     )
 
 
+def daily_shopper_sketches(log: DataFrame) -> DataFrame:
+    """event_date and a sketch of the day's shoppers; days add up by merging sketches."""
+    return log.where("event_ts IS NOT NULL").groupBy(utc_date("event_ts").alias("event_date")).agg(
+        F.hll_sketch_agg(canonical_email("email"), F.lit(ROLLING_USERS_LGK)).alias("shoppers"))
+
+
+def rolling_active_users(days: DataFrame) -> DataFrame:
+    """event_date, users_7d, users_28d from one stored sketch for each day.
+
+    Each day's sketch goes to the dates whose last 7 or 28 days hold it, so no
+    event is read again. Estimates lie within a few per cent.
+    """
+    ahead = days.select("event_date", "shoppers", F.explode(F.sequence(F.lit(0), F.lit(27))).alias("later")).select(
+        F.date_add("event_date", F.col("later")).alias("event_date"), "shoppers", "later")
+    estimate = lambda sketches: F.coalesce(
+        F.hll_sketch_estimate(F.hll_union_agg(sketches)).cast("double"), F.lit(0.0))
+    merged = ahead.join(days.select("event_date"), "event_date", "left_semi").groupBy("event_date")
+    return merged.agg(estimate(F.when(F.col("later") < 7, F.col("shoppers"))).alias("users_7d"),
+                      estimate(F.col("shoppers")).alias("users_28d"))
+
+
 # Exact figures the estimates are tested against (DuckDB).
 EXACT_DISTINCT_USERS_PER_PRODUCT_SQL = """
 SELECT product_id, CAST(count(DISTINCT lower(rtrim(email))) AS DOUBLE) AS users

@@ -18,7 +18,7 @@ from cartlens.functions.dates import utc_date
 from cartlens.functions.emails import canonical_email
 from cartlens.functions.decode import decode_messages, decode_records, with_decoded
 from cartlens.functions.encode import encode_events, wire_message
-from cartlens.operators import catalog, personal, registration, trending
+from cartlens.operators import catalog, personal, registration, sketches, trending
 from cartlens.schemas import EVENT_LOG_SCHEMA, PRODUCT_COLUMNS, PRODUCT_SCHEMA
 from cartlens.session import run_dir
 from cartlens.sources import event_log, storage, tables
@@ -109,6 +109,18 @@ def topic_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- count and serving tables ----------------------------------------------------
 
+def add_shopper_days(log: DataFrame, days_dir: str) -> None:
+    """Store a sketch of each day's shoppers; call it with the events of days that ``days_dir`` lacks."""
+    sketches.daily_shopper_sketches(log).coalesce(1).write.mode("append").parquet(days_dir)
+
+
+def rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated shoppers of the last 7 and 28 days as of each day, from stored daily sketches."""
+    days_dir = f"{run_dir(spark, 'shopper_days')}/days"
+    add_shopper_days(tables.tracking_log(spark, tables_dir), days_dir)
+    return sketches.rolling_active_users(spark.read.parquet(days_dir))
+
+
 def counts_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the count table from the stored log, replacing it whole; return it."""
     table = f"{run_dir(spark, 'counts_from_log')}/product_counts"

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from cartlens.operators import affinity, sessions, sketches
 from cartlens.operators.recommend import interactions, recommend, train
-from cartlens.plans import reports
+from cartlens.plans import maintenance, reports
 from cartlens.sources import tables
 from tests.compare import assert_same, duck_connection
 
@@ -34,6 +36,30 @@ def test_daily_active_users(spark, mid_dir, odd_dir):
         assert ok >= 0.99 * len(want)
 
 
+def test_rolling_active_users(spark, tmp_path, mid_dir, odd_dir):
+    for folder in (mid_dir, odd_dir):
+        seen = {}
+        for day, email in duck_connection(folder).execute("""
+                SELECT DISTINCT CAST(timezone('UTC', event_ts) AS DATE), lower(rtrim(email)) FROM tracking_log
+                WHERE event_ts IS NOT NULL""").fetchall():
+            seen.setdefault(day, set()).update({email} - {None})
+        got = {r.event_date: (r.users_7d, r.users_28d) for r in maintenance.rolling_active_users(spark, folder).collect()}
+        assert set(got) == set(seen)
+        for day, estimates in got.items():
+            for length, estimate in zip((7, 28), estimates):
+                exact = len(set().union(*(seen.get(day - dt.timedelta(n), set()) for n in range(length))))
+                assert abs(estimate - exact) <= 0.05 * exact
+
+
+def test_a_new_day_is_added_without_the_old_events(spark, tmp_path, mid_dir):
+    log = tables.tracking_log(spark, mid_dir)
+    last = log.agg(F.date_trunc("day", F.max("event_ts"))).first()[0]
+    for days in (log.where(F.col("event_ts") < last), log.where(F.col("event_ts") >= last)):
+        maintenance.add_shopper_days(days, f"{tmp_path}/days")
+    in_steps = sketches.rolling_active_users(spark.read.parquet(f"{tmp_path}/days")).collect()
+    assert sorted(in_steps) == sorted(maintenance.rolling_active_users(spark, mid_dir).collect())
+
+
 def test_heavy_products(spark, mid_dir, odd_dir):
     for folder in (mid_dir, odd_dir):
         exact = _exact(duck_connection(folder), sketches.EXACT_PRODUCT_COUNTS_SQL)
