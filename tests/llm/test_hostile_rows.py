@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import string
 
 import numpy as np
@@ -68,6 +69,29 @@ def test_surrogates_grow_when_all_short_ones_are_taken(spark):
     assert len(new) == len(taken) and not new & set(taken)
 
 
+def test_names_keep_one_surrogate_throughout(spark):
+    # Made-up people.
+    texts = ["Mr. John Smith met Mr John Smith. Mr. Smith left, and Smith's John slept.", "Ask Ms. Smith or SMITHSON.",
+             "Frau Berg-Stein, later Stein", "Anna McDonald and Mr. J. O'Brien; O'Brien wrote to Smith@b.example",
+             "г-н Иван Петров, Петров", "Smith and Anna are unknown here", "Mr. and Mrs. are titles", "Mr. " + "X" * 100_000]
+    got = replaced(spark, texts)
+    assert [n for _, n in got] == [5, 1, 2, 4, 2, 0, 0, 1]
+    given, family = re.match(r"Mr\. (\w+) (\w+) met", got[0][0]).groups()
+    assert got[0][0] == texts[0].replace("John", given).replace("Smith", family)
+    assert got[1][0] == f"Ask Ms. {family} or SMITHSON."
+    assert re.fullmatch(r"Frau (\w+)-(?!\1)(\w+), later \2", got[2][0])
+    assert re.fullmatch(r"(?!Anna)\w+ (?!Mc)\w+ and Mr\. J\. (\w+); \1 wrote to (?!Smith)\w+@\w\.example", got[3][0])
+    assert re.fullmatch(r"г-н (?!Иван)[а-яА-Я]+ ([а-яА-Я]+), \1", got[4][0]) and "Петров" not in got[4][0]
+    assert [text for text, _ in got[5:7]] == texts[5:7]
+
+
+def test_more_given_names_than_the_list_holds_stay_distinct(spark):
+    # Made-up people with forty different given names.
+    names = [f"{a}{b}ro" for a in "BCDFGHKL" for b in "aeiou"]
+    new = [text.split()[1] for text, _ in replaced(spark, [f"Mr. {n} Berg" for n in names])]
+    assert len(set(new)) == len(names) and not set(new) & set(names)
+
+
 def test_every_stage_takes_odd_rows(spark, tmp_path):
     words = [f"w{i}" for i in range(80)]
     item = " ".join(f"item{i}" for i in range(30))
