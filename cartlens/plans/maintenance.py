@@ -32,7 +32,7 @@ def seed_event_log(history: DataFrame, log_dir: str) -> None:
     keyed = history.select(
         *(F.lit(None).cast(fields[k]).alias(k) for k in event_log.KEYS),
         *EVENT_LOG_SCHEMA.fieldNames(), F.lit(True).alias("accepted"))
-    storage.append_batch(keyed, f"{log_dir}/writer=history", 0)
+    keyed.write.parquet(f"{log_dir}/writer=history")
 
 
 def backfill_event_log(records: DataFrame, users: DataFrame, log_dir: str) -> None:
@@ -42,7 +42,7 @@ def backfill_event_log(records: DataFrame, users: DataFrame, log_dir: str) -> No
     are skipped, so running it again adds nothing.
     """
     decoded = decode_records(records, ["event_ts", "product_id", "email"], keep=[])
-    event_log.append_records(decoded, users, log_dir, f"backfill-{uuid.uuid4().hex}", 0)
+    event_log.append_records(decoded, users, log_dir, f"backfill-{uuid.uuid4().hex}")
 
 
 def backfill_tracking_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,13 +124,12 @@ def rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def counts_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the count table from the stored log, replacing it whole; return it."""
     table = f"{run_dir(spark, 'counts_from_log')}/product_counts"
-    storage.write_snapshot(trending.product_counts(tables.tracking_log(spark, tables_dir)), table, 0)
+    storage.write_snapshot(trending.product_counts(tables.tracking_log(spark, tables_dir)), table)
     return storage.read_snapshot(spark, table)
 
 
-def write_recent_products_serving(result: DataFrame, table_dir: str, version: int,
-                                  partitions: int | None = None) -> None:
-    """Write the all-shopper recents as a serving table, ordered by email.
+def write_recent_products_serving(result: DataFrame, table_dir: str, partitions: int | None = None) -> None:
+    """Write the all-shopper recents as the next version of a serving table, ordered by email.
 
     Range partitioning and sorting by canonical email keep each file and row
     group to a narrow email range, so a one-shopper lookup
@@ -138,7 +137,7 @@ def write_recent_products_serving(result: DataFrame, table_dir: str, version: in
     """
     n = partitions or result.sparkSession.sparkContext.defaultParallelism
     laid_out = result.repartitionByRange(n, "email").sortWithinPartitions("email", "rank")
-    storage.write_snapshot(laid_out, table_dir, version)
+    storage.write_snapshot(laid_out, table_dir)
 
 
 def lookup_recent_products(spark: SparkSession, table_dir: str, email: str) -> DataFrame:
@@ -156,7 +155,7 @@ def recent_products_all_users(spark: SparkSession, tables_dir: str) -> DataFrame
     table = f"{run_dir(spark, 'recent_products')}/recent_products"
     result = personal.recent_products_all_users(tables.tracking_log(spark, tables_dir),
                                                 tables.products(spark, tables_dir))
-    write_recent_products_serving(result, table, 0)
+    write_recent_products_serving(result, table)
     return storage.read_snapshot(spark, table)
 
 
@@ -199,13 +198,12 @@ def load_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   f"{root}/rejected_feed_lines", f"{root}/accepted_feed_lines")
 
 
-def merge_feed_into_catalog(spark: SparkSession, feed: DataFrame, catalog_dir: str, quarantine_dir: str,
-                            version: int) -> DataFrame:
-    """Upsert the feed into the catalog snapshot table as a new version; return it."""
+def merge_feed_into_catalog(spark: SparkSession, feed: DataFrame, catalog_dir: str, quarantine_dir: str) -> DataFrame:
+    """Upsert the feed into the catalog as its next version; return it."""
     current = storage.read_snapshot(spark, catalog_dir, PRODUCT_SCHEMA)
     merged, rejected = catalog.merge_catalog(feed, current)
-    storage.write_snapshot(merged, catalog_dir, version)
-    storage.write_snapshot(rejected, quarantine_dir, version)
+    storage.write_snapshot(merged, catalog_dir)
+    storage.write_snapshot(rejected, quarantine_dir)
     return storage.read_snapshot(spark, catalog_dir, PRODUCT_SCHEMA)
 
 
@@ -213,8 +211,8 @@ def catalog_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the raw feed into a copy of the catalog; return the merged catalog."""
     root = run_dir(spark, "catalog_merge")
     catalog_dir, quarantine_dir = f"{root}/catalog", f"{root}/rejected_feed_lines"
-    storage.write_snapshot(tables.products(spark, tables_dir).select(*PRODUCT_COLUMNS), catalog_dir, 0)
-    return merge_feed_into_catalog(spark, tables.product_feed(spark, tables_dir), catalog_dir, quarantine_dir, 1)
+    storage.write_snapshot(tables.products(spark, tables_dir).select(*PRODUCT_COLUMNS), catalog_dir)
+    return merge_feed_into_catalog(spark, tables.product_feed(spark, tables_dir), catalog_dir, quarantine_dir)
 
 
 # Reference SQL (DuckDB).

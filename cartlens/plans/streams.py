@@ -147,13 +147,8 @@ def write_storefront(spark: SparkSession, folders: app.AppFolders, products: Dat
     counts = _snapshot_or_empty(spark, folders.counts, COUNTS_SCHEMA)
     recents = personal.recent_products_all_users(event_log.read_accepted(spark, folders.log), products)
     trending_dir, recents_dir = f"{folders.root}/tables/trending", f"{folders.root}/tables/recent_products"
-
-    def version(table: str) -> int:
-        latest = storage.latest_version(spark, table)
-        return 0 if latest is None else latest + 1
-
-    storage.write_snapshot(trending.trending_products(counts, products), trending_dir, version(trending_dir))
-    maintenance.write_recent_products_serving(recents, recents_dir, version(recents_dir))
+    storage.write_snapshot(trending.trending_products(counts, products), trending_dir)
+    maintenance.write_recent_products_serving(recents, recents_dir)
     top = storage.read_snapshot(spark, trending_dir).select(
         F.lit("trending").alias("section"), F.lit(None).cast("string").alias("email"), "rank", *PRODUCT_COLUMNS,
         "event_count", F.lit(None).cast("timestamp").alias("last_ts"))

@@ -1,20 +1,18 @@
 """The event log: one row for each topic record, accepted or rejected.
 
-Streams and backfills share one layout. Each writer appends numbered batches
-below its own folder, ``writer=<id>/batch=<n>``, so two writers never take each
-other's batches for their own. Every row keeps its topic partition and offset,
-and a record that the log holds already is not added again. Accepted and
-rejected records are committed in one write, so a crash leaves both or neither.
-
-Compaction rewrites all batches as fewer sorted files. A small table below
-``compactions`` names those files and the last batch of each writer in them; it
-is written last, so readers see either the old files or the new ones.
+Every row keeps its topic partition and offset. Before records are appended,
+those that the log holds already are left out by a join on these keys, so a
+replayed micro-batch, a stream that starts anew and a repeated backfill add only
+what is missing. Accepted and rejected records are appended in one write.
+
+Each writer appends Parquet files to a folder of its own, ``writer=<id>``, as
+Spark can't commit two writes to one folder at the same time. Writers that run at
+the same time don't see each other's new rows: don't backfill records that a
+stream is just reading.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,55 +33,25 @@ REJECTED_COLUMNS = [*KEYS, *EVENT_LOG_SCHEMA.fieldNames()]
 ROWS_PER_FILE = 5_000_000
 
 
-def _stored(spark: SparkSession, log_dir: str) -> tuple[list[str], dict[str, int]]:
-    """The folders that make up the log now, and the last batch of each writer in them."""
-    compacted = storage.read_snapshot(spark, f"{log_dir}/compactions")
-    rows = compacted.collect() if compacted else []  # one for each writer
-    paths = sorted({f"{log_dir}/sorted/{row['folder']}" for row in rows})
-    last = {row["writer"]: row["last_batch"] for row in rows}
-    for name in storage.child_names(spark, log_dir):
-        if name.startswith("writer="):
-            writer = name.removeprefix("writer=")
-            # A writer's batches commit in order, so those up to its last compacted one needn't be looked at.
-            batches = storage.committed_batches(spark, f"{log_dir}/{name}", last.get(writer, -1))
-            paths += batches.values()
-            last |= {writer: max(batches)} if batches else {}
-    return paths, last
-
-
-def _read(spark: SparkSession, paths: list[str]) -> DataFrame:
-    if not paths:
-        return spark.createDataFrame([], RECORD_SCHEMA)
-    return spark.read.schema(RECORD_SCHEMA).parquet(*paths)
-
-
 def read_records(spark: SparkSession, log_dir: str) -> DataFrame:
     """Every record of the log, from all writers."""
-    return _read(spark, _stored(spark, log_dir)[0])
+    if not storage.exists(spark, log_dir):
+        return spark.createDataFrame([], RECORD_SCHEMA)
+    return spark.read.schema(RECORD_SCHEMA).parquet(log_dir).select(*RECORD_SCHEMA.fieldNames())
 
 
-def compact(spark: SparkSession, log_dir: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Rewrite the log as files of about ``rows_per_file`` rows, sorted by UTC date and topic key.
+def compact(spark: SparkSession, log_dir: str, compacted_dir: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Copy the log to a new one in files of about ``rows_per_file`` rows, sorted by UTC date and topic key.
 
-    No row changes. The old files stay for readers that have started with them;
-    they can be removed once those have ended. Streams and backfills go on as
-    before, and a batch that is replayed is still known.
+    No row changes. Run it while nothing is appended; readers, streams and
+    backfills then go on with ``compacted_dir``. The old log stays as it is.
     """
-    paths, last = _stored(spark, log_dir)
-    if not last:
-        return
-    records = _read(spark, paths)
+    records = read_records(spark, log_dir)
     files = -(-records.count() // rows_per_file) or 1
     order = [utc_date("event_ts"), *map(F.col, KEYS)]
     # The hash splits what shares one date and has no topic key, as history does.
     laid_out = records.repartitionByRange(files, *order, F.xxhash64(*EVENT_LOG_SCHEMA.fieldNames()))
-    folder = uuid.uuid4().hex
-    laid_out.sortWithinPartitions(*order).write.parquet(f"{log_dir}/sorted/{folder}")
-    table = f"{log_dir}/compactions"
-    before = storage.latest_version(spark, table)
-    contents = spark.createDataFrame([(folder, *item) for item in last.items()],
-                                     "folder string, writer string, last_batch long")
-    storage.write_snapshot(contents.coalesce(1), table, 0 if before is None else before + 1)
+    laid_out.sortWithinPartitions(*order).write.parquet(f"{compacted_dir}/writer=compaction")
 
 
 def read_accepted(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -106,24 +74,19 @@ def _in_ranges(records: DataFrame):
     return found
 
 
-def append_records(records: DataFrame, users: DataFrame, log_dir: str, writer: str, batch_id: int) -> bool:
-    """Add decoded ``records`` as a batch of ``writer``; False if that batch is stored already.
+def append_records(records: DataFrame, users: DataFrame, log_dir: str, writer: str) -> None:
+    """Append the decoded ``records`` that the log lacks to the files of ``writer``.
 
     Copies of a record count once. A record is accepted when its email is null
     or belongs to a registered user.
     """
-    spark = records.sparkSession
-    folder = f"{log_dir}/writer={writer}"
-    paths, last = _stored(spark, log_dir)
-    if batch_id <= last.get(writer, -1):
-        return False
     fresh = records.select(*KEYS, *EVENT_LOG_SCHEMA.fieldNames()).dropDuplicates(KEYS).persist()
     try:
         # The range filter reaches the Parquet scan, so only files with these offsets are read.
-        held = _read(spark, paths).where(_in_ranges(fresh)).select(*KEYS)
+        held = read_records(records.sparkSession, log_dir).where(_in_ranges(fresh)).select(*KEYS)
         new = tag_registration(fresh.join(held, KEYS, "left_anti"), users)
         accepted = F.col("email").isNull() | F.coalesce("is_registered", F.lit(False))
         rows = new.withColumn("accepted", accepted).select(*RECORD_SCHEMA.fieldNames())
-        return storage.append_batch(rows.sortWithinPartitions(*KEYS), folder, batch_id)
+        rows.sortWithinPartitions(*KEYS).write.mode("append").parquet(f"{log_dir}/writer={writer}")
     finally:
         fresh.unpersist()

@@ -1,25 +1,12 @@
-"""Table storage on any Hadoop-compatible file system (HDFS, object stores, local).
-
-Three write patterns, all safe to repeat:
-
-* snapshots: each version is a new immutable folder ``version=<n>``; readers
-  take the newest version whose write committed, so they never see a
-  missing or half-written table;
-* batch appends: a micro-batch writes folder ``batch=<id>``; replaying the
-  batch finds it committed and writes nothing, so no row lands twice;
-* date partitions: dynamic partition overwrite replaces only the dates
-  present in the input.
-
-Every write of a version or batch goes to a fresh ``attempt=<id>`` subfolder
-and counts once Spark's commit marker (``_SUCCESS``) is in it. A retry after a
-crash writes a new attempt instead of clearing the old one, and readers only
-ever read a committed attempt.
+"""Parquet tables that are replaced whole, on any Hadoop-compatible file system.
+
+Each version of such a table is a new folder ``version=<n>``, and readers take
+the newest one that Spark has marked as complete, so they never see a missing or
+half-written table. The archive by date replaces only the dates in its input.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -45,26 +32,6 @@ def _marked(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder.rstrip('/')}/{SUCCESS_MARKER}")
 
 
-def committed_attempt(spark: SparkSession, folder: str) -> str | None:
-    """The committed attempt folder of a version or batch folder, if any."""
-    for name in sorted(child_names(spark, folder)):
-        if name.startswith("attempt=") and _marked(spark, f"{folder}/{name}"):
-            return f"{folder}/{name}"
-    return None
-
-
-def committed(spark: SparkSession, folder: str) -> bool:
-    """True when a write of this version or batch folder finished."""
-    return committed_attempt(spark, folder) is not None
-
-
-def _write_once(df: DataFrame, folder: str) -> bool:
-    if committed(df.sparkSession, folder):
-        return False
-    df.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
-    return True
-
-
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     fs, p = _fs(spark, folder)
     if not fs.exists(p):
@@ -72,13 +39,6 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def file_names(spark: SparkSession, folder: str) -> list[str]:
-    fs, p = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
-
-
 def delete(spark: SparkSession, path: str) -> None:
     """Remove a folder this package wrote earlier in the same run."""
     fs, p = _fs(spark, path)
@@ -86,8 +46,6 @@ def delete(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-# --- snapshots -------------------------------------------------------------------
-
 def versions(spark: SparkSession, table_dir: str) -> list[int]:
     out = []
     for name in child_names(spark, table_dir):
@@ -100,28 +58,24 @@ def versions(spark: SparkSession, table_dir: str) -> list[int]:
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> int | None:
-    for v in reversed(versions(spark, table_dir)):
-        if committed(spark, f"{table_dir}/version={v}"):
-            return v
-    return None
+    """The newest complete version of a table, if any."""
+    return next((v for v in reversed(versions(spark, table_dir)) if _marked(spark, f"{table_dir}/version={v}")), None)
 
 
-def write_snapshot(df: DataFrame, table_dir: str, version: int) -> bool:
-    """Write ``df`` as version ``version`` of the table; False if it already exists.
-
-    A committed version is never rewritten: the same version always holds the
-    same rows, so a replay has nothing to do.
-    """
-    return _write_once(df, f"{table_dir}/version={version}")
+def write_snapshot(df: DataFrame, table_dir: str) -> int:
+    """Write ``df`` as the table's next version and return its number; what a failed write left is passed over."""
+    version = max(versions(df.sparkSession, table_dir), default=-1) + 1
+    df.write.parquet(f"{table_dir}/version={version}")
+    return version
 
 
 def read_snapshot(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
-    """The newest committed version of a snapshot table, or None."""
+    """The newest complete version of a table, or None."""
     v = latest_version(spark, table_dir)
     if v is None:
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(committed_attempt(spark, f"{table_dir}/version={v}"))
+    return reader.parquet(f"{table_dir}/version={v}")
 
 
 def prune_snapshots(spark: SparkSession, table_dir: str, written: list[int], keep: int = 2) -> None:
@@ -130,53 +84,6 @@ def prune_snapshots(spark: SparkSession, table_dir: str, written: list[int], kee
         delete(spark, f"{table_dir}/version={written.pop(0)}")
 
 
-# --- batch appends -----------------------------------------------------------------
-
-def append_batch(df: DataFrame, table_dir: str, batch_id: int) -> bool:
-    """Append ``df`` as batch ``batch_id``; False when that batch is already stored."""
-    return _write_once(df, f"{table_dir}/batch={batch_id}")
-
-
-def batch_ids(spark: SparkSession, table_dir: str) -> list[int]:
-    """Ids of the batches of an appended table that committed."""
-    ids = []
-    for name in child_names(spark, table_dir):
-        if name.startswith("batch="):
-            try:
-                b = int(name.split("=", 1)[1])
-            except ValueError:
-                continue
-            if committed(spark, f"{table_dir}/{name}"):
-                ids.append(b)
-    return sorted(ids)
-
-
-def committed_batches(spark: SparkSession, table_dir: str, after: int = -1) -> dict[int, str]:
-    """Batch id and committed attempt folder of an appended table's batches behind ``after``, oldest first."""
-    names = (n[6:] for n in child_names(spark, table_dir) if n.startswith("batch="))
-    ids = sorted(int(n) for n in names if n.isdigit() and int(n) > after)
-    attempts = {b: committed_attempt(spark, f"{table_dir}/batch={b}") for b in ids}
-    return {b: path for b, path in attempts.items() if path}
-
-
-def batch_paths(spark: SparkSession, table_dir: str) -> list[str]:
-    """The committed attempt folders of an appended table, oldest batch first."""
-    return list(committed_batches(spark, table_dir).values())
-
-
-def read_batches(spark: SparkSession, table_dir: str, schema, after: int | None = None,
-                 up_to: int | None = None) -> DataFrame:
-    """The committed batches of an appended table, optionally an id range of them."""
-    chosen = [b for b in batch_ids(spark, table_dir)
-              if (after is None or b > after) and (up_to is None or b <= up_to)]
-    paths = [committed_attempt(spark, f"{table_dir}/batch={b}") for b in chosen]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
-
-
-# --- date partitions -----------------------------------------------------------------
-
 def write_by_date(df: DataFrame, table_dir: str, date_col: str) -> None:
     """Write ``df`` partitioned by ``date_col``, replacing only the dates present.
 

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartlens.functions.decode import decode_messages
 from cartlens.functions.emails import canonical_email
 from cartlens.operators import reminders, trending
-from cartlens.streaming.sinks import LogAppendSink, MaxMergeSink, SnapshotSink, TapSink
+from cartlens.streaming.sinks import ChangesSink, LogAppendSink, SnapshotSink, TapSink
 from cartlens.streaming.source import record_stream
 
 CLOCK_TOLERANCE = "1 HOUR"
@@ -114,7 +114,7 @@ def start_count_snapshot(records: DataFrame, folders: AppFolders, trigger: dict
 def start_tap(records: DataFrame, folders: AppFolders, trigger: dict | None = None, capture: bool = False,
               partitions: int | None = None, has_copies: bool = True) -> StreamingQuery:
     """Show parsed events per micro-batch; optionally keep what was shown."""
-    sink = TapSink(folders.checkpoint("tap"), folders.tap if capture else None)
+    sink = TapSink(folders.tap if capture else None)
     return _start(record_stream(records, has_copies), "tap", "append", sink, folders.checkpoint("tap"),
                   trigger, partitions)
 
@@ -165,7 +165,7 @@ def start_abandoned_carts(records: DataFrame, table_dir: str, checkpoint: str, t
 
 def start_running_last_interaction(records: DataFrame, table_dir: str, checkpoint: str,
                                    trigger: dict | None = None, partitions: int | None = None,
-                                   compact_every: int = 20) -> StreamingQuery:
+                                   on_stored: Callable[[str, int], None] | None = None) -> StreamingQuery:
     """Keep each shopper's latest event time per product; upsert changed pairs.
 
     Each micro-batch writes only the pairs it changed; read the table with
@@ -177,8 +177,7 @@ def start_running_last_interaction(records: DataFrame, table_dir: str, checkpoin
         .groupBy(canonical_email("email").alias("email"), "product_id")
         .agg(F.max("event_ts").alias("last_ts"))
     )
-    sink = MaxMergeSink(table_dir, ["email", "product_id"], "last_ts", compact_every)
-    return _start(latest, "last_interaction", "update", sink, checkpoint, trigger, partitions)
+    return _start(latest, "last_interaction", "update", ChangesSink(table_dir), checkpoint, trigger, partitions, on_stored)
 
 
 def start_message_dedup(records: DataFrame, table_dir: str, checkpoint: str,
@@ -225,7 +224,7 @@ def start_windowed_counts(records: DataFrame, table_dir: str, checkpoint: str, t
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                 "product_id", "event_count")
     )
-    sink = MaxMergeSink(table_dir, WINDOW_KEYS, "event_count")  # a window's count only grows
+    sink = ChangesSink(table_dir)  # a window's count only grows
     return _start(counts, "windowed_counts", "update", sink, checkpoint, trigger, partitions)
 
 

@@ -1,9 +1,8 @@
 """``foreachBatch`` writers that make micro-batch output exactly once.
 
 Spark replays a micro-batch after a failure with the same input and the same
-state. Writers that append key their output by stream and batch id and write
-nothing for a batch they have stored; writers of whole tables and of maxima can
-write the same rows again.
+state. The event log leaves out records that it holds, the tap's copies are
+dropped when it is read, and whole tables and maxima can be written again.
 """
 
 from __future__ import annotations
@@ -26,8 +25,8 @@ class LogAppendSink:
     """Appends decoded records to the event log, each record at most once.
 
     ``users`` returns the users table; it is read for every micro-batch, so a
-    new registration counts at once. Batches are stored under the stream's own
-    id: a stream that starts anew over an existing log adds what is missing.
+    new registration counts at once. A stream that starts anew over an existing
+    log adds what is missing.
     """
 
     def __init__(self, users: Callable[[], DataFrame], log_dir: str, checkpoint: str):
@@ -37,7 +36,7 @@ class LogAppendSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         writer = stream_id(batch.sparkSession, self.checkpoint)
-        event_log.append_records(batch, self.users(), self.log_dir, writer, batch_id)
+        event_log.append_records(batch, self.users(), self.log_dir, writer)
 
 
 class SnapshotSink:
@@ -56,12 +55,8 @@ class SnapshotSink:
         self.written: list[int] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        latest = storage.latest_version(spark, self.table_dir)
-        version = 0 if latest is None else latest + 1
-        if storage.write_snapshot(self.transform(batch), self.table_dir, version):
-            self.written.append(version)
-            storage.prune_snapshots(spark, self.table_dir, self.written, self.keep)
+        self.written.append(storage.write_snapshot(self.transform(batch), self.table_dir))
+        storage.prune_snapshots(batch.sparkSession, self.table_dir, self.written, self.keep)
 
 
 def _print_rows(rows: Iterator[Row]) -> None:
@@ -72,98 +67,51 @@ def _print_rows(rows: Iterator[Row]) -> None:
 class TapSink:
     """Shows every parsed event: each task prints its own rows.
 
-    With ``capture_dir`` the shown rows are also appended (exactly once) to a
-    table, so what the tap displayed can be checked afterwards.
+    With ``capture_dir`` the shown rows are also kept with their topic keys, so
+    what the tap displayed can be checked afterwards (:func:`read_tap`).
     """
 
-    def __init__(self, checkpoint: str, capture_dir: str | None = None):
-        self.checkpoint = checkpoint
+    def __init__(self, capture_dir: str | None = None):
         self.capture_dir = capture_dir
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        shown = batch.select(F.col("event_ts").alias("parsed_timestamp"), "product_id", "email").persist()
+        shown = batch.select(*event_log.KEYS, F.col("event_ts").alias("parsed_timestamp"), "product_id", "email").persist()
         try:
             shown.foreachPartition(_print_rows)
             if self.capture_dir:
-                writer = stream_id(batch.sparkSession, self.checkpoint)
-                storage.append_batch(shown, f"{self.capture_dir}/writer={writer}", batch_id)
+                shown.write.mode("append").parquet(self.capture_dir)
         finally:
             shown.unpersist()
 
 
 def read_tap(spark: SparkSession, capture_dir: str, schema) -> DataFrame:
-    """Every row the tap has shown, from all its streams."""
-    paths = [path for name in storage.child_names(spark, capture_dir)
-             for path in storage.batch_paths(spark, f"{capture_dir}/{name}")]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-
-
-class MaxMergeSink:
-    """Keeps a serving table of per-key maxima with work per batch, not per table.
-
-    Each micro-batch appends only its changed rows (update-mode output) as
-    batch ``<id>``; readers take the maximum per key over the newest compacted
-    snapshot and the batches after it (:func:`read_max_table`). Because the
-    value only grows, appending a newer row is an upsert. Every ``compact_every``
-    batches the merged table is written as snapshot ``version=<id>``, covering
-    batches up to that id. Numbers go on from what the table holds, whatever the
-    checkpoint; a replay appends the same maxima again, which changes nothing.
+    """Every record that the tap has shown, once, though a replayed micro-batch was shown twice."""
+    if not storage.exists(spark, capture_dir):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(capture_dir).dropDuplicates(event_log.KEYS).select(*schema.fieldNames())
+
+
+class ChangesSink:
+    """Appends the rows that each micro-batch changed, for values that only grow.
+
+    Readers take the largest value of each key (:func:`read_max_table`), so a
+    newer row replaces older ones and a replay changes nothing. Work per
+    micro-batch follows the batch, not the table.
     """
 
-    def __init__(self, table_dir: str, keys: list[str], value: str, compact_every: int = 20):
+    def __init__(self, table_dir: str):
         self.table_dir = table_dir
-        self.keys = keys
-        self.value = value
-        self.compact_every = compact_every
-        self.batches: list[int] = []
-        self.snapshots: list[int] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        last = max([-1, *storage.batch_ids(spark, f"{self.table_dir}/batches"),
-                    *storage.versions(spark, f"{self.table_dir}/compacted")])
-        batch_id = last + 1
-        if storage.append_batch(batch.select(*self.keys, self.value), f"{self.table_dir}/batches", batch_id):
-            self.batches.append(batch_id)
-        if (batch_id + 1) % self.compact_every == 0:
-            merged = read_max_table(spark, self.table_dir, self.keys, self.value, up_to=batch_id)
-            if storage.write_snapshot(merged, f"{self.table_dir}/compacted", batch_id):
-                self.snapshots.append(batch_id)
-                self._retire(spark)
-
-    def _retire(self, spark) -> None:
-        """Drop what this writer made that no reader can still need.
-
-        Readers that started before the newest snapshot may still use the one
-        before it and the batches after that, so those stay one more cycle.
-        """
-        if len(self.snapshots) < 2:
-            return
-        previous = self.snapshots[-2]
-        for b in [b for b in self.batches if b <= previous]:
-            storage.delete(spark, f"{self.table_dir}/batches/batch={b}")
-            self.batches.remove(b)
-        storage.prune_snapshots(spark, f"{self.table_dir}/compacted", self.snapshots, keep=2)
-        self.snapshots = self.snapshots[-2:]
-
-
-def read_max_table(spark, table_dir: str, keys: list[str], value: str, up_to: int | None = None) -> DataFrame | None:
-    """The serving table written by :class:`MaxMergeSink`: one row per key, its maximum."""
-    base = storage.latest_version(spark, f"{table_dir}/compacted")
-    parts = []
-    schema = None
-    if base is not None:
-        snapshot = storage.read_snapshot(spark, f"{table_dir}/compacted").select(*keys, value)
-        schema = snapshot.schema
-        parts.append(snapshot)
-    ids = storage.batch_ids(spark, f"{table_dir}/batches")
-    if ids:
-        first = storage.committed_attempt(spark, f"{table_dir}/batches/batch={ids[0]}")
-        schema = schema or spark.read.parquet(first).select(*keys, value).schema
-        parts.append(storage.read_batches(spark, f"{table_dir}/batches", schema, after=base, up_to=up_to))
-    if not parts:
+        batch.write.mode("append").parquet(self.table_dir)
+
+
+def read_max_table(spark: SparkSession, table_dir: str, keys: list[str], value: str) -> DataFrame | None:
+    """The table behind the changes of :class:`ChangesSink`: one row per key with its largest value.
+
+    To shorten a long row of changes, write this table to a new folder between
+    two runs of the stream and let it go on there.
+    """
+    if not storage.exists(spark, table_dir):
         return None
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return rows.groupBy(*keys).agg(F.max(value).alias(value))
+    return spark.read.parquet(table_dir).groupBy(*keys).agg(F.max(value).alias(value))

@@ -7,6 +7,9 @@ import time
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 
 def split_topic_export(tables_dir: str, out_dir: str, parts: int, first: int = 0, last: int | None = None) -> list[str]:
@@ -32,11 +35,16 @@ def split_topic_export(tables_dir: str, out_dir: str, parts: int, first: int = 0
     return written
 
 
-def drop_last_commit(checkpoint_dir: str) -> None:
-    """Forget the last committed micro-batch so a restart replays it."""
-    commits = os.path.join(checkpoint_dir, "commits")
-    names = sorted((f for f in os.listdir(commits) if f.isdigit()), key=int)
-    os.remove(os.path.join(commits, names[-1]))
-    crc = os.path.join(commits, f".{names[-1]}.crc")
-    if os.path.exists(crc):
-        os.remove(crc)
+def fail_after(batch: int):
+    """A callback that fails once ``batch`` is written and before Spark commits it, so a restart replays it."""
+    def fail(query: str, batch_id: int) -> None:
+        if batch_id == batch:
+            raise RuntimeError(f"made-up failure of {query}")
+    return fail
+
+
+def run_to_failure(queries: list[StreamingQuery]) -> None:
+    """Wait for every query and check that each one failed."""
+    for query in queries:
+        with pytest.raises(StreamingQueryException, match="made-up failure"):
+            query.awaitTermination()

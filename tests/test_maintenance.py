@@ -60,11 +60,11 @@ def test_catalog_load_and_merge(spark, mid_dir, odd_dir):
 
 def test_merge_rerun_changes_nothing(spark, odd_dir):
     root = tempfile.mkdtemp(prefix="cartlens-merge-")
-    storage.write_snapshot(tables.products(spark, odd_dir), f"{root}/catalog", 0)
+    storage.write_snapshot(tables.products(spark, odd_dir), f"{root}/catalog")
     feed = tables.product_feed(spark, odd_dir)
-    once = maintenance.merge_feed_into_catalog(spark, feed, f"{root}/catalog", f"{root}/q", 1)
+    once = maintenance.merge_feed_into_catalog(spark, feed, f"{root}/catalog", f"{root}/q")
     once_rows = normalise(spark_rows(once))
-    twice = maintenance.merge_feed_into_catalog(spark, feed, f"{root}/catalog", f"{root}/q", 2)
+    twice = maintenance.merge_feed_into_catalog(spark, feed, f"{root}/catalog", f"{root}/q")
     assert normalise(spark_rows(twice)) == once_rows
 
 
@@ -81,7 +81,7 @@ def test_serving_lookup_equals_one_shopper_query_and_pushes_the_filter(spark, sm
 
     root = tempfile.mkdtemp(prefix="cartlens-serving-")
     log, products = tables.tracking_log(spark, small_dir), tables.products(spark, small_dir)
-    maintenance.write_recent_products_serving(personal.recent_products_all_users(log, products), root, 0, 4)
+    maintenance.write_recent_products_serving(personal.recent_products_all_users(log, products), root, 4)
     busiest = reports.most_active_shopper(spark, small_dir)
     for email in (busiest, busiest.upper() + "  ", "nobody@example.invalid"):
         got = maintenance.lookup_recent_products(spark, root, email)

@@ -1,4 +1,4 @@
-"""Table storage: snapshots, batch appends and date partitions are safe to repeat."""
+"""Tables replaced whole or by date keep readers from half-written rows."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from cartlens.schemas import EVENT_LOG_SCHEMA
 from cartlens.sources import storage
 
 
@@ -18,34 +17,16 @@ def _rows(spark, n, offset=0):
 def test_snapshots_keep_versions_and_readers_take_the_newest_committed(spark):
     root = tempfile.mkdtemp(prefix="cartlens-snap-")
     assert storage.read_snapshot(spark, root) is None
-    assert storage.write_snapshot(_rows(spark, 3), root, 0)
-    assert storage.write_snapshot(_rows(spark, 5), root, 1)
-    assert not storage.write_snapshot(_rows(spark, 7), root, 1)
+    assert storage.write_snapshot(_rows(spark, 3), root) == 0
+    assert storage.write_snapshot(_rows(spark, 5), root) == 1
     assert storage.read_snapshot(spark, root).count() == 5
-    # A version whose write never committed (no marker) is ignored.
-    os.makedirs(f"{root}/version=2/attempt=crashed")
-    assert storage.latest_version(spark, root) == 1
-    storage.prune_snapshots(spark, root, [0, 1], keep=1)
-    assert storage.child_names(spark, root).count("version=0") == 0
-    assert storage.read_snapshot(spark, root).count() == 5
-
-
-def test_batch_appends_skip_a_stored_batch(spark):
-    root = tempfile.mkdtemp(prefix="cartlens-append-")
-    schema = "product_id long, n long"
-    assert storage.append_batch(_rows(spark, 4), root, 0)
-    assert storage.append_batch(_rows(spark, 2, offset=10), root, 1)
-    assert not storage.append_batch(_rows(spark, 2, offset=10), root, 1)
-    struct = spark.createDataFrame([], schema).schema
-    assert storage.read_batches(spark, root, struct).count() == 6
-    assert storage.read_batches(spark, root, struct, after=0).count() == 2
-    # A batch whose write never committed is not read and does not block a retry.
-    os.makedirs(f"{root}/batch=2/attempt=crashed")
-    assert storage.batch_ids(spark, root) == [0, 1]
-    assert storage.append_batch(_rows(spark, 3, offset=20), root, 2)
-    assert storage.read_batches(spark, root, struct).count() == 9
-    empty = storage.read_batches(spark, f"{root}/missing", EVENT_LOG_SCHEMA)
-    assert empty.count() == 0 and empty.columns == ["event_ts", "product_id", "email"]
+    # A version whose write never ended has no marker: readers and writers pass it over.
+    os.makedirs(f"{root}/version=2")
+    assert storage.latest_version(spark, root) == 1 and storage.read_snapshot(spark, root).count() == 5
+    assert storage.write_snapshot(_rows(spark, 7), root) == 3
+    storage.prune_snapshots(spark, root, [0, 1, 3], keep=1)
+    assert storage.versions(spark, root) == [2, 3]  # only what the writer made itself goes
+    assert storage.read_snapshot(spark, root).count() == 7
 
 
 def test_write_by_date_replaces_only_present_dates(spark):

@@ -17,7 +17,7 @@ from cartlens.streaming import app
 from cartlens.streaming.sinks import read_max_table, read_tap
 from cartlens.streaming.source import file_topic_stream, record_stream
 from tests.compare import assert_same, duck_connection, normalise, spark_rows
-from tests.streaming_input import drop_last_commit, split_topic_export
+from tests.streaming_input import fail_after, run_to_failure, split_topic_export
 
 COUNTS_SQL = with_decoded("SELECT product_id, count(*) AS event_count FROM decoded GROUP BY product_id")
 ONCE = {"availableNow": True}
@@ -39,15 +39,14 @@ def scratch():
 
 def test_app_over_split_input_equals_batch(spark, small_dir, scratch):
     split_topic_export(small_dir, f"{scratch}/in", parts=4)
-    folders = app.AppFolders(f"{scratch}/out")
+    folders, stored = app.AppFolders(f"{scratch}/out"), []
     queries = app.start_tracking_app(lambda: _stream(spark, f"{scratch}/in"), lambda: tables.users(spark, small_dir),
-                                     folders, trigger=ONCE, capture_tap=True)
+                                     folders, trigger=ONCE, capture_tap=True, on_stored=lambda *batch: stored.append(batch))
     app.run_together(spark, queries)
     con = duck_connection(small_dir)
     assert_same(storage.read_snapshot(spark, folders.counts), con, COUNTS_SQL)
     assert_same(event_log.read_accepted(spark, folders.log), con, registration.ACCEPTED_EVENTS_SQL)
-    [writer] = storage.child_names(spark, folders.log)
-    assert len(storage.batch_paths(spark, f"{folders.log}/{writer}")) == 4
+    assert sorted(stored) == [(query, batch) for query in ("counts", "log") for batch in range(4)]
     rejected = event_log.read_rejected(spark, folders.log)
     assert_same(rejected, con, registration.REJECTED_EVENTS_SQL)
     tapped = read_tap(spark, folders.tap, streams.TAP_SCHEMA)
@@ -61,10 +60,11 @@ def test_restart_and_replay_lose_and_repeat_nothing(spark, small_dir, scratch):
         return tables.users(spark, small_dir)
 
     split_topic_export(small_dir, f"{scratch}/in", parts=5, last=3)
-    app.run_together(spark, app.start_tracking_app(lambda: _stream(spark, f"{scratch}/in"), users, folders, ONCE))
+    log, counts, tap = app.start_tracking_app(
+        lambda: _stream(spark, f"{scratch}/in"), users, folders, ONCE, on_stored=fail_after(2))
+    run_to_failure([log, counts])
+    tap.awaitTermination()
     split_topic_export(small_dir, f"{scratch}/in", parts=5, first=3)
-    drop_last_commit(folders.checkpoint("log"))
-    drop_last_commit(folders.checkpoint("counts"))
     app.run_together(spark, app.start_tracking_app(lambda: _stream(spark, f"{scratch}/in"), users, folders, ONCE))
     con = duck_connection(small_dir)
     assert_same(storage.read_snapshot(spark, folders.counts), con, COUNTS_SQL)
@@ -76,7 +76,7 @@ def test_running_views_equal_batch(spark, small_dir, scratch):
     q1 = app.start_running_top3(_stream(spark, f"{scratch}/in"), lambda: tables.products(spark, small_dir),
                                 f"{scratch}/top3", f"{scratch}/cp/top3", ONCE)
     q2 = app.start_running_last_interaction(_stream(spark, f"{scratch}/in"), f"{scratch}/last",
-                                            f"{scratch}/cp/last", ONCE, compact_every=2)
+                                            f"{scratch}/cp/last", ONCE)
     q3 = app.start_message_dedup(_stream(spark, f"{scratch}/in"), f"{scratch}/dedup", f"{scratch}/cp/dedup", ONCE)
     app.run_together(spark, [q1, q2, q3])
     con = duck_connection(small_dir)
@@ -85,7 +85,6 @@ def test_running_views_equal_batch(spark, small_dir, scratch):
         SELECT lower(rtrim(email)) AS email, product_id, max(event_ts) AS last_ts
         FROM decoded WHERE email IS NOT NULL GROUP BY 1, 2""")
     assert_same(read_max_table(spark, f"{scratch}/last", ["email", "product_id"], "last_ts"), con, last_sql)
-    assert storage.latest_version(spark, f"{scratch}/last/compacted") == 1
     dedup = spark.read.parquet(f"{scratch}/dedup").select("topic_partition", "msg_offset", "publish_ts", "value")
     assert_same(dedup, con, "SELECT DISTINCT topic_partition, msg_offset, publish_ts, value FROM tracking_messages")
 
@@ -167,12 +166,10 @@ def test_windowed_counts_drop_events_behind_the_watermark(spark, scratch):
 def test_last_interaction_survives_restart_and_replay(spark, small_dir, scratch):
     split_topic_export(small_dir, f"{scratch}/in", parts=6, last=4)
     table, checkpoint = f"{scratch}/last", f"{scratch}/cp"
-    app.run_together(spark, [app.start_running_last_interaction(_stream(spark, f"{scratch}/in"), table, checkpoint,
-                                                                ONCE, compact_every=3)])
+    run_to_failure([app.start_running_last_interaction(_stream(spark, f"{scratch}/in"), table, checkpoint, ONCE,
+                                                       on_stored=fail_after(3))])
     split_topic_export(small_dir, f"{scratch}/in", parts=6, first=4)
-    drop_last_commit(checkpoint)
-    app.run_together(spark, [app.start_running_last_interaction(_stream(spark, f"{scratch}/in"), table, checkpoint,
-                                                                ONCE, compact_every=3)])
+    app.run_together(spark, [app.start_running_last_interaction(_stream(spark, f"{scratch}/in"), table, checkpoint, ONCE)])
     last_sql = with_decoded("""
         SELECT lower(rtrim(email)) AS email, product_id, max(event_ts) AS last_ts
         FROM decoded WHERE email IS NOT NULL GROUP BY 1, 2""")
@@ -217,20 +214,6 @@ def test_new_checkpoint_over_an_old_log_adds_what_is_missing(spark, small_dir, s
     assert_same(event_log.read_rejected(spark, folders.log), con, registration.REJECTED_EVENTS_SQL)
 
 
-def test_serving_table_retires_old_batches(spark, small_dir, scratch):
-    split_topic_export(small_dir, f"{scratch}/in", parts=7)
-    table = f"{scratch}/last"
-    app.run_together(spark, [app.start_running_last_interaction(_stream(spark, f"{scratch}/in"), table,
-                                                                f"{scratch}/cp", ONCE, compact_every=2)])
-    # Seven micro-batches, snapshots after batches 1, 3 and 5: batches up to 3 are retired.
-    assert sorted(storage.child_names(spark, f"{table}/batches")) == ["batch=4", "batch=5", "batch=6"]
-    assert sorted(storage.child_names(spark, f"{table}/compacted")) == ["version=3", "version=5"]
-    last_sql = with_decoded("""
-        SELECT lower(rtrim(email)) AS email, product_id, max(event_ts) AS last_ts
-        FROM decoded WHERE email IS NOT NULL GROUP BY 1, 2""")
-    assert_same(read_max_table(spark, table, ["email", "product_id"], "last_ts"), duck_connection(small_dir), last_sql)
-
-
 def test_kafka_rows_map_to_topic_records(spark):
     import datetime as dt
 
@@ -248,29 +231,32 @@ def test_kafka_rows_map_to_topic_records(spark):
     assert (row.topic_partition, row.msg_offset, row.topic, row.msg_key) == (2, 41, "cart", None)
 
 
-def test_compacted_log_keeps_its_rows_and_knows_its_batches(spark, small_dir, scratch):
+class CompactedLog(app.AppFolders):
+    @property
+    def log(self):
+        return f"{self.root}/compacted_log"
+
+
+def test_compacted_log_keeps_its_rows_and_knows_its_records(spark, small_dir, scratch):
     split_topic_export(small_dir, f"{scratch}/in", parts=4)
-    folders = app.AppFolders(f"{scratch}/out")
-    maintenance.seed_event_log(tables.tracking_log(spark, small_dir), folders.log)
+    old, new = app.AppFolders(f"{scratch}/out"), CompactedLog(f"{scratch}/out")
+    maintenance.seed_event_log(tables.tracking_log(spark, small_dir), old.log)
 
-    def stream(where):
-        app.run_together(spark, [app.start_log_append(
-            _stream(spark, f"{scratch}/in"), lambda: tables.users(spark, small_dir), where, ONCE)])
+    def stream(folders, on_stored=None):
+        return [app.start_log_append(_stream(spark, f"{scratch}/in"), lambda: tables.users(spark, small_dir), folders,
+                                     ONCE, on_stored=on_stored)]
 
-    def rows():
+    def rows(folders):
         return normalise(spark_rows(event_log.read_records(spark, folders.log)))
 
-    stream(folders)
-    before, files = rows(), len(event_log.read_records(spark, folders.log).inputFiles())
-    event_log.compact(spark, folders.log, rows_per_file=len(before) // 2 + 1)
-    compacted = event_log.read_records(spark, folders.log)
-    assert rows() == before and len(compacted.inputFiles()) == 2 < files
-    drop_last_commit(folders.checkpoint("log"))
-    stream(folders)
-    stream(NewCheckpoints(folders.root))
-    maintenance.backfill_event_log(tables.tracking_messages(spark, small_dir), tables.users(spark, small_dir), folders.log)
-    event_log.compact(spark, folders.log)
-    assert rows() == before
+    run_to_failure(stream(old, fail_after(3)))
+    before, files = rows(old), len(event_log.read_records(spark, old.log).inputFiles())
+    event_log.compact(spark, old.log, new.log, rows_per_file=len(before) // 2 + 1)
+    compacted = event_log.read_records(spark, new.log)
+    assert rows(new) == before and len(compacted.inputFiles()) == 2 < files
+    app.run_together(spark, stream(new))  # replays the last micro-batch
+    maintenance.backfill_event_log(tables.tracking_messages(spark, small_dir), tables.users(spark, small_dir), new.log)
+    assert rows(new) == before == rows(old)
 
 
 def test_database_log_rows_are_accepted_and_known_by_stream_and_batch(spark):
