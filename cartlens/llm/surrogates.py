@@ -69,7 +69,8 @@ _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 _NAME = r"(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]++"
 _LINK = r"[ -](?:(?:\p{Lu}\.|von|van|der|den|de|del|la|le|du|di) ){0,3}"
 _PERSON = (
-    rf"(?<![\p{{L}}\p{{M}}])(?:(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.?{_LINK}{_NAME}(?:{_LINK}{_NAME}){{0,3}}"
+    # The look ahead spares most letters the long lists of titles and names.
+    rf"(?=[\p{{Lu}}г])(?<![\p{{L}}\p{{M}}])(?:(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.?{_LINK}{_NAME}(?:{_LINK}{_NAME}){{0,3}}"
     rf"|(?:{'|'.join(MALE_NAMES + FEMALE_NAMES)})(?:{_LINK}{_NAME}){{1,3}})")
 _TITLE = rf"^(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? "
 PERSON_KINDS = ("male", "female", "family")
