@@ -32,6 +32,7 @@ MIN_PERIODS = 3
 TILE_WORDS = 1 << 16
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_MARK = 257  # a word of one letter is hashed from a number up to 256
 _TILE_PERIODS = 16
 _OVERLAP_PERIODS = 4
 
@@ -125,7 +126,7 @@ def text_stretches(texts: list[str | None], tile_words: int = TILE_WORDS) -> pd.
         firsts = np.searchsorted(starts, np.append(0, text_ends[:-1]))
         marks = firsts + np.arange(len(firsts))
         words = np.empty(len(starts) + len(firsts), np.uint64)
-        words[marks] = mix(np.arange(1, len(firsts) + 1, dtype=np.uint64) * _STEP)
+        words[marks] = mix(np.arange(_FIRST_MARK, _FIRST_MARK + len(firsts), dtype=np.uint64) * _STEP)
         words[np.delete(np.arange(len(words)), marks)] = chunk_word_hashes(raw, starts, ends)
         longest = int(np.diff(marks, append=len(words)).max()) - 1
         for octaves, low, high in tiles(len(words), longest, tile_words):

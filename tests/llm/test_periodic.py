@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from cartlens.llm.periodic import MIN_PERIODS, MIN_WORDS, find_runs
+from cartlens.llm.periodic import MIN_PERIODS, MIN_WORDS, find_runs, text_stretches
 
 
 def all_runs(words):
@@ -56,5 +56,10 @@ def test_runs_equal_a_search_of_every_period(spark, tile_words):
         assert row.collapsed_text == collapsed(words, wanted)
 
 
+def test_runs_of_one_letter_end_with_their_text():
+    found = text_stretches(["a " * 30] * 500)
+    assert found.to_numpy().tolist() == [[i, 0, 30, 1] for i in range(500)]
+
+
 def test_an_empty_table_has_no_runs(spark):
     assert find_runs(spark.createDataFrame([], "doc_id long, text string")).count() == 0
