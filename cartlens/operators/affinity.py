@@ -1,37 +1,33 @@
 """Products touched by the same shoppers.
 
-shared_users(a, b) counts shoppers with events for both a and b. Counting it
-by pairing every shopper's products is quadratic in each shopper's product
-set, and a few front-desk accounts touch thousands of products. So shoppers
-are split:
-
-* the ``heavy`` most active shoppers (at most ``heavy_users``, each with
-  more than ``light_limit`` products) become bit columns of a product x
-  shopper incidence matrix; their contribution to every product pair is a
-  matrix product, computed in parallel over blocks of product pairs with
-  numpy inside each task;
-* every other shopper has at most as many products as the least active
-  heavy shopper, and their pairs are generated and counted with a self-join.
-
-Light pair counts between products touched by heavy shoppers are added into
-the matching matrix block before each block keeps its top candidates, so the
-final top three per product are exact.
+shared_users(a, b) counts shoppers with events for both a and b. A few
+accounts touch nearly every product, so nearly every pair of products shares
+some shopper, and the pairs are far too many to be written down. Instead, the
+products are dealt into a fixed number of blocks, and each pair of blocks is a
+task that holds the shoppers of its products. It counts one product at a time
+against all products of the other block and keeps only the best. What is
+shuffled grows with the shopper-product pairs, not with their square.
+
+Inside a task, the most active shoppers are rows of bytes, one for each
+product, which are added up whole; all others are lists of products.
 """
 
 from __future__ import annotations
 
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.emails import canonical_email
-from cartlens.operators.ranking import top_k_per_group
-from cartlens.session import shared_dir
+from cartlens.operators.ranking import global_rank, top_k_per_group
 
 PAIR_SCHEMA = "product_id long, other_product_id long, shared_users long"
-BLOCK_SCHEMA = "bi int, bj int, kind string, a long, b long, bits array<int>, n long"
+BLOCKS = 12
+BLOCK_PAIRS = 1 << 23  # shopper-product pairs that one side of a task may hold
+HEAVY_USERS = 255  # as many as a byte can count
+LIST_SHOPPERS = 1 << 16
 
 
 def shopper_products(log: DataFrame) -> DataFrame:
@@ -43,102 +39,93 @@ def shopper_products(log: DataFrame) -> DataFrame:
     )
 
 
-def _block_top(k: int):
-    def top(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = pdf[pdf["kind"] == "row"]
-        cols = pdf[pdf["kind"] == "col"]
-        light = pdf[pdf["kind"] == "light"]
-        if rows.empty or cols.empty:
-            return pd.DataFrame({"product_id": [], "other_product_id": [], "shared_users": []})
-        width = 1 + max(max((max(b) for b in rows["bits"] if len(b)), default=0),
-                        max((max(b) for b in cols["bits"] if len(b)), default=0))
-        a_ids = rows["a"].to_numpy(np.int64)
-        b_ids = cols["b"].to_numpy(np.int64)
-        ra = np.zeros((len(a_ids), width), np.float32)
-        cb = np.zeros((len(b_ids), width), np.float32)
-        for i, bits in enumerate(rows["bits"]):
-            ra[i, list(bits)] = 1.0
-        for j, bits in enumerate(cols["bits"]):
-            cb[j, list(bits)] = 1.0
-        score = np.rint(ra @ cb.T).astype(np.int64)
-        if not light.empty:
-            a_pos = pd.Index(a_ids).get_indexer(light["a"].to_numpy(np.int64))
-            b_pos = pd.Index(b_ids).get_indexer(light["b"].to_numpy(np.int64))
-            np.add.at(score, (a_pos, b_pos), light["n"].to_numpy(np.int64))
-        score[a_ids[:, None] == b_ids[None, :]] = 0
-        # Per row: highest score first, ties to the lower other id.
-        order = np.lexsort((np.broadcast_to(b_ids, score.shape), -score), axis=1)[:, :k]
-        picked = np.take_along_axis(score, order, axis=1)
-        out = pd.DataFrame({
-            "product_id": np.repeat(a_ids, order.shape[1]),
-            "other_product_id": b_ids[order].ravel(),
-            "shared_users": picked.ravel(),
-        })
-        return out[out["shared_users"] > 0]
-    return top
-
-
-def co_touched_products(log: DataFrame, k: int = 3, heavy_users: int = 256, light_limit: int = 32,
+def _pairs(cell: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Product and shopper of each pair in one side of a task."""
+    sizes = pc.list_value_length(cell["shoppers"]).to_numpy()
+    return np.repeat(cell["product_id"].to_numpy(), sizes), pc.list_flatten(cell["shoppers"]).to_numpy()
+
+
+def _best_partners(k: int, heavy_users: int, light_limit: int):
+    def best(cell: pa.Table) -> pa.Table:
+        wanted, their_shoppers = _pairs(cell.filter(cell["wanted"]))
+        others, shoppers = _pairs(cell.filter(pc.invert(cell["wanted"])))
+        other_ids, place = np.unique(others, return_inverse=True)
+        order = np.argsort(shoppers, kind="stable")
+        place = place[order]
+        known, first, sizes = np.unique(shoppers[order], return_index=True, return_counts=True)
+
+        # Shoppers with few products cost less as lists.
+        heavy = np.argsort(-sizes, kind="stable")[:min(heavy_users, HEAVY_USERS)]
+        heavy = heavy[sizes[heavy] > max(light_limit, len(other_ids) // 64)]
+        touched = np.zeros((len(heavy), len(other_ids)), np.uint8)
+        row_of = np.full(len(known), -1)
+        row_of[heavy] = np.arange(len(heavy))
+        for row, shopper in enumerate(heavy):
+            touched[row, place[first[shopper]:first[shopper] + sizes[shopper]]] = 1
+
+        inside = np.isin(their_shoppers, known)
+        wanted, theirs = wanted[inside], np.searchsorted(known, their_shoppers[inside])
+        order = np.argsort(wanted, kind="stable")
+        theirs = theirs[order]
+        ids, begin = np.unique(wanted[order], return_index=True)
+        own_place = np.searchsorted(other_ids, ids)
+        found = []
+        for product, own, low, high in zip(ids, own_place, begin, np.append(begin[1:], len(theirs))):
+            rows = row_of[theirs[low:high]]
+            shared = touched[rows[rows >= 0]].sum(axis=0, dtype=np.uint8)
+            light = theirs[low:high][rows < 0]
+            if len(light):
+                if high - low > 255:
+                    shared = shared.astype(np.int64)
+                ends = np.cumsum(sizes[light])
+                listed = np.arange(ends[-1]) + np.repeat(first[light] - ends + sizes[light], sizes[light])
+                np.add.at(shared, place[listed], 1)
+            if own < len(other_ids) and other_ids[own] == product:
+                shared[own] = 0
+            for _ in range(min(k, len(shared))):
+                top = shared.argmax()  # the first of equal ones, so the lowest id
+                if not shared[top]:
+                    break
+                found.append((product, other_ids[top], shared[top]))
+                shared[top] = 0
+        columns = np.array(found, np.int64).reshape(-1, 3).T
+        return pa.table(dict(zip(("product_id", "other_product_id", "shared_users"), columns)))
+    return best
+
+
+def co_touched_products(log: DataFrame, k: int = 3, heavy_users: int = HEAVY_USERS, light_limit: int = 32,
                         block_size: int = 2048) -> DataFrame:
     """For each product, the ``k`` products most often touched by the same shoppers.
 
     product_id, rank (1..k), other_product_id, shared_users (at least 1);
     ties go to the lower other_product_id.
+
+    Blocks hold at least ``block_size`` products. In each task, at most
+    ``heavy_users`` shoppers with more than ``light_limit`` products are rows
+    of bytes. None of these changes the result.
     """
-    # The distinct pairs feed several branches; written once to the shared
-    # checkpoint folder so the log is scanned once.
-    shared_dir(log.sparkSession)
-    up = shopper_products(log).checkpoint(eager=True)
-    degree = up.groupBy("email").agg(F.count(F.lit(1)).alias("deg"))
-    heavy = (
-        degree.where(F.col("deg") > light_limit)
-        .orderBy(F.col("deg").desc(), F.col("email"))
-        .limit(heavy_users)
-        .withColumn("bit", (F.row_number().over(Window.orderBy(F.col("deg").desc(), F.col("email"))) - 1)
-                    .cast("int"))
-        .select("email", "bit")
+    touched = shopper_products(log)
+    numbers = global_rank(touched.select("email").distinct(), [F.col("email").asc()], "shopper")
+    # Long lists are split, so no row grows with the number of shoppers.
+    lists = (
+        touched.join(numbers.withColumn("shopper", F.col("shopper").cast("int")), "email")
+        .groupBy("product_id", F.floor(F.col("shopper") / LIST_SHOPPERS)).agg(F.collect_list("shopper").alias("shoppers"))
+        .select("product_id", "shoppers").checkpoint()
     )
-    # At most ``heavy_users`` rows: safe to broadcast.
-    heavy_up = up.join(F.broadcast(heavy), "email")
-    light_up = up.join(F.broadcast(heavy), "email", "left_anti")
-
-    light_pairs = (
-        light_up.alias("x").join(light_up.alias("y"), "email")
-        .where(F.col("x.product_id") != F.col("y.product_id"))
-        .groupBy(F.col("x.product_id").alias("a"), F.col("y.product_id").alias("b"))
-        .agg(F.count(F.lit(1)).alias("n"))
+    products, pairs = lists.agg(F.count("*"), F.coalesce(F.sum(F.size("shoppers")), F.lit(0))).first()
+    blocks = max(1, min(BLOCKS, products // block_size), -(-pairs // BLOCK_PAIRS))
+    block = F.pmod(F.xxhash64("product_id"), F.lit(blocks)).cast("int")
+    every = F.sequence(F.lit(0), F.lit(blocks - 1))
+    cells = F.concat(
+        F.transform(every, lambda b: F.struct(F.lit(True).alias("wanted"), block.alias("i"), b.alias("j"))),
+        F.transform(every, lambda b: F.struct(F.lit(False).alias("wanted"), b.alias("i"), block.alias("j"))))
+    best = (
+        lists.withColumn("cell", F.explode(cells)).select("cell.*", "product_id", "shoppers")
+        .repartition(blocks * blocks, "i", "j")
+        .groupBy("i", "j").applyInArrow(_best_partners(k, heavy_users, light_limit), PAIR_SCHEMA)
     )
-    vectors = heavy_up.groupBy("product_id").agg(F.collect_list("bit").alias("bits"))
-    covered = heavy_up.select("product_id").distinct().count()
-    if covered == 0:
-        candidates = light_pairs.select(F.col("a").alias("product_id"), F.col("b").alias("other_product_id"),
-                                        F.col("n").alias("shared_users"))
-    else:
-        blocks = max(1, -(-covered // block_size))
-
-        def block_of(c):
-            return F.pmod(F.xxhash64(c), F.lit(blocks)).cast("int")
-
-        all_blocks = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-        rows = vectors.select(block_of("product_id").alias("bi"), all_blocks.alias("bj"), F.lit("row").alias("kind"),
-                              F.col("product_id").alias("a"), F.lit(None).cast("long").alias("b"), "bits",
-                              F.lit(None).cast("long").alias("n"))
-        cols = vectors.select(all_blocks.alias("bi"), block_of("product_id").alias("bj"), F.lit("col").alias("kind"),
-                              F.lit(None).cast("long").alias("a"), F.col("product_id").alias("b"), "bits",
-                              F.lit(None).cast("long").alias("n"))
-        ids = vectors.select("product_id")
-        inside = (light_pairs.join(ids.withColumnRenamed("product_id", "a"), "a", "left_semi")
-                  .join(ids.withColumnRenamed("product_id", "b"), "b", "left_semi"))
-        light_cells = inside.select(block_of("a").alias("bi"), block_of("b").alias("bj"), F.lit("light").alias("kind"),
-                                    "a", "b", F.lit(None).cast("array<int>").alias("bits"), "n")
-        dense = (rows.unionByName(cols).unionByName(light_cells)
-                 .groupBy("bi", "bj").applyInPandas(_block_top(k), PAIR_SCHEMA))
-        outside = light_pairs.join(inside.select("a", "b"), ["a", "b"], "left_anti").select(
-            F.col("a").alias("product_id"), F.col("b").alias("other_product_id"), F.col("n").alias("shared_users"))
-        candidates = dense.unionByName(outside)
-    ranked = top_k_per_group(candidates.where(F.col("shared_users") >= 1), ["product_id"],
-                             [F.col("shared_users").desc(), F.col("other_product_id").asc()], k)
-    return ranked.select("product_id", "rank", "other_product_id", F.col("shared_users").cast("long"))
+    return top_k_per_group(best, ["product_id"], [F.col("shared_users").desc(), F.col("other_product_id").asc()], k).select(
+        "product_id", "rank", "other_product_id", "shared_users")
 
 
 # Reference SQL (DuckDB): the plain pair count, for tests on small tables.

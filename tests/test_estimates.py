@@ -103,6 +103,18 @@ def test_co_touched_products(spark, small_dir, odd_dir):
         assert_same(few_heavy, con, affinity.CO_TOUCHED_PRODUCTS_SQL)
 
 
+def test_co_touched_products_are_dealt_into_few_blocks(spark):
+    rows = [(f"{u}@shop.example", p) for u in range(2) for p in range(3000)]
+    rows += [(f"{u}@shop.example", p) for u in range(2, 300) for p in (7, 9)]
+    got = affinity.co_touched_products(spark.createDataFrame(rows, "email string, product_id long"), block_size=1)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert f"{affinity.BLOCKS ** 2}), REPARTITION_BY_NUM" in plan
+    got = {(r.product_id, r.rank): (r.other_product_id, r.shared_users) for r in got.collect()}
+    assert len(got) == 9000
+    assert got[7, 1] == (9, 300) and got[9, 1] == (7, 300)
+    assert [got[2999, r] for r in (1, 2, 3)] == [(0, 2), (1, 2), (2, 2)]
+
+
 def test_recommendations_beat_chance_on_held_out_products(spark, mid_dir):
     log = tables.tracking_log(spark, mid_dir)
     products = tables.products(spark, mid_dir)
