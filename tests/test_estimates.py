@@ -180,3 +180,16 @@ def test_recommendations_equal_brute_force_scoring(spark, small_dir):
         for rank, (_, i) in enumerate(scored[:4], start=1):
             want[(email[u], rank)] = product[i]
     assert got == want
+
+
+def test_a_shopper_with_few_untouched_products_gets_each_once(spark):
+    from types import SimpleNamespace
+
+    model = SimpleNamespace(userFactors=spark.createDataFrame([(0, [1.0])], "id int, features array<float>"),
+                            itemFactors=spark.createDataFrame([(i, [float(i)]) for i in range(300)],
+                                                              "id int, features array<float>"))
+    users = spark.createDataFrame([("a@shop.example", 0)], "email string, uid int")
+    items = spark.range(300).selectExpr("id AS product_id", "int(id) AS iid")
+    touched = spark.range(300).where("id NOT IN (5, 9)").selectExpr("0 AS uid", "int(id) AS iid")
+    got = recommend(model, users, items, touched, k=5).orderBy("rank").collect()
+    assert [(r["rank"], r["product_id"], r["score"]) for r in got] == [(1, 9, 9.0), (2, 5, 5.0)]
