@@ -6,7 +6,11 @@ and sessions are found inside each slice in parallel. The slice sessions,
 far fewer than events, are then stitched in time order per shopper: a slice
 session joins the previous one when the idle gap between them is within the
 limit. Event counts add up over the stitched parts; distinct products are
-counted over (session, product) pairs, de-duplicated before the shuffle.
+counted over (session, product) pairs.
+
+Repeated emails compress so well that partitions sized by their bytes would
+hold millions of events. So the number of tasks follows from the number of
+events, and the memory of a task does not grow with the log.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from cartlens.session import shared_dir
 
 IDLE_GAP_SECONDS = 1800
 SLICE_SECONDS = 3600
+TASK_ROWS = 1 << 18
 
 
 def _new_run(ts_us, prev_us, gap_us):
@@ -29,13 +34,14 @@ def activity_sessions(log: DataFrame, gap_seconds: int = IDLE_GAP_SECONDS,
                       slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """email, session_start, session_end, events, distinct_products per session."""
     gap_us = gap_seconds * 1_000_000
+    tasks = 1 + log.count() // TASK_ROWS
     rows = log.where(F.col("email").isNotNull() & F.col("event_ts").isNotNull()).select(
         canonical_email("email").alias("email"),
         F.col("event_ts"),
         F.col("product_id"),
         F.unix_micros("event_ts").alias("ts_us"),
         F.floor(F.unix_seconds("event_ts") / slice_seconds).alias("slice"),
-    )
+    ).repartition(tasks, "email", "slice")
     in_slice = Window.partitionBy("email", "slice").orderBy("ts_us")
     rows = rows.withColumn("starts", _new_run(F.col("ts_us"), F.lag("ts_us").over(in_slice), gap_us))
     # A range frame: rows with equal times see each other, so all of them
@@ -49,6 +55,7 @@ def activity_sessions(log: DataFrame, gap_seconds: int = IDLE_GAP_SECONDS,
     shared_dir(log.sparkSession)
     touched = rows.groupBy("email", "slice", "part_start", "product_id").agg(
         F.max("ts_us").alias("part_end"), F.count(F.lit(1)).alias("part_events")).checkpoint()
+    touched = touched.repartition(tasks, "email", "slice", "part_start")
     parts = touched.groupBy("email", "slice", "part_start").agg(
         F.max("part_end").alias("part_end"), F.sum("part_events").alias("part_events"))
     by_time = Window.partitionBy("email").orderBy("part_start")
@@ -64,7 +71,8 @@ def activity_sessions(log: DataFrame, gap_seconds: int = IDLE_GAP_SECONDS,
         touched.where(F.col("product_id").isNotNull())
         .select("email", "slice", "part_start", "product_id")
         .join(parts.select("email", "slice", "part_start", "session_us"), ["email", "slice", "part_start"])
-        .select("email", "session_us", "product_id").distinct()
+        .select("email", "session_us", "product_id")
+        .repartition(tasks, "email", "session_us", "product_id").distinct()
         .groupBy("email", "session_us").agg(F.count(F.lit(1)).alias("distinct_products"))
     )
     return sessions.join(product_pairs, ["email", "session_us"], "left").select(

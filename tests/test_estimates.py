@@ -94,6 +94,15 @@ def test_sessions(spark, mid_dir, odd_dir):
                 sessions.CART_ACTIVITY_SESSIONS_SQL)
 
 
+def test_sessions_are_found_in_tasks_of_bounded_size(spark, mid_dir, monkeypatch):
+    monkeypatch.setattr(sessions, "TASK_ROWS", 2000, raising=False)
+    log = tables.tracking_log(spark, mid_dir)
+    got = sessions.activity_sessions(log)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert f"{1 + log.count() // 2000}), REPARTITION_BY_NUM" in plan
+    assert_same(got, duck_connection(mid_dir), sessions.CART_ACTIVITY_SESSIONS_SQL)
+
+
 def test_co_touched_products(spark, small_dir, odd_dir):
     for folder in (small_dir, odd_dir):
         con = duck_connection(folder)
