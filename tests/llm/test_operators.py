@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartlens.llm import quality, surrogates
+from cartlens.llm import surrogates
 from cartlens.llm.chat import format_chats, learned_text, read_turns
 from cartlens.llm.decontaminate import benchmark_leaks, build_index, find_items
 from cartlens.llm.line_dedup import drop_repeated_lines
@@ -195,8 +195,8 @@ def test_toxic_words_are_learned(spark):
     assert sum((scored[i] >= 0.5) == bool(toxic) for i, _, toxic in rows[180:]) >= 57
 
 
-def test_rare_languages_are_judged_by_all_their_trusted_text(spark, monkeypatch):
-    # Made-up languages: one common, one too rare for the sample the model learns from, one with a single trusted text.
+def test_rare_languages_are_judged_by_all_their_trusted_text(spark):
+    # Made-up languages: one common, one rare, one with a single trusted text.
     rng = np.random.default_rng(5)
     letters = {"common": "abcdefgh", "rare": "qrstuvwxyz", "single": "ijklmnop"}
     rows = []
@@ -205,12 +205,22 @@ def test_rare_languages_are_judged_by_all_their_trusted_text(spark, monkeypatch)
         rows += [(len(rows) + i, " ".join(rng.choice(words, int(rng.integers(20, 80)))), lang) for i in range(count)]
     rows.append((len(rows), "#%&=+*" * 60, "rare"))
     trusted = [(i, 1) for i, _, lang in rows[:-1] if lang != "single"] + [(660, 1)]
-    monkeypatch.setattr(quality, "TRUSTED_DOCUMENTS", 10)
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = by_id(score_quality(frame, spark.createDataFrame(trusted, "doc_id long, quality int")), "kept")
     assert [i for i, k in kept.items() if not k] == [len(rows) - 1]
 
 
+def test_quality_is_learned_from_all_trusted_text(spark):
+    # Made-up texts: sixty that share nothing among very many short ones.
+    rng = np.random.default_rng(3)
+    rows = [(i, "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 300)), "en") for i in range(60)]
+    short = spark.range(60, 40_000).selectExpr("id AS doc_id", "'the shop' AS text", "'en' AS lang")
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string").unionByName(short)
+    scored = score_quality(frame, frame.selectExpr("doc_id", "1 AS quality"))
+    perplexity = [r.perplexity for r in scored.where("doc_id < 60").select("perplexity").collect()]
+    assert max(perplexity) < 1.5 * min(perplexity)
+
+
 def test_scores_cover_every_row(spark, documents, labels):
     target = spark.createDataFrame([(" ".join(BASE),), (None,)], "text string")
     for frame, column in ((score_quality(documents, labels), "perplexity"), (score_toxicity(documents, labels), "toxicity"),
