@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cartlens.llm import surrogates
 from cartlens.llm.chat import format_chats, learned_text, read_turns
 from cartlens.llm.decontaminate import benchmark_leaks, build_index, find_items
@@ -221,6 +222,17 @@ def test_quality_is_learned_from_all_trusted_text(spark):
     assert max(perplexity) < 1.5 * min(perplexity)
 
 
+def test_corpus_filter_learns_from_all_trusted_text(spark, tmp_path):
+    # Made-up texts: 61 that share nothing in a rare language, the last of them not trusted, and very many short ones.
+    rng = np.random.default_rng(3)
+    rows = [(i, "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 300)), "rare") for i in range(61)]
+    short = spark.range(61, 40_000).selectExpr("id AS doc_id", "'the shop' AS text", "'en' AS lang")
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string").unionByName(short)
+    frame = frame.selectExpr("*", "'web' AS source", "0L AS n_chars")
+    frame.where("doc_id != 60").selectExpr("doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.good_documents(spark, frame, str(tmp_path)).where("doc_id = 60").count() == 0
+
+
 def test_scores_cover_every_row(spark, documents, labels):
     target = spark.createDataFrame([(" ".join(BASE),), (None,)], "text string")
     for frame, column in ((score_quality(documents, labels), "perplexity"), (score_toxicity(documents, labels), "toxicity"),
