@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import re
 from collections import Counter
 
 import numpy as np
@@ -18,10 +19,11 @@ from cartlens.llm.lm_score import score_domain
 from cartlens.llm.near_dup import near_duplicates
 from cartlens.llm.neighbours import nearest_neighbours
 from cartlens.llm.pieces import encode_decode
-from cartlens.llm.quality import score_quality
+from cartlens.llm.quality import score_quality, trusted_counts
 from cartlens.llm.queries import piece_model_path
 from cartlens.llm.text import word_hashes
 from cartlens.llm.toxicity import score_toxicity
+from tests.test_plans import formatted
 
 BASE = [f"w{i}" for i in range(60)]
 PASSAGE = " ".join(f"item{i}" for i in range(20))
@@ -222,6 +224,15 @@ def test_quality_is_learned_from_all_trusted_text(spark):
     assert max(perplexity) < 1.5 * min(perplexity)
 
 
+def test_trusted_texts_meet_their_labels_packed(spark, documents, labels):
+    counts = trusted_counts(documents.unionByName(documents), labels.unionByName(labels))
+    assert counts.agg(F.sum("n")).first()[0] == 2 * len(TEXTS[1] + TEXTS[4])
+    plan = formatted(counts)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert any("packed#" in columns for columns in shuffled) and not any("text#" in columns for columns in shuffled)
+    assert "SortMergeJoin" not in plan
+
+
 def test_corpus_filter_learns_from_all_trusted_text(spark, tmp_path):
     # Made-up texts: 61 that share nothing in a rare language, the last of them not trusted, and very many short ones.
     rng = np.random.default_rng(3)
