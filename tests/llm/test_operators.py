@@ -233,6 +233,13 @@ def test_trusted_texts_meet_their_labels_packed(spark, documents, labels):
     assert "SortMergeJoin" not in plan
 
 
+def test_corpus_filter_scores_each_text_once(spark, documents, labels, tmp_path):
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    frame = documents.selectExpr("doc_id", "text", "lang", "'web' AS source", "0L AS n_chars")
+    plan = formatted(corpus_pipeline.good_documents(spark, frame, str(tmp_path)))
+    assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan, re.M)) == 1
+
+
 def test_corpus_filter_learns_from_all_trusted_text(spark, tmp_path):
     # Made-up texts: 61 that share nothing in a rare language, the last of them not trusted, and very many short ones.
     rng = np.random.default_rng(3)
